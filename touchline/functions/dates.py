@@ -16,7 +16,7 @@ DATE_FORMATS = ("MMM d, yyyy",)
 def parse_date(col: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """The first format that parses the stripped text, else NULL."""
     s = strip_ws(col)
-    return F.coalesce(*[F.try_to_date(s, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(s, fmt) for fmt in formats])
 
 
 def birth_date(col: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
