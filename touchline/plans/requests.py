@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.text import strip_ws
+from touchline.plans import _sql
 from touchline.operators.order import latest_ids
 from touchline.plans.feeds import flatten_teams
 from touchline.sources.tables import read_pages, read_table
@@ -108,3 +109,43 @@ def latest_page_ids(pages: DataFrame) -> DataFrame:
     """(url, page_id) of the latest status-200 fetch of every URL."""
     ok = pages.filter(F.col("status") == 200).select("url", "fetched_at", "page_id")
     return latest_ids(ok, ["url"], ["fetched_at", "page_id"], "page_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+COUNTRY_PAGE_REQUESTS_SQL = f"""
+SELECT country_id, {_sql.strip('country_name')} AS country_name,
+       '{BASE_URL}/competitions/national/' || CAST(country_id AS VARCHAR) AS url
+FROM country_list
+"""
+
+_TEAM_URLS = f"""
+SELECT DISTINCT {_sql.strip('team_url')} AS team_url FROM ({_sql.FLAT_TEAMS}) f WHERE team_url IS NOT NULL
+"""
+
+TEAM_PAGE_REQUESTS_SQL = f"""
+SELECT team_url,
+       CASE WHEN len(p) >= 7 THEN array_to_string(list_concat(p[1:4], ['leistungsdaten'], p[6:7],
+                                                               ['reldata', '%26' || p[-1], 'plus/1']), '/') END
+         AS stats_url
+FROM (SELECT team_url, string_split(team_url, '/') AS p FROM ({_TEAM_URLS}) u) s
+"""
+
+ALLOWED_PAGE_REQUESTS_SQL = f"""
+SELECT url, any_value(host) AS host, CAST(count(*) AS BIGINT) AS fetches
+FROM (SELECT url, lower(regexp_extract(url, '^[hH][tT][tT][pP][sS]?://([^/:?]+)', 1)) AS host FROM crawl_pages) h
+WHERE host <> '' AND (host = '{DOMAIN}' OR ends_with(host, '.{DOMAIN}'))
+GROUP BY url
+"""
+
+MISSING_PAGES_SQL = f"""
+WITH r AS (SELECT team_url AS url, 'team' AS kind FROM ({TEAM_PAGE_REQUESTS_SQL}) a
+           UNION ALL SELECT stats_url, 'stats' FROM ({TEAM_PAGE_REQUESTS_SQL}) b WHERE stats_url IS NOT NULL),
+     f AS (SELECT url, count(*) AS fetches, arg_max(status, (fetched_at, page_id)) AS last_status,
+                  count(*) FILTER (WHERE status = 200) AS ok FROM crawl_pages GROUP BY url)
+SELECT r.url, any_value(r.kind) AS kind, CAST(coalesce(any_value(f.fetches), 0) AS BIGINT) AS fetches,
+       any_value(f.last_status) AS last_status
+FROM r LEFT JOIN f ON f.url = r.url
+WHERE coalesce(f.ok, 0) = 0
+GROUP BY r.url
+"""

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
 from pyspark.sql.utils import AnalysisException
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, multiline: bool = False,
+def read_feed(spark: SparkSession, path: str, schema: str, multiline: bool = False,
               missing_ok: bool = False) -> DataFrame:
     """Nested documents from JSON (Lines by default, or a JSON array with ``multiline``).
 
@@ -39,14 +38,16 @@ def write_keyed_feed(docs: DataFrame, key: str, path: str) -> None:
     docs.select(line.alias("value")).write.mode("overwrite").text(path)
 
 
-def read_keyed_feed(spark: SparkSession, path: str, value_schema: StructType, key: str = "entry_key",
+def read_keyed_feed(spark: SparkSession, path: str, value_type: str, key: str = "entry_key",
                     whole_file: bool = False) -> DataFrame:
     """Entries of JSON objects whose keys are data: one row per entry with the key as a column.
 
+    ``value_type`` is the entry's struct type string (``schemas.DETAIL_VALUE``).
+
     ``whole_file`` reads one object per file (the form a single dump takes);
     otherwise each line holds one object, as written by ``write_keyed_feed``.
     """
     text = spark.read.text(path, wholetext=whole_file)
-    parsed = text.select(F.from_json("value", MapType(StringType(), value_schema)).alias("m"))
+    parsed = text.select(F.from_json("value", f"map<string, {value_type}>").alias("m"))
     entries = parsed.select(F.explode("m").alias(key, "v"))
     return entries.select(key, "v.*")
