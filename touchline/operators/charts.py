@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.layout import fan_out_layout
 from touchline.operators.profile import melt, quartile_fences
 
 
@@ -66,7 +67,7 @@ def kde(df: DataFrame, cols: Sequence[str], points: int = 200, bins: int = 10) -
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
     u = (F.col("x") - F.col("value")) / F.col("h")
     kernel = F.exp(-0.5 * u * u) * inv_sqrt_2pi
-    sums = (long.join(F.broadcast(grid), "measure")
+    sums = (fan_out_layout(long, ["measure", "value"]).join(F.broadcast(grid), "measure")
             .groupBy("measure", "point").agg(F.sum(kernel).alias("_k")))
     out = grid.join(sums, ["measure", "point"])
     density = F.col("_k") / (F.col("n") * F.col("h"))
@@ -144,12 +145,15 @@ def trend_lines(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 # Poisson(1) cumulative probabilities P(K <= k) for k = 0..11; a uniform draw u
-# maps to the number of these thresholds it exceeds.
+# maps to the smallest k whose cumulative probability reaches it.
 _POISSON1_CDF = [sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(12)]
 
 
 def _poisson_weight(u):
-    return sum((F.when(u > t, 1).otherwise(0) for t in _POISSON1_CDF), F.lit(0))
+    weight = F.when(u <= _POISSON1_CDF[0], F.lit(0))
+    for k, t in enumerate(_POISSON1_CDF[1:], start=1):
+        weight = weight.when(u <= t, F.lit(k))
+    return weight.otherwise(F.lit(len(_POISSON1_CDF)))
 
 
 def trend_band(df: DataFrame, pairs: Sequence[tuple[str, str]], key_cols: Sequence[str], points: int = 100,
@@ -180,8 +184,11 @@ def trend_band(df: DataFrame, pairs: Sequence[tuple[str, str]], key_cols: Sequen
     h = F.xxhash64(F.lit(seed), "x_measure", "y_measure", *key_cols, "rep")
     u = (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
     w = _poisson_weight(u)
-    weighted = data.join(F.broadcast(full.select(*pair_keys)), pair_keys).crossJoin(F.broadcast(reps))
-    weighted = weighted.withColumn("w", w).filter(F.col("w") > 0)
+    weighted = fan_out_layout(data.join(F.broadcast(full.select(*pair_keys)), pair_keys), key_cols)
+    weighted = weighted.crossJoin(F.broadcast(reps))
+    # Rows drawn zero times add nothing to the sums, so no filter is needed (a filter here
+    # would be pushed into the join condition and evaluated outside generated code).
+    weighted = weighted.withColumn("w", w.cast("double"))
     sums = weighted.groupBy(*pair_keys, "rep").agg(
         F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"),
         F.sum(F.col("w") * F.col("y")).alias("sy"), F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"),
@@ -190,16 +197,26 @@ def trend_band(df: DataFrame, pairs: Sequence[tuple[str, str]], key_cols: Sequen
     rep_b = F.when(den > 0, (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
     rep_lines = sums.select(*pair_keys, "rep", rep_b.alias("rb"),
                             ((F.col("sy") - rep_b * F.col("sx")) / F.col("sw")).alias("ra"))
+    # Replicate lines per pair: n_boot (a, b) pairs, a bounded list.
+    lines = (rep_lines.filter(F.col("rb").isNotNull()).groupBy(*pair_keys)
+             .agg(F.collect_list(F.struct("ra", "rb")).alias("_reps")))
     grid = full.crossJoin(spark.range(points).select(F.col("id").cast("int").alias("point")))
     grid = grid.select(*pair_keys, "point", "a", "b",
                        (F.col("x_min") + F.col("point") * (F.col("x_max") - F.col("x_min")) / (points - 1)).alias("x"))
-    at_points = rep_lines.filter(F.col("rb").isNotNull()).join(grid, pair_keys)
+    at_points = grid.join(lines, pair_keys)
+    fits = F.array_sort(F.transform("_reps", lambda r: r["ra"] + r["rb"] * F.col("x")))
     alpha = (1.0 - level) / 2.0
-    band = at_points.groupBy(*pair_keys, "point").agg(
-        F.first("x").alias("x"), F.first("a").alias("a"), F.first("b").alias("b"),
-        F.percentile(F.col("ra") + F.col("rb") * F.col("x"), [alpha, 1.0 - alpha]).alias("_q"))
-    return band.select(*pair_keys, "point", "x", (F.col("a") + F.col("b") * F.col("x")).alias("fit"),
-                       F.col("_q")[0].alias("lower"), F.col("_q")[1].alias("upper"))
+    return at_points.select(*pair_keys, "point", "x", (F.col("a") + F.col("b") * F.col("x")).alias("fit"),
+                            _interpolated(fits, alpha).alias("lower"), _interpolated(fits, 1.0 - alpha).alias("upper"))
+
+
+def _interpolated(sorted_values, p: float):
+    """The p quantile of a sorted array, linear between neighbours at position p * (n - 1)."""
+    pos = (F.size(sorted_values) - 1) * F.lit(p)
+    lo, hi = F.floor(pos), F.ceil(pos)
+    v_lo = F.element_at(sorted_values, (lo + 1).cast("int"))
+    v_hi = F.element_at(sorted_values, (hi + 1).cast("int"))
+    return v_lo + (pos - lo) * (v_hi - v_lo)
 
 
 def pair_points(df: DataFrame, cols: Sequence[str], ids: Sequence[str], label: str) -> DataFrame:

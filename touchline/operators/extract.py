@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from touchline.operators import _html
+from touchline.operators.layout import spread
 
 # Executors need not have this package installed: the parsing code travels
 # with the task, by value.
@@ -261,7 +262,7 @@ def extract_records(pages: DataFrame, kind: str, carry: tuple[str, ...] = ()) ->
     columns = [f.strip().split(" ")[0] for f in full.split(",")]
     job = _rows_job(builder, columns, carry, numbered)
     inputs = ["page_id", "url", "html", *[c for c in carry if c != "url"]]
-    return pages.select(*inputs).mapInPandas(job, full)
+    return spread(pages.select(*inputs), ["page_id"]).mapInPandas(job, full)
 
 
 def _count_job(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -282,5 +283,5 @@ def _count_job(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def page_counts(pages: DataFrame) -> DataFrame:
     """Per page: kind, status, the data rows its extractor yields (when ``parse`` is true) and its links."""
-    return pages.select("page_id", "url", "html", "kind", "status", "parse").mapInPandas(
+    return spread(pages.select("page_id", "url", "html", "kind", "status", "parse"), ["page_id"]).mapInPandas(
         _count_job, "page_id bigint, kind string, status int, ok boolean, data_rows int, links int")

@@ -44,6 +44,23 @@ def _vectors(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(df)
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """Cache iterative-fit input in about one partition per ``rows_per_partition`` rows.
+
+    Each k-means iteration is one job with a task per partition, so a small
+    input spread thin pays scheduling costs on every iteration; a large one
+    keeps its partitions (it is only ever coalesced, never shuffled).
+    """
+    n = df.count()
+    target = max(1, math.ceil(n / rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    laid = df.coalesce(target) if target < current else df
+    return laid.persist()
+
+
 def _fit_kmeans(points: DataFrame, k: int, seed: int, max_iter: int):
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                   predictionCol="cluster").fit(points)
@@ -64,7 +81,7 @@ def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1
     the lowest cost kept.  Ks above the number of distinct points are left out.
     """
     spark = df.sparkSession
-    points = _vectors(df, cols).select("features").persist()
+    points = fit_layout(_vectors(df, cols).select("features"))
     try:
         limit = distinct_points_at_least(df, cols, max(ks))
         rows = []
@@ -94,7 +111,7 @@ def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42
 
     Returns the labelled rows and the centroids in the new numbering.
     """
-    vec = _vectors(df, cols).persist()
+    vec = fit_layout(_vectors(df, cols))
     model = _fit_kmeans(vec.select("features"), k, seed, max_iter)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     axis = list(cols).index(order_by) if order_by else 0

@@ -52,11 +52,12 @@ def current_pages_table(store: VersionedStore) -> DataFrame:
         F.col("best.html_chars").cast("bigint").alias("html_chars"))
 
 
-def current_pages(spark: SparkSession, root: str) -> DataFrame:
+def current_pages(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """One current successful fetch per URL, with fetch and failure counts, kept in a stored table."""
-    store = VersionedStore(spark, state_path(spark, "current_pages", root) + "/store")
+    base = state_dir or state_path(spark, "current_pages", root)
+    store = VersionedStore(spark, base + "/store")
     stream = table_stream(spark, root, schemas.CRAWL_PAGES, "crawl_pages")
-    run_available(stream, lambda df, _: merge_pages(store, df), state_path(spark, "current_pages", root) + "/stream")
+    run_available(stream, lambda df, _: merge_pages(store, df), base + "/stream")
     if store.current_version() is None:
         merge_pages(store, spark.createDataFrame([], schemas.CRAWL_PAGES))
     return current_pages_table(store)
@@ -85,12 +86,13 @@ def merge_team_items(store: VersionedStore, items: DataFrame) -> None:
     items.unpersist()
 
 
-def upsert_team_records(spark: SparkSession, root: str) -> DataFrame:
+def upsert_team_records(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The stored teams table after applying every team feed item as an upsert on (season, team_url)."""
-    store = VersionedStore(spark, state_path(spark, "upsert_team_records", root) + "/store")
+    base = state_dir or state_path(spark, "upsert_team_records", root)
+    store = VersionedStore(spark, base + "/store")
     stream = table_stream(spark, root, schemas.TEAM_FEED, "team_feed")
     run_available(stream, lambda df, _: merge_team_items(store, df),
-                  state_path(spark, "upsert_team_records", root) + "/stream")
+                  base + "/stream")
     if store.current_version() is None:
         merge_team_items(store, spark.createDataFrame([], schemas.TEAM_FEED))
     records = store.read("records")
@@ -133,12 +135,13 @@ def merge_detail_entries(store: VersionedStore, batch: DataFrame) -> None:
     heads.unpersist()
 
 
-def incremental_player_load(spark: SparkSession, root: str) -> DataFrame:
+def incremental_player_load(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Per entry key, the kept version with its team and player counts, after merging all detail entries."""
-    store = VersionedStore(spark, state_path(spark, "incremental_player_load", root) + "/store")
+    base = state_dir or state_path(spark, "incremental_player_load", root)
+    store = VersionedStore(spark, base + "/store")
     stream = table_stream(spark, root, schemas.DETAIL_FEED, "detail_feed")
     run_available(stream, lambda df, _: merge_detail_entries(store, df),
-                  state_path(spark, "incremental_player_load", root) + "/stream")
+                  base + "/stream")
     if store.current_version() is None:
         merge_detail_entries(store, spark.createDataFrame([], schemas.DETAIL_FEED))
     return store.read("entries").select("entry_key", "scraped_at", F.col("n_teams").alias("teams"),

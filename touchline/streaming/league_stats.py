@@ -56,9 +56,9 @@ def merge_feed_items(store: VersionedStore, items: DataFrame) -> None:
     delta.unpersist()
 
 
-def streaming_league_team_stats(spark: SparkSession, root: str) -> DataFrame:
+def streaming_league_team_stats(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """League team statistics after every team feed item has streamed in."""
-    base = state_path(spark, "streaming_league_team_stats", root)
+    base = state_dir or state_path(spark, "streaming_league_team_stats", root)
     store = VersionedStore(spark, base + "/store")
     stream = table_stream(spark, root, schemas.TEAM_FEED, "team_feed")
     run_available(stream, lambda df, _: merge_feed_items(store, df), base + "/stream")

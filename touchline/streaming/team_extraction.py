@@ -41,9 +41,9 @@ def merge_team_pages(store: VersionedStore, batch: DataFrame) -> None:
     store.commit({"teams": merged.groupBy("team_url", "season").agg(F.max("v").alias("v"))})
 
 
-def streaming_team_extraction(spark: SparkSession, root: str) -> DataFrame:
+def streaming_team_extraction(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Per (team_url, season), typed figures from its most recently fetched league season page."""
-    base = state_path(spark, "streaming_team_extraction", root)
+    base = state_dir or state_path(spark, "streaming_team_extraction", root)
     store = VersionedStore(spark, base + "/store")
     stream = table_stream(spark, root, schemas.CRAWL_PAGES, "crawl_pages")
     run_available(stream, lambda df, _: merge_team_pages(store, df), base + "/stream")
