@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -72,35 +73,38 @@ def distinct_points_at_least(df: DataFrame, cols: Sequence[str], k: int) -> int:
 
 
 def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1, 11), seed: int = 42,
-                 max_iter: int = 300, retries: int = 4) -> DataFrame:
+                 max_iter: int = 300, retries: int = 4, concurrent_fits: int = 4) -> DataFrame:
     """Within-cluster sum of squares for each k.
 
     k = 1 is the total sum of squares about the mean (MLlib needs k >= 2).
-    Larger k are MLlib k-means fits run to a fixed point (tol 0).  A fit
-    whose cost exceeds the previous k's is refitted with further seeds and
-    the lowest cost kept.  Ks above the number of distinct points are left out.
+    Larger k are MLlib k-means fits run to a fixed point (tol 0), submitted
+    ``concurrent_fits`` at a time since they are independent jobs over the
+    same cached points.  A fit whose cost exceeds the previous k's is then
+    refitted with further seeds and the lowest cost kept.  Ks above the
+    number of distinct points are left out.
     """
     spark = df.sparkSession
     points = fit_layout(_vectors(df, cols).select("features"))
     try:
         limit = distinct_points_at_least(df, cols, max(ks))
-        rows = []
+        wanted = [k for k in ks if k <= limit]
+        costs: dict[int, float] = {}
+        if 1 in wanted:
+            tss = df.agg(*[(F.var_pop(c) * F.count(c)).alias(c) for c in cols]).first()
+            costs[1] = float(sum(v or 0.0 for v in tss))
+        fitted = [k for k in wanted if k > 1]
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
+            for k, cost in zip(fitted, pool.map(lambda k: _fit_kmeans(points, k, seed, max_iter).summary.trainingCost,
+                                                fitted)):
+                costs[k] = float(cost)
         prev = None
-        for k in ks:
-            if k > limit:
-                break
-            if k == 1:
-                tss = df.agg(*[(F.var_pop(c) * F.count(c)).alias(c) for c in cols]).first()
-                cost = float(sum(v or 0.0 for v in tss))
-            else:
-                cost = _fit_kmeans(points, k, seed, max_iter).summary.trainingCost
-                attempt = 1
-                while prev is not None and cost > prev and attempt <= retries:
-                    cost = min(cost, _fit_kmeans(points, k, seed + attempt, max_iter).summary.trainingCost)
-                    attempt += 1
-            rows.append((k, float(cost)))
-            prev = cost
-        return spark.createDataFrame(rows, "k int, wcss double")
+        for k in wanted:
+            attempt = 1
+            while prev is not None and costs[k] > prev and attempt <= retries and k > 1:
+                costs[k] = min(costs[k], float(_fit_kmeans(points, k, seed + attempt, max_iter).summary.trainingCost))
+                attempt += 1
+            prev = costs[k]
+        return spark.createDataFrame([(k, costs[k]) for k in wanted], "k int, wcss double")
     finally:
         points.unpersist()
 
