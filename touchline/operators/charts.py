@@ -87,12 +87,15 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whis:
     fences = quartile_fences(df, cols, whis, by)
     long = melt(df, cols, ids=by)
     keys = [*by, "measure"]
-    joined = _join_null_safe(long, fences.select(*keys, "lower", "upper"), keys)
+    # Without groups there is one row per measure: broadcast it, so the few measure keys
+    # never become shuffle partitions holding all rows each.
+    small = not by
+    joined = _join_null_safe(long, fences.select(*keys, "lower", "upper"), keys, small)
     v = F.col("value")
     whiskers = joined.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("lower"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("upper"), v)).alias("whisker_high"))
-    with_w = _join_null_safe(joined, whiskers, keys)
+    with_w = _join_null_safe(joined, whiskers, keys, small)
     fliers = with_w.groupBy(*keys).agg(
         F.count_if((v < F.col("whisker_low")) | (v > F.col("whisker_high"))).alias("fliers"),
         F.first("whisker_low").alias("whisker_low"), F.first("whisker_high").alias("whisker_high"))
@@ -101,9 +104,11 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whis:
                       F.col("fliers").cast("bigint"), "mean")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_right: bool = False) -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL (the overall group has NULL keys)."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"_r_{k}"])

@@ -101,13 +101,13 @@ def crawl_teams(spark: SparkSession, root: str, start: int = 2022, end: int = 20
     Rows whose team link is missing (team_url 'empty string') are each kept.
     """
     rows = _season_team_rows(spark, root, start, end)
-    linked = rows.filter(F.col("team_url") != "empty string")
-    unlinked = rows.filter(F.col("team_url") == "empty string")
-    first = dedupe_first(linked.select("team_url", "season", "page_id", "position", "country_name", "league_name",
-                                       "league_url", *[c for c in TEAM_TEXT if c != "team_url"]),
-                         ["team_url", "season"], ["page_id", "position"])
-    both = first.unionByName(unlinked.select(*first.columns))
-    return both.select("country_name", "league_name", "season", *TEAM_TEXT)
+    # Rows without a team link get a key of their own, so they are never merged.
+    unlinked = F.when(F.col("team_url") == "empty string", F.struct("page_id", "position"))
+    keyed = rows.withColumn("_own", unlinked)
+    first = dedupe_first(keyed.select("team_url", "season", "_own", "page_id", "position", "country_name",
+                                      "league_name", *[c for c in TEAM_TEXT if c != "team_url"]),
+                         ["team_url", "season", "_own"], ["page_id", "position"])
+    return first.select("country_name", "league_name", "season", *TEAM_TEXT)
 
 
 def league_season_documents(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
@@ -173,8 +173,8 @@ def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: i
                               ["stats_url", "player_name"], ["_rev"]).drop("_rev")
 
     with_urls = team_rows.withColumn("stats_url", stats_url(F.col("team_url")))
-    players = (with_urls.select("team_url", "squad_url", "stats_url")
-               .join(squads.drop("club_id", "season"), "squad_url")
+    # One left join chain from the teams keeps teams without a squad page (their list stays empty).
+    players = (with_urls.join(squads.drop("club_id", "season"), "squad_url", "left")
                .join(stats_last, ["stats_url", "player_name"], "left"))
     players = players.withColumns({
         "birth_text": strip_ws(F.substring_index("birth_text", "(", 1)),
@@ -182,12 +182,13 @@ def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: i
         "joined_text": F.when(strip_ws(F.col("joined_text")) == "", F.lit("00-00-0000"))
         .otherwise(strip_ws(F.col("joined_text")))})
     player_struct = F.struct(*[F.col(src).alias(dst) for dst, src in PLAYER_OUT])
-    per_team = (players.groupBy("team_url").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("position").alias("_o"), player_struct.alias("_p"))))
-        .alias("_players"))
-        .select("team_url", F.transform("_players", lambda e: e["_p"]).alias("players")))
-    detailed = with_urls.join(per_team, "team_url", "left").withColumn(
-        "players", F.coalesce(F.col("players"), F.array().cast(per_team.schema["players"].dataType)))
+    entry = F.struct(F.col("position").alias("_o"), player_struct.alias("_p"))
+    team_cols = ["team_url", "league_name", "country_name", "season", "table_position", "current_transfer_record",
+                 "national_players_num"]
+    detailed = (players.groupBy(*team_cols).agg(
+        F.first(F.coalesce(F.col("page_team_name"), F.col("team_name"))).alias("team_name"),
+        F.array_sort(F.collect_list(F.when(F.col("player_name").isNotNull(), entry))).alias("_players"))
+        .withColumn("players", F.transform("_players", lambda e: e["_p"])))
     detailed = detailed.withColumn("entry_key", F.concat_ws("_", "league_name", "country_name",
                                                             F.col("season").cast("string")))
     team_struct = F.struct(F.col("team_name"), F.col("table_position"), F.col("current_transfer_record"),
