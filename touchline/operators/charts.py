@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.layout import fan_out_layout
+from touchline.operators.layout import fan_out_layout, join_null_safe
 from touchline.operators.profile import melt, quartile_fences
 
 
@@ -90,32 +90,20 @@ def box_stats(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), whis:
     # Without groups there is one row per measure: broadcast it, so the few measure keys
     # never become shuffle partitions holding all rows each.
     small = not by
-    joined = _join_null_safe(long, fences.select(*keys, "lower", "upper"), keys, small)
+    joined = join_null_safe(long, fences.select(*keys, "lower", "upper"), keys, broadcast_right=small)
     v = F.col("value")
     whiskers = joined.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("lower"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("upper"), v)).alias("whisker_high"))
-    with_w = _join_null_safe(joined, whiskers, keys, small)
+    with_w = join_null_safe(joined, whiskers, keys, broadcast_right=small)
     fliers = with_w.groupBy(*keys).agg(
         F.count_if((v < F.col("whisker_low")) | (v > F.col("whisker_high"))).alias("fliers"),
         F.first("whisker_low").alias("whisker_low"), F.first("whisker_high").alias("whisker_high"))
-    out = _join_null_safe(fences, fliers, keys)
+    out = join_null_safe(fences, fliers, keys)
     return out.select(*by, "measure", "n", "q1", "median", "q3", "whisker_low", "whisker_high",
                       F.col("fliers").cast("bigint"), "mean")
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_right: bool = False) -> DataFrame:
-    """Equi-join on ``keys`` where NULL matches NULL (the overall group has NULL keys)."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
-
-
 def share_of_total(df: DataFrame, cols: Sequence[str], ids: Sequence[str], suffix: str = "_share") -> DataFrame:
     """Each row's percentage of the column total; NULL when its value is NULL or the total is 0."""
     totals = df.agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])

@@ -29,3 +29,17 @@ def fan_out_layout(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     and the product is then computed and partially aggregated in every task.
     """
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *key_cols)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+                   broadcast_right: bool = False) -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL (groups such as "all leagues" have NULL keys)."""
+    from pyspark.sql import functions as F
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -3,8 +3,10 @@
 Every statistic is a built-in aggregate, so each profile is one shuffle with
 map-side partial aggregation.  Measures are melted with ``unpivot`` and the
 aggregation is keyed by measure name (plus any grouping columns).
-Exact quantiles use ``percentile``, whose buffer holds each group's distinct
-values with their counts; ``approx_quantiles`` is the bounded-memory option.
+Exact quantiles come from ``operators.quantiles`` (a range-partitioned sort
+that ranks values within their group, so no group is held in one task);
+``approx_quantiles`` is the one-pass sketch for inputs where a rank error is
+acceptable.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.layout import join_null_safe
+from touchline.operators.quantiles import modes, quantile_columns
+
 
 def melt(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), drop_nulls: bool = True) -> DataFrame:
     """Long form ``(*ids, measure, value)`` with values as doubles; NaN becomes NULL."""
@@ -40,11 +45,11 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     v = F.col("value")
     stats = long.groupBy("measure").agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"), F.percentile(v, [0.25, 0.5, 0.75]).alias("_q"), F.max(v).alias("max"))
-    out = _ordered(stats, cols)
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = quantile_columns(long, ["measure"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    out = _ordered(stats.join(quartiles, "measure", "left"), cols)
     return out.select("measure", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "stddev",
-                      "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                      F.col("_q")[2].alias("q3"), "max")
+                      "min", "q1", "median", "q3", "max")
 
 
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -113,10 +118,12 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def quartile_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, by: Sequence[str] = ()) -> DataFrame:
     """Per measure (and group): q1, median, q3, and the fences q1 - k*iqr, q3 + k*iqr."""
     long = melt(df, cols, ids=by)
-    q = long.groupBy(*by, "measure").agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
-                                         F.count("value").alias("n"), F.avg("value").alias("mean"))
-    q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
-    return q.select(*by, "measure", "n", "mean", q1.alias("q1"), med.alias("median"), q3.alias("q3"),
+    keys = [*by, "measure"]
+    stats = long.groupBy(*keys).agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
+    quartiles = quantile_columns(long, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = join_null_safe(stats, quartiles, keys)
+    q1, q3 = F.col("q1"), F.col("q3")
+    return q.select(*keys, "n", "mean", "q1", "median", "q3",
                     (q1 - k * (q3 - q1)).alias("lower"), (q3 + k * (q3 - q1)).alias("upper"))
 
 
@@ -142,10 +149,10 @@ def central_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Mean, interpolated median, mode (smallest on ties) and sample deviation per measure."""
     long = melt(df, cols, drop_nulls=False)
     v = F.col("value")
-    out = long.groupBy("measure").agg(F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median"),
-                                      F.mode(v, deterministic=True).alias("mode"),
-                                      F.stddev_samp(v).alias("stddev"))
-    return _ordered(out, cols)
+    stats = long.groupBy("measure").agg(F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"))
+    median = quantile_columns(long, ["measure"], {"median": 0.5})
+    out = stats.join(median, "measure", "left").join(modes(long, ["measure"]), "measure", "left")
+    return _ordered(out.select("measure", "mean", "median", "mode", "stddev"), cols)
 
 
 def grouped_stats(df: DataFrame, by: Sequence[str], cols: Sequence[str],
@@ -160,10 +167,13 @@ def grouped_stats(df: DataFrame, by: Sequence[str], cols: Sequence[str],
         keyed = keyed.filter(F.col(b).isNotNull())
     long = melt(keyed, cols, ids=by)
     v = F.col("value")
-    aggs = [F.count(v).alias("n"), F.avg(v).alias("mean"), F.percentile(v, 0.5).alias("median")]
+    keys = [*by, "measure"]
+    aggs = [F.count(v).alias("n"), F.avg(v).alias("mean")]
     if include_stddev:
         aggs.append(F.stddev_samp(v).alias("stddev"))
-    return long.groupBy(*by, "measure").agg(*aggs)
+    stats = long.groupBy(*keys).agg(*aggs)
+    out = stats.join(quantile_columns(long, keys, {"median": 0.5}), keys)
+    return out.select(*keys, "n", "mean", "median", *(["stddev"] if include_stddev else []))
 
 
 def group_means(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFrame:
