@@ -88,3 +88,32 @@ def test_league_stats_batches_in_any_order(spark, scratch_dir, odd):
     got = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in _rows(store.read("stats"), cols)]
     want = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in _rows(whole.read("stats"), cols)]
     assert got == want
+
+
+def test_publish_tables_replaces_the_set(spark, scratch_dir):
+    from touchline.sources.warehouse import publish_tables, read_published
+    wh = os.path.join(scratch_dir, "wh")
+    parents = spark.createDataFrame([(1, "Northland")], "country_id int, country_name string")
+    children = spark.createDataFrame([(0, 1, "First Tier")], "league_id bigint, country_id int, league_name string")
+    v1 = publish_tables(spark, {"countries": parents, "leagues": children}, "touchline_test", wh)
+    v2 = publish_tables(spark, {"countries": parents.union(parents.withColumn("country_id", F.lit(2))),
+                                "leagues": children}, "touchline_test", wh)
+    assert (v1, v2) == (1, 2)
+    assert read_published(spark, "touchline_test", "countries", wh).count() == 2
+    assert spark.table("touchline_test.countries").count() == 2
+    assert spark.table("touchline_test.leagues").count() == 1
+
+
+def test_publish_warehouse_holds_back_on_violations(spark, scratch_dir, sf001):
+    from touchline.plans import load
+    from touchline.sources.warehouse import read_published
+    wh = os.path.join(scratch_dir, "wh")
+    status = {r["table_name"]: r for r in load.publish_warehouse(spark, sf001, "touchline_check", wh).collect()}
+    assert list(status) == ["countries", "leagues", "teams", "players"]
+    total = sum(r["violations"] for r in status.values())
+    assert all(r["published"] == (total == 0) for r in status.values())
+    if total:
+        assert read_published(spark, "touchline_check", "players", wh) is None
+    violations = load.warehouse_constraint_violations(spark, sf001)
+    assert violations.count() == total
+    assert violations.filter(~F.col("rule").isin("not_null", "max_length", "primary_key", "foreign_key")).count() == 0

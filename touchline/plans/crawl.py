@@ -21,7 +21,7 @@ from touchline.operators.validate import first_failed_rule
 from touchline.plans.extract import (
     SQUAD_URL, STATS_URL, TEAM_URL, _club_season, latest_fetches, type_squad_rows, type_stats_rows,
 )
-from touchline.plans.requests import latest_page_ids, season_requests, stats_url
+from touchline.plans.requests import attach_pages, latest_page_ids, season_requests, stats_url
 from touchline.sources.feeds import write_feed
 from touchline.sources.tables import read_countries, read_pages, table_path
 
@@ -82,7 +82,7 @@ def _season_team_rows(spark: SparkSession, root: str, start: int, end: int) -> D
     season = F.regexp_extract("url", r"/plus/\?saison_id=([0-9]+)$", 1).try_cast("int")
     # The requested seasons are in the URL, so unrequested seasons are skipped before parsing.
     pages = read_pages(spark, root).filter((F.col("status") == 200) & season.between(start, end - 1))
-    requested = latest_page_ids(pages).join(requests, "url")
+    requested, _ = attach_pages(requests, pages)
     rows = extract_records(pages, "team")
     rows = rows.join(requested.select("page_id", "country_name", "league_name", "season", "league_url"), "page_id")
     return rows.withColumns({c: strip_ws(fill_missing(F.col(c))) for c in TEAM_TEXT})
@@ -91,8 +91,8 @@ def _season_team_rows(spark: SparkSession, root: str, start: int, end: int) -> D
 def missing_season_pages(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
     """Requested league season pages that have no status-200 stored fetch."""
     requests = season_requests(crawl_leagues(spark, root), start, end)
-    ok = read_pages(spark, root).filter(F.col("status") == 200).select("url")
-    return requests.join(ok, "url", "left_anti")
+    _, missing = attach_pages(requests, read_pages(spark, root).select("url", "status", "fetched_at", "page_id"))
+    return missing
 
 
 def crawl_teams(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:

@@ -105,6 +105,24 @@ def missing_pages(spark: SparkSession, root: str) -> DataFrame:
     return missing_requests(wanted.dropDuplicates(["url"]), read_pages(spark, root))
 
 
+def attach_pages(requests: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pair each request (a ``url`` plus context columns) with its latest successful stored fetch.
+
+    Returns ``(found, missing)``: requests with the fetch's ``page_id``, and
+    requests without one.  Only (url, status, fetched_at, page_id) of the
+    pages are read; callers join the page ids to extracted rows.
+    """
+    latest = latest_page_ids(pages)
+    return requests.join(latest, "url"), requests.join(latest.select("url"), "url", "left_anti")
+
+
+def follow_links(links: DataFrame, link_col: str, base_url: str = BASE_URL) -> DataFrame:
+    """Requests for extracted links: relative links are made absolute, missing links make no request."""
+    link = F.col(link_col)
+    url = F.when(link.startswith("/"), F.concat(F.lit(base_url.rstrip("/")), link)).otherwise(link)
+    return links.filter(F.col(link_col).isNotNull()).withColumn("url", url)
+
+
 def latest_page_ids(pages: DataFrame) -> DataFrame:
     """(url, page_id) of the latest status-200 fetch of every URL."""
     ok = pages.filter(F.col("status") == 200).select("url", "fetched_at", "page_id")
