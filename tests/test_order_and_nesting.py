@@ -60,3 +60,13 @@ def test_keyed_feed_round_trip(spark, scratch_dir, odd):
     write_keyed_feed(one_per_key, "entry_key", path)
     back = read_keyed_feed(spark, path, schemas.DETAIL_VALUE)
     assert back.exceptAll(one_per_key).count() == 0 and one_per_key.exceptAll(back).count() == 0
+
+
+def test_unstride_and_zip_records(spark):
+    from touchline.operators.nested import unstride, zip_records
+    df = spark.createDataFrame([(["a1", "a2", "b1", "b2", "c1", "c2"],)], "cells array<string>")
+    split = unstride(df, "cells", 2, {"first": 0, "second": 1}).first()
+    assert split["first"] == ["a1", "b1", "c1"] and split["second"] == ["a2", "b2", "c2"]
+    rows = spark.createDataFrame([(["a", "b"], [1], [7, 8, 9])], "names array<string>, xs array<int>, ys array<int>")
+    out = zip_records(rows, "names", ["xs", "ys"]).orderBy("position").collect()
+    assert [(r["names"], r["xs"], r["ys"]) for r in out] == [("a", 1, 7), ("b", None, 8)]

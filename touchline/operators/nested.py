@@ -31,3 +31,21 @@ def nest(rows: DataFrame, keys: Sequence[str], child: str, fields: Sequence[str]
                     F.struct(*fields).alias("_v"))
     grouped = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(elem)).alias("_items"))
     return grouped.select(*keys, F.transform("_items", lambda e: e["_v"]).alias(child))
+
+
+def unstride(df: DataFrame, cells: str, width: int, offsets: dict[str, int]) -> DataFrame:
+    """Split a flat cell list into field arrays: ``field = cells[offset::width]``."""
+    return df.withColumns({name: F.filter(F.col(cells), lambda _x, i: i % width == off)
+                           for name, off in offsets.items()})
+
+
+def zip_records(df: DataFrame, anchor: str, arrays: Sequence[str], keep: Sequence[str] = (),
+                position: str = "position") -> DataFrame:
+    """Align arrays into rows by position: one row per element of ``anchor``.
+
+    Shorter arrays give NULL at the missing positions and longer ones are
+    cut, so the anchor alone decides the row count (``arrays_zip`` would pad
+    to the longest array and add rows).
+    """
+    exploded = df.select(*keep, *arrays, F.posexplode(anchor).alias(position, anchor))
+    return exploded.select(*keep, position, anchor, *[F.get(F.col(a), F.col(position)).alias(a) for a in arrays])

@@ -29,10 +29,9 @@ def melt(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), drop_nulls
 
 
 def _ordered(result: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per listed measure (NULL statistics for a measure without rows), in list order."""
-    names = result.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "_i int, measure string")
-    out = F.broadcast(names).join(result, "measure", "left").orderBy("_i").drop("_i")
-    return out
+    """One row per listed measure (NULL statistics for a measure without rows)."""
+    names = result.sparkSession.createDataFrame([(c,) for c in cols], "measure string")
+    return F.broadcast(names).join(result, "measure", "left")
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
