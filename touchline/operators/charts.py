@@ -56,6 +56,9 @@ def kde(df: DataFrame, cols: Sequence[str], points: int = 200, bins: int = 10) -
     count_density scales the curve to the histogram: density * n * bin width.
     Measures with n < 2 or s = 0 give no rows.  The grid (points per
     measure) is broadcast and the kernel sums are aggregated at once.
+    Equal values share one kernel, so the fan-out runs over the distinct
+    values of each measure weighted by their counts (exact, and far smaller
+    for counts such as squad size).
     """
     spark = df.sparkSession
     long = melt(df, cols)
@@ -67,8 +70,9 @@ def kde(df: DataFrame, cols: Sequence[str], points: int = 200, bins: int = 10) -
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
     u = (F.col("x") - F.col("value")) / F.col("h")
     kernel = F.exp(-0.5 * u * u) * inv_sqrt_2pi
-    sums = (fan_out_layout(long, ["measure", "value"]).join(F.broadcast(grid), "measure")
-            .groupBy("measure", "point").agg(F.sum(kernel).alias("_k")))
+    distinct = long.groupBy("measure", "value").agg(F.count(F.lit(1)).alias("_w"))
+    sums = (fan_out_layout(distinct, ["measure", "value"]).join(F.broadcast(grid), "measure")
+            .groupBy("measure", "point").agg(F.sum(kernel * F.col("_w")).alias("_k")))
     out = grid.join(sums, ["measure", "point"])
     density = F.col("_k") / (F.col("n") * F.col("h"))
     width = (F.col("hi") - F.col("lo")) / bins
