@@ -117,3 +117,24 @@ def test_publish_warehouse_holds_back_on_violations(spark, scratch_dir, sf001):
     violations = load.warehouse_constraint_violations(spark, sf001)
     assert violations.count() == total
     assert violations.filter(~F.col("rule").isin("not_null", "max_length", "primary_key", "foreign_key")).count() == 0
+
+
+def test_streaming_stats_over_many_batches(spark, scratch_dir, odd):
+    from touchline.plans import team_profile
+    items = spark.read.schema(schemas.TEAM_FEED).parquet(os.path.join(odd, "team_feed.parquet"))
+    arrivals = os.path.join(scratch_dir, "arrivals")
+    # Items arrive in three files, newest export first, to exercise out-of-order merges.
+    for i, part in enumerate([2, 1, 0]):
+        items.filter(F.col("item_seq") % 3 == part).coalesce(1).write.parquet(os.path.join(arrivals, f"batch{i}"))
+    flat = os.path.join(scratch_dir, "flat")
+    for i in range(3):
+        spark.read.parquet(os.path.join(arrivals, f"batch{i}")).coalesce(1).write.mode("append").parquet(flat)
+    got = league_stats.streaming_league_team_stats(spark, odd, state_dir=os.path.join(scratch_dir, "s"),
+                                                   arrivals=flat, files_per_batch=1)
+    want = team_profile.league_team_stats(spark, odd)
+    cols = ["country_name", "league_name", "measure", "n", "mean", "median", "stddev"]
+
+    def rounded(df):
+        return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in _rows(df, cols))
+
+    assert rounded(got) == rounded(want)

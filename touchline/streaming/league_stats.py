@@ -56,11 +56,16 @@ def merge_feed_items(store: VersionedStore, items: DataFrame) -> None:
     delta.unpersist()
 
 
-def streaming_league_team_stats(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def streaming_league_team_stats(spark: SparkSession, root: str, state_dir: str | None = None,
+                                arrivals: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """League team statistics after every team feed item has streamed in."""
     base = state_dir or state_path(spark, "streaming_league_team_stats", root)
     store = VersionedStore(spark, base + "/store")
-    stream = table_stream(spark, root, schemas.TEAM_FEED, "team_feed")
+    # ``arrivals``: a folder whose Parquet files arrive over time; by default the stored table.
+    if arrivals:
+        stream = table_stream(spark, arrivals, schemas.TEAM_FEED, max_files_per_trigger=files_per_batch)
+    else:
+        stream = table_stream(spark, root, schemas.TEAM_FEED, "team_feed", files_per_batch)
     run_available(stream, lambda df, _: merge_feed_items(store, df), base + "/stream")
     if store.current_version() is None:
         merge_feed_items(store, spark.createDataFrame([], schemas.TEAM_FEED))

@@ -15,9 +15,6 @@ def table_stream(spark: SparkSession, folder: str, schema: str, name: str | None
     holding several tables); without it every Parquet file in the folder is
     a new part of the stream.
     """
-    if name == "crawl_pages":
-        from touchline.sources.tables import limit_batches_for_wide_rows
-        limit_batches_for_wide_rows(spark)
     reader = spark.readStream.schema(schema)
     if name:
         reader = reader.option("pathGlobFilter", f"{name}.parquet")

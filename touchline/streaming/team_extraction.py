@@ -18,6 +18,7 @@ from touchline.functions.text import blank_to_null, strip_ws
 from touchline.operators.extract import extract_records
 from touchline.session import state_path
 from touchline.sources.state import VersionedStore
+from touchline.sources.tables import limit_batches_for_wide_rows
 from touchline.streaming.source import run_available, table_stream
 
 FIELDS = ["team_name", "squad_size", "avg_age", "foreigners_num", "avg_market", "total_market"]
@@ -41,11 +42,17 @@ def merge_team_pages(store: VersionedStore, batch: DataFrame) -> None:
     store.commit({"teams": merged.groupBy("team_url", "season").agg(F.max("v").alias("v"))})
 
 
-def streaming_team_extraction(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+def streaming_team_extraction(spark: SparkSession, root: str, state_dir: str | None = None,
+                              arrivals: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per (team_url, season), typed figures from its most recently fetched league season page."""
     base = state_dir or state_path(spark, "streaming_team_extraction", root)
+    limit_batches_for_wide_rows(spark)
     store = VersionedStore(spark, base + "/store")
-    stream = table_stream(spark, root, schemas.CRAWL_PAGES, "crawl_pages")
+    # ``arrivals``: a folder whose Parquet files arrive over time; by default the stored table.
+    if arrivals:
+        stream = table_stream(spark, arrivals, schemas.CRAWL_PAGES, max_files_per_trigger=files_per_batch)
+    else:
+        stream = table_stream(spark, root, schemas.CRAWL_PAGES, "crawl_pages", files_per_batch)
     run_available(stream, lambda df, _: merge_team_pages(store, df), base + "/stream")
     if store.current_version() is None:
         merge_team_pages(store, spark.createDataFrame([], schemas.CRAWL_PAGES))
