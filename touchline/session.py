@@ -50,7 +50,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+# Bumped whenever the layout of stored state changes, so old state is never resumed.
+STATE_LAYOUT = "layout-3"
+
+
 def state_path(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job's state over one input location."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/touchline-state/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/touchline-state/{STATE_LAYOUT}/{job}/{digest}"
