@@ -73,7 +73,7 @@ def distinct_points_at_least(df: DataFrame, cols: Sequence[str], k: int) -> int:
 
 
 def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1, 11), seed: int = 42,
-                 max_iter: int = 300, retries: int = 4, concurrent_fits: int = 4) -> DataFrame:
+                 max_iter: int = 300, retries: int = 4, concurrent_fits: int = 8) -> DataFrame:
     """Within-cluster sum of squares for each k.
 
     k = 1 is the total sum of squares about the mean (MLlib needs k >= 2).
@@ -84,13 +84,14 @@ def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1
     number of distinct points are left out.
     """
     spark = df.sparkSession
-    points = fit_layout(_vectors(df, cols).select("features"))
+    base = fit_layout(df.select(*cols))
+    points = _vectors(base, cols).select("features")
     try:
-        limit = distinct_points_at_least(df, cols, max(ks))
+        limit = distinct_points_at_least(base, cols, max(ks))
         wanted = [k for k in ks if k <= limit]
         costs: dict[int, float] = {}
         if 1 in wanted:
-            tss = df.agg(*[(F.var_pop(c) * F.count(c)).alias(c) for c in cols]).first()
+            tss = base.agg(*[(F.var_pop(c) * F.count(c)).alias(c) for c in cols]).first()
             costs[1] = float(sum(v or 0.0 for v in tss))
         fitted = [k for k in wanted if k > 1]
         with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
@@ -106,7 +107,7 @@ def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1
             prev = costs[k]
         return spark.createDataFrame([(k, costs[k]) for k in wanted], "k int, wcss double")
     finally:
-        points.unpersist()
+        base.unpersist()
 
 
 def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42, max_iter: int = 300,
