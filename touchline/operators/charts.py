@@ -165,14 +165,12 @@ def trend_band(df: DataFrame, pairs: Sequence[tuple[str, str]], key_cols: Sequen
     """
     spark = df.sparkSession
     reps = spark.range(n_boot).select(F.col("id").cast("int").alias("rep"))
-    lines = []
-    for x, y in pairs:
-        sub = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-            *key_cols, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-        lines.append(sub.select(F.lit(x).alias("x_measure"), F.lit(y).alias("y_measure"), *key_cols, "x", "y"))
-    data = lines[0]
-    for extra in lines[1:]:
-        data = data.unionByName(extra)
+    # One pass over the input yields every pair's (x, y) points.
+    entries = F.array(*[F.struct(F.lit(x).alias("x_measure"), F.lit(y).alias("y_measure"),
+                                 F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+                        for x, y in pairs])
+    data = (df.select(*key_cols, F.inline(entries))
+            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
     pair_keys = ["x_measure", "y_measure"]
     full = data.groupBy(*pair_keys).agg(
         F.count(F.lit(1)).alias("n"), F.regr_slope("y", "x").alias("b"), F.regr_intercept("y", "x").alias("a"),
@@ -202,9 +200,11 @@ def trend_band(df: DataFrame, pairs: Sequence[tuple[str, str]], key_cols: Sequen
                        (F.col("x_min") + F.col("point") * (F.col("x_max") - F.col("x_min")) / (points - 1)).alias("x"))
     at_points = grid.join(lines, pair_keys)
     fits = F.array_sort(F.transform("_reps", lambda r: r["ra"] + r["rb"] * F.col("x")))
+    at_points = at_points.select(*pair_keys, "point", "x", "a", "b", fits.alias("_fits"))
     alpha = (1.0 - level) / 2.0
     return at_points.select(*pair_keys, "point", "x", (F.col("a") + F.col("b") * F.col("x")).alias("fit"),
-                            _interpolated(fits, alpha).alias("lower"), _interpolated(fits, 1.0 - alpha).alias("upper"))
+                            _interpolated(F.col("_fits"), alpha).alias("lower"),
+                            _interpolated(F.col("_fits"), 1.0 - alpha).alias("upper"))
 
 
 def _interpolated(sorted_values, p: float):
