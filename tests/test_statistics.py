@@ -147,3 +147,20 @@ def test_trend_lines(sample):
 def test_shares_sum_to_100(sample):
     out = charts.share_of_total(sample, ["x"], ["k"]).collect()
     assert sum(r["x_share"] for r in out) == pytest.approx(100.0)
+
+
+def test_exact_quantiles_match_numpy_with_ties_and_groups(spark):
+    from touchline.operators.quantiles import exact_quantiles, modes
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.integers(0, 5, 400), rng.normal(10, 3, 300).round(1), [7.0] * 300])
+    groups = ["g1"] * 400 + ["g2"] * 300 + [None] * 300
+    rows = [(g, float(v)) for g, v in zip(groups, values)] + [("g1", None)]
+    df = spark.createDataFrame(rows, "g string, value double").repartition(5)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, ["g"], probs).collect()}
+    for g, sel in [("g1", slice(0, 400)), ("g2", slice(400, 700)), (None, slice(700, 1000))]:
+        for p in probs:
+            assert got[(g, p)] == pytest.approx(np.quantile(values[sel], p))
+    m = {r["g"]: r["mode"] for r in modes(df, ["g"]).collect()}
+    counts = np.bincount(values[:400].astype(int))
+    assert m["g1"] == float(np.argmax(counts)) and m[None] == 7.0
