@@ -22,7 +22,7 @@ from touchline.plans.extract import (
     SQUAD_URL, STATS_URL, TEAM_URL, _club_season, latest_fetches, type_squad_rows, type_stats_rows,
 )
 from touchline.plans.requests import attach_pages, latest_page_ids, season_requests, stats_url
-from touchline.sources.feeds import write_feed
+from touchline.sources.feeds import write_feed, write_keyed_feed
 from touchline.sources.tables import read_countries, read_pages, table_path
 
 COUNTRY_PAGE_URL = r"^https?://[^/?#]+/competitions/national/([0-9]+)$"
@@ -197,3 +197,8 @@ def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: i
         F.array_sort(F.collect_list(F.struct(F.col("team_url").alias("_o"), team_struct.alias("_t")))).alias("_teams"))
     return docs.select("entry_key", "league_name", "country_name", "season",
                        F.transform("_teams", lambda e: e["_t"]).alias("teams"))
+
+
+def write_detail_feed(spark: SparkSession, root: str, path: str, start: int = 2022, end: int = 2023) -> None:
+    """Write the detail documents as one ``{"<league>_<country>_<season>": {...}}`` object per line."""
+    write_keyed_feed(crawl_team_details(spark, root, start, end), "entry_key", path)
