@@ -13,7 +13,7 @@ from touchline.operators import charts, inference, profile
 from touchline.plans import _sql
 from touchline.plans.feeds import team_measures
 from touchline.plans.league_profile import (
-    box_sql, central_sql, correlation_sql, density_sql, histogram_sql, iqr_outliers_sql, pair_points_sql,
+    box_sql, correlation_sql, density_sql, histogram_sql, iqr_outliers_sql, pair_points_sql,
 )
 from touchline.schemas import TEAM_MEASURES
 
