@@ -133,6 +133,11 @@ PLAYER_OUT = [
     ("minutes_played", "minutes_played")]
 
 
+def _in_seasons(pages: DataFrame, start: int, end: int) -> DataFrame:
+    """Pages of the requested seasons only (the season is part of the URL), so others are never parsed."""
+    return pages.filter(F.col("season").between(start, end - 1))
+
+
 def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
     """Keyed detail documents ``<league>_<country>_<season>`` with every team and its players.
 
@@ -146,7 +151,7 @@ def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: i
     ok = pages.filter(F.col("status") == 200)
     latest = latest_page_ids(ok)
 
-    team_pages = _club_season(ok.filter(F.col("url").rlike(TEAM_URL)), TEAM_URL)
+    team_pages = _in_seasons(_club_season(ok.filter(F.col("url").rlike(TEAM_URL)), TEAM_URL), start, end)
     headers = extract_records(team_pages, "header", carry=("url",)).join(latest.select("page_id"), "page_id",
                                                                           "left_semi")
     headers = headers.select(
@@ -156,14 +161,14 @@ def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: i
         strip_ws(F.col("transfer_record")).alias("current_transfer_record"), "squad_url")
     team_rows = teams.join(headers, "team_url")
 
-    squad_pages = _club_season(ok.filter(F.col("url").rlike(SQUAD_URL)), SQUAD_URL)
+    squad_pages = _in_seasons(_club_season(ok.filter(F.col("url").rlike(SQUAD_URL)), SQUAD_URL), start, end)
     squad_raw = extract_records(squad_pages, "squad", carry=("club_id", "season", "url"))
     squad_typed = type_squad_rows(squad_raw.withColumns(
         {"birth_text": F.col("birth"), "foot_text": F.col("foot"), "joined_text": F.col("joined")}),
         extra=("url", "birth_text", "foot_text", "joined_text"))
     squads = squad_typed.join(latest.select("page_id"), "page_id", "left_semi").withColumnRenamed("url", "squad_url")
 
-    stats_pages = _club_season(ok.filter(F.col("url").rlike(STATS_URL)), STATS_URL)
+    stats_pages = _in_seasons(_club_season(ok.filter(F.col("url").rlike(STATS_URL)), STATS_URL), start, end)
     stats = type_stats_rows(extract_records(stats_pages, "stats", carry=("club_id", "season", "url")), extra=("url",))
     stats = stats.join(latest.select("page_id"), "page_id", "left_semi").withColumnRenamed("url", "stats_url")
     stats_last = dedupe_first(stats.select("stats_url", "player_name", F.negative("position").alias("_rev"),
