@@ -129,3 +129,25 @@ def test_crawled_feeds_write_and_read_back(spark, sf01, scratch_dir):
     details = read_keyed_feed(spark, os.path.join(scratch_dir, "details"), schemas.DETAIL_VALUE)
     keys = details.select("entry_key", "league_name", "country_name", "season").collect()
     assert keys and all(r["entry_key"] == f"{r['league_name']}_{r['country_name']}_{r['season']}" for r in keys)
+
+
+def test_league_report_gathers_every_section(spark, sf01):
+    from touchline.plans import league_profile
+    report = league_profile.league_report(spark, sf01)
+    assert report.columns == ["section", "key", "metric", "value"]
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert {"summary", "null_counts", "skewness", "correlations", "histograms", "box_stats", "shares"} <= sections
+    summary = {(r["key"], r["metric"]): r["value"] for r in report.filter("section = 'summary'").collect()}
+    direct = league_profile.league_measure_summary(spark, sf01).filter("measure = 'club_num'").first()
+    assert float(summary[("club_num", "mean")]) == pytest.approx(direct["mean"])
+
+
+def test_detail_documents_carry_enriched_players(spark, sf01):
+    docs = crawl.crawl_team_details(spark, sf01).toPandas()
+    teams = crawl.crawl_teams(spark, sf01).toPandas()
+    linked = teams[teams.team_url != "empty string"]
+    assert sum(len(d) for d in docs.teams) == len(linked)
+    players = [p for d in docs.teams for t in d for p in t["players"]]
+    assert players and all(p["player_name"] for p in players)
+    with_stats = [p for p in players if p["appearance"] is not None]
+    assert all(p["minutes_played"] is not None for p in with_stats)
