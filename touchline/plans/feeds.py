@@ -150,6 +150,19 @@ VALIDATE_LEAGUES_SQL = _sql.VALIDATE_LEAGUES
 
 LEAGUE_MEASURES_SQL = _sql.LEAGUE_MEASURES
 
+LEAGUE_REJECTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT item_seq, position, country_name, league_name, league_url,
+         CASE WHEN {_sql.missing('league_name')} THEN 'missing:league_name'
+              WHEN {_sql.missing('league_url')} THEN 'missing:league_url'
+              WHEN {_sql.missing('club_num')} THEN 'missing:club_num'
+              WHEN {_sql.missing('player_num')} THEN 'missing:player_num'
+              WHEN {_sql.missing('total_value')} THEN 'missing:total_value'
+              WHEN {_sql.strip('league_name')} = '' THEN 'blank:league_name' END AS reject_reason
+  FROM ({_sql.FLAT_LEAGUES}) f WHERE country_name IS NOT NULL) r
+WHERE reject_reason IS NOT NULL
+"""
+
 FLATTEN_TEAMS_SQL = _sql.FLAT_TEAMS
 
 LATEST_TEAM_SNAPSHOTS_SQL = f"""
