@@ -151,3 +151,11 @@ def test_detail_documents_carry_enriched_players(spark, sf01):
     assert players and all(p["player_name"] for p in players)
     with_stats = [p for p in players if p["appearance"] is not None]
     assert all(p["minutes_played"] is not None for p in with_stats)
+
+
+def test_league_report_is_rebuilt_on_each_run(spark, sf01, scratch_dir):
+    from touchline.plans import league_profile
+    path = os.path.join(scratch_dir, "report")
+    first = league_profile.league_report(spark, sf01, path).count()
+    second = league_profile.league_report(spark, sf01, path).count()
+    assert first == second == spark.read.parquet(path).count()

@@ -116,14 +116,18 @@ def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42
 
     Returns the labelled rows and the centroids in the new numbering.
     """
-    vec = fit_layout(_vectors(df, cols))
-    model = _fit_kmeans(vec.select("features"), k, seed, max_iter)
+    vec = fit_layout(_vectors(df, cols).select("features"))
+    try:
+        model = _fit_kmeans(vec, k, seed, max_iter)
+    finally:
+        vec.unpersist()
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     axis = list(cols).index(order_by) if order_by else 0
     order = sorted(range(len(centers)), key=lambda i: (centers[i][axis], i))
     relabel = {old: new for new, old in enumerate(order)}
     mapping = F.create_map(*[F.lit(x) for kv in relabel.items() for x in kv])
-    labelled = model.transform(vec).withColumn("cluster", mapping[F.col("cluster")].cast("int")).drop("features")
+    labelled = (model.transform(_vectors(df, cols))
+                .withColumn("cluster", mapping[F.col("cluster")].cast("int")).drop("features"))
     return labelled, [centers[i] for i in order]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import charts, profile
-from touchline.operators.report import build_report
+from touchline.operators.report import build_report, write_report
 from touchline.plans import _sql
 from touchline.plans.feeds import league_measures
 from touchline.schemas import LEAGUE_MEASURES
@@ -92,8 +92,11 @@ def league_mean_bars(spark: SparkSession, root: str) -> DataFrame:
     return out.select("country_name", "league_name", "measure", F.col("n").cast("bigint"), "mean")
 
 
-def league_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every league profile result in one labelled long table ``(section, key, metric, value)``."""
+def league_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every league profile result in one labelled long table ``(section, key, metric, value)``.
+
+    With ``path`` the report is also written there, replacing the previous run's report.
+    """
     sections = {
         "summary": (league_measure_summary(spark, root), ["measure"]),
         "null_counts": (league_null_counts(spark, root), ["column_name"]),
@@ -107,7 +110,11 @@ def league_report(spark: SparkSession, root: str) -> DataFrame:
         "shares": (league_shares(spark, root), ["league_url"]),
         "mean_bars": (league_mean_bars(spark, root), ["country_name", "league_name", "measure"]),
     }
-    return build_report(sections)
+    report = build_report(sections)
+    if path:
+        write_report(report, path)
+        return spark.read.parquet(path)
+    return report
 
 
 # ---------------------------------------------------------------- reference SQL

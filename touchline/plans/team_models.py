@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import ml, profile
-from touchline.operators.report import build_report
+from touchline.operators.report import build_report, write_report
 from touchline.plans import team_profile
 from touchline.plans.feeds import team_measures
 from touchline.schemas import TEAM_MEASURES
@@ -88,15 +88,14 @@ def _split_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, root: str):
-    rows = _split_rows(spark, root).persist()
+    rows = _split_rows(spark, root)
     intercept, coefs, n = ml.linear_fit(rows.filter(~F.col("is_test")), FEATURES, TARGET)
     return rows, intercept, coefs, n
 
 
 def team_value_model(spark: SparkSession, root: str) -> DataFrame:
     """OLS coefficients of total value on squad size, age, foreigners and mean value."""
-    rows, intercept, coefs, n = _fit(spark, root)
-    rows.unpersist()
+    _, intercept, coefs, n = _fit(spark, root)
     terms = [("intercept", intercept, n)] + [(f, c, n) for f, c in zip(FEATURES, coefs)]
     return spark.createDataFrame(terms, "term string, coefficient double, n bigint")
 
@@ -115,8 +114,11 @@ def team_value_model_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ml.regression_metrics(team_value_predictions(spark, root), "actual", "predicted")
 
 
-def team_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every team profile, test and model result in one labelled long table."""
+def team_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every team profile, test and model result in one labelled long table.
+
+    With ``path`` the report is also written there, replacing the previous run's report.
+    """
     tp = team_profile
     sections = {
         "summary": (tp.team_measure_summary(spark, root), ["measure"]),
@@ -136,7 +138,11 @@ def team_report(spark: SparkSession, root: str) -> DataFrame:
         "model": (team_value_model(spark, root), ["term"]),
         "model_metrics": (team_value_model_metrics(spark, root), []),
     }
-    return build_report(sections)
+    report = build_report(sections)
+    if path:
+        write_report(report, path)
+        return spark.read.parquet(path)
+    return report
 
 
 # ---------------------------------------------------------------- reference SQL
