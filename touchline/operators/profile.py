@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.layout import join_null_safe
+from touchline.operators.order import assign_ids
 from touchline.operators.quantiles import modes, quantile_columns
 
 
@@ -182,11 +183,14 @@ def group_means(df: DataFrame, by: Sequence[str], cols: Sequence[str]) -> DataFr
 
 
 def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
-    """Rows per value with a rank: most frequent first, ties by smaller value."""
+    """Rows per value with a rank: most frequent first, ties by smaller value.
+
+    Counting is an ordinary aggregate; the rank is a global position assigned
+    range by range, so many distinct values never meet in one task.
+    """
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    # The ranking runs over the count table, one row per distinct value.
-    rank = F.row_number().over(Window.orderBy(F.desc(count_name), F.asc(col)))
-    return counts.withColumn("rank", rank.cast("int"))
+    ranked = assign_ids(counts.withColumn("_neg", -F.col(count_name)), "_pos", ["_neg", col])
+    return ranked.select(col, count_name, (F.col("_pos") + 1).cast("int").alias("rank"))
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probabilities: Sequence[float],
