@@ -63,6 +63,7 @@ def assign_ids(df: DataFrame, name: str, order_by: Sequence[str], partitions: in
               .checkpoint(eager=True))
     ranged = ranged.withColumn("_part", F.shiftright("_mid", 33))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per range, so this unpartitioned running sum is tiny.
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_part"), 33)

@@ -35,6 +35,7 @@ def ranked_values(long: DataFrame, keys: Sequence[str], value: str = "value",
                .checkpoint(eager=True)
                .withColumn("_part", F.shiftright("_mid", 33)))
     blocks = ordered.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
+    # One row per (range, group): each group's running sum covers only the ranges it spans.
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
     sizes = blocks.groupBy(*keys).agg(F.sum("_size").alias("_n"))
