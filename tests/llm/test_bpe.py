@@ -35,13 +35,22 @@ def test_encoder_equals_library():
         assert encoder.decode(ids) == text.encode()
 
 
-def test_queue_orders_by_rank_then_position():
-    queue = bpe.RankQueue(5000)
-    entries = [(4999, 3), (0, 9), (700, 5), (700, 1), (0, 2), (255, 1), (256, 1)]
-    for rank, position in entries:
-        queue.push(rank, position)
-    assert [queue.pop() for _ in entries] == sorted(entries)
-    assert not queue
+def test_lower_rank_first_then_leftmost():
+    """A vocabulary made up so that merges depend on their order, with a longer token of lower rank."""
+    ranks = {bytes([c]): 1000 + c for c in range(256)} | {b"bc": 3, b"ab": 4, b"abc": 2, b"aa": 700, b"aaa": 1}
+    encoder = bpe.Encoder(ranks)
+    reference = tiktoken.Encoding("test", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(2)
+    for size in range(1, 60):
+        text = "".join(rng.choices("aaabc", k=size))
+        assert unpacked(encoder.merge(text.encode())) == reference.encode_ordinary(text), text
+
+
+def test_cache_generations(monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED", 3)
+    encoder, reference = bpe.Encoder(bpe.read_ranks(VOCABULARY)), library()
+    text = "qwoe rtyy uiop asdf qwoe zxcv rtyy bnmq " * 4
+    assert unpacked(encoder.encode(text)) == reference.encode_ordinary(text)
 
 
 def test_long_text_is_split_lazily(monkeypatch):

@@ -25,10 +25,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bits in one word of the bitmap over merge ranks.
-_WORD = 256
-# Encoded matches kept per worker, and the longest match kept.
-_CACHED, _CACHED_LENGTH = 400_000, 48
+# Encoded matches kept per worker in each of two generations, and the longest match kept.
+_CACHED, _CACHED_LENGTH = 150_000, 48
 # Texts above this many characters are split lazily instead of into one list.
 _LONG_TEXT = 1_000_000
 
@@ -39,95 +37,79 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class RankQueue:
-    """Positions waiting under merge ranks; the lowest rank, then the leftmost position, comes out first."""
-
-    def __init__(self, ranks: int):
-        self.words = [0] * (ranks // _WORD + 1)
-        self.summary = 0
-        self.buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is None:
-            self.buckets[rank] = [position]
-            word = rank // _WORD
-            self.words[word] |= 1 << rank % _WORD
-            self.summary |= 1 << word
-        else:
-            heappush(bucket, position)
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.summary & -self.summary).bit_length() - 1
-        bits = self.words[word]
-        rank = word * _WORD + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.words[word] = bits = bits & (bits - 1)
-            if not bits:
-                self.summary &= self.summary - 1
-        return rank, position
-
-    def __bool__(self) -> bool:
-        return bool(self.summary)
-
-
 class Encoder(dict):
     """Maps a match of the split pattern to its packed ids, encoding it on first use."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
         self.ranks = ranks
-        self.queue = RankQueue(max(ranks.values(), default=0) + 1)
+        self.older: dict[str, bytes] = {}
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern)
 
     def __missing__(self, match: str) -> bytes:
-        ids = self.merge(match.encode("utf-8"))
+        ids = self.older.get(match)
+        if ids is None:
+            ids = self.merge(match.encode("utf-8"))
         if len(match) <= _CACHED_LENGTH:
             if len(self) >= _CACHED:
+                self.older = dict(self)
                 self.clear()
             self[match] = ids
         return ids
 
     def merge(self, data: bytes) -> bytes:
-        """Packed ids of one match."""
-        if data in self.packed:
-            return self.packed[data]
-        size, rank_of, queue = len(data), self.ranks.get, self.queue
-        after = list(range(1, size + 2))  # where the part that starts here ends
-        before = list(range(-1, size))
+        """Packed ids of one match.
+
+        ``buckets`` holds the positions waiting under each rank, ``bits`` marks
+        the ranks in use (256 to a word) and ``summary`` the words in use.  An
+        entry is stale when the pair at its position has changed since.
+        """
+        packed = self.packed
+        if data in packed:
+            return packed[data]
+        size, rank_of = len(data), self.ranks.get
+        after = [*range(1, size + 1), size, size]  # where the part that starts here ends
+        before = [*range(-1, size)]
         waiting = [None] * (size + 1)  # the rank under which the pair that starts here waits
-        for i in range(size - 1):
-            rank = rank_of(data[i:i + 2])
-            if rank is not None:
-                waiting[i] = rank
-                queue.push(rank, i)
-        while queue:
-            rank, i = queue.pop()
-            if waiting[i] != rank:
-                continue  # one of the two parts has been merged meanwhile
+        buckets, bits, summary = {}, {}, 0
+        changed = range(size - 1)
+        while True:
+            for i in changed:
+                rank = waiting[i] = rank_of(data[i:after[after[i]]])
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], i)
+                else:
+                    buckets[rank] = [i]
+                    word = rank >> 8
+                    bits[word] = bits.get(word, 0) | 1 << (rank & 255)
+                    summary |= 1 << word
+            while summary:
+                word = (summary & -summary).bit_length() - 1
+                marked = bits[word]
+                rank = (word << 8) + (marked & -marked).bit_length() - 1
+                bucket = buckets[rank]
+                i = heappop(bucket)
+                if not bucket:
+                    del buckets[rank]
+                    bits[word] = marked & (marked - 1)
+                    if not bits[word]:
+                        summary &= summary - 1
+                if waiting[i] == rank:
+                    break
+            else:
+                break
             middle = after[i]
             end = after[i] = after[middle]
-            waiting[middle] = None
-            if end < size:
-                before[end] = i
-                waiting[i] = rank = rank_of(data[i:after[end]])
-                if rank is not None:
-                    queue.push(rank, i)
-            else:
-                waiting[i] = None
-            if i:
-                left = before[i]
-                waiting[left] = rank = rank_of(data[left:end])
-                if rank is not None:
-                    queue.push(rank, left)
+            waiting[middle] = waiting[i] = None
+            before[end] = i
+            changed = ([before[i]] if i else []) + ([i] if end < size else [])
         parts, i = [], 0
         while i < size:
-            parts.append(self.packed[data[i:after[i]]])
+            parts.append(packed[data[i:after[i]]])
             i = after[i]
         return b"".join(parts)
 
