@@ -17,8 +17,9 @@ from touchline.llm.columns import free_name
 BROADCAST_LINES = 1_000_000
 
 _SPACE = " \t\v\f\r"
-_UNSEEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
-_BREAK = r"(?i)</?(?:p|div|br|li|ul|ol|nav|tr|td|th|table|h[1-6]|article|section|header|footer|body|html)\b[^>]*>"
+# What separates lines of a page: block elements, comments, and elements whose content is not shown.
+_BREAK = (r"(?is)</?(?:p|div|br|li|ul|ol|nav|tr|td|th|table|h[1-6]|article|section|header|footer|body|html)\b[^>]*>"
+          r"|<(?:script|style|head)\b.*?</(?:script|style|head)\s*>|<!--.*?-->")
 
 
 def _keys(lines: Column) -> Column:
@@ -69,8 +70,8 @@ def clean_documents(docs: DataFrame, site: str = "source", text: str = "text", l
 
 def visible_lines(html: Column) -> Column:
     """The text between block elements of a page, one entry for each piece that is not blank."""
-    pieces = F.split(F.regexp_replace(html, _UNSEEN, "<br>"), _BREAK)
-    pieces = F.transform(pieces, lambda x: F.btrim(F.regexp_replace(x, "<[^>]*>", ""), F.lit(_SPACE + "\n")))
+    inline = lambda x: F.when(F.contains(x, F.lit("<")), F.regexp_replace(x, "<[^>]*>", "")).otherwise(x)
+    pieces = F.transform(F.split(html, _BREAK), lambda x: F.btrim(inline(x), F.lit(_SPACE + "\n")))
     return F.filter(pieces, lambda x: x != "")
 
 
