@@ -63,9 +63,9 @@ def test_few_or_no_vectors(spark):
 
 def test_probing_finds_every_code_within_the_radius():
     rng = np.random.default_rng(4)
-    codes = rng.integers(0, 1 << 16, (500, 16)).astype(np.uint16)
+    codes = rng.integers(0, 1 << 16, (500, 8)).astype(np.uint16)
     tables = h.CodeTables(codes)
-    for radius in (0, 5, 15, 16, 17, 90, 110, 131):
+    for radius in (0, 5, 7, 8, 9, 45, 55, 67):
         near = codes[3].copy()
         near[:3] ^= 5
         apart = h._ONES[codes ^ near].sum(axis=1, dtype=int)

@@ -1,10 +1,10 @@
 """Nearest neighbours by inner product, through multi-index hashing.
 
-Vectors are turned into 256-bit codes: principal components, rotated so that
-rounding to signs loses little (iterative quantisation), four times with
-different rotations.  Codes are cut into 16 substrings of 16 bits, each with
+Vectors are turned into 128-bit codes: principal components, rotated so that
+rounding to signs loses little (iterative quantisation), several times with
+different rotations.  Codes are cut into 8 substrings of 16 bits, each with
 a table of its own.  Two codes that differ in at most r bits differ in at
-most r // 16 bits in some substring, so probing every table within that
+most r // 8 bits in some substring, so probing every table within that
 distance finds every code within r.  Those are ranked by the inner product of
 the original vectors in double precision.
 
@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BITS, PART = 256, 16
+BITS, PART = 128, 16
 TABLES = BITS // PART
 # Vectors of the index, and queries, that meet in one task.
-INDEX_BLOCK, QUERY_BLOCK = 8192, 8192
+INDEX_BLOCK, QUERY_BLOCK = 65_536, 1024
 
 _ONES = np.array([bin(v).count("1") for v in range(1 << PART)], dtype=np.uint8)
 _MASKS = np.argsort(_ONES, kind="stable").astype(np.uint16)  # by the number of bits they flip
@@ -41,7 +41,7 @@ class Codes:
     radius: int
 
     def encode(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
-        """(n, 16) substrings of 16 bits."""
+        """(n, 8) substrings of 16 bits."""
         bits = (_lift(vectors, self.norm, queries) - self.centre) @ self.axes > 0
         return np.packbits(bits, axis=1).view(np.uint16)
 
@@ -54,7 +54,7 @@ def _lift(vectors: np.ndarray, norm: float, queries: bool) -> np.ndarray:
     return np.hstack([scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1, keepdims=True)))])
 
 
-def learn_codes(sample: np.ndarray, norm: float, k: int, share: float = 0.97, seed: int = 3) -> Codes:
+def learn_codes(sample: np.ndarray, norm: float, k: int, share: float = 0.95, seed: int = 3) -> Codes:
     """Fit rotations on a sample; the radius takes in ``share`` of the sample's true neighbours."""
     rng = np.random.default_rng(seed)
     lifted = _lift(sample, norm, False)
@@ -84,7 +84,7 @@ class CodeTables:
     def __init__(self, codes: np.ndarray):
         self.codes = codes
         self.orders = [np.argsort(codes[:, t], kind="stable") for t in range(TABLES)]
-        self.starts = [np.searchsorted(codes[o, t], np.arange((1 << PART) + 1)) for t, o in enumerate(self.orders)]
+        self.starts = [np.searchsorted(codes[o, t], np.arange((1 << PART) + 1)).astype(np.int32) for t, o in enumerate(self.orders)]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All codes that differ from ``code`` in at most ``radius`` bits."""
