@@ -40,14 +40,16 @@ _SEGMENT = 1 << 18
 def find_anchors(texts: pa.Array, length: int = LENGTH) -> dict[str, np.ndarray]:
     """The anchors of all windows: owner (text), key, context, at, and the first and last window start, in bytes."""
     data, offsets = text_bytes(texts)
-    outside = np.zeros(len(data) + 1, dtype=np.int32)  # where no window starts, as it would leave the text
-    np.add.at(outside, np.maximum(offsets[:-1], offsets[1:] - length + 1), 1)
-    np.add.at(outside, offsets[1:], -1)
-    inside, width, found = np.cumsum(outside[:-1]) == 0, length - GRAM + 1, []
+    # No window starts in the last bytes of a text, as it would leave the text.
+    closed, ends, width, found = np.maximum(offsets[:-1], offsets[1:] - length + 1), offsets[1:], length - GRAM + 1, []
     for begin in range(0, len(data) - length + 1, _SEGMENT):
         part = data[begin:begin + _SEGMENT + length - 1]
         windows = len(part) - length + 1
-        starts = np.flatnonzero(inside[begin:begin + windows])
+        texts_here = slice(np.searchsorted(ends, begin, side="right"), np.searchsorted(closed, begin + windows))
+        outside = np.zeros(windows + 1, dtype=np.int32)
+        np.add.at(outside, np.clip(closed[texts_here] - begin, 0, windows), 1)
+        np.add.at(outside, np.clip(ends[texts_here] - begin, 0, windows), -1)
+        starts = np.flatnonzero(np.cumsum(outside[:-1]) == 0)
         if not len(starts):
             continue
         sums, down = prefix_hashes(part)
