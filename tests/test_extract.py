@@ -129,3 +129,27 @@ def test_empty_and_missing_html():
     assert extract.team_rows(_html.parse(None), "https://x/") == []
     assert extract.squad_rows(_html.parse(""), "https://x/") == []
     assert extract.team_header(_html.parse(None), "https://x/")[0]["has_headline"] is False
+
+
+def test_rows_without_end_tags():
+    closed = "<table class='items'><tbody><tr><td>a</td><td>b</td></tr><tr><td>c</td></tr></tbody></table>"
+    for page in (closed, closed.replace("</td>", "").replace("</tr>", "")):
+        table = next(n for n in _html.parse(page).children if not isinstance(n, str))
+        body = next(n for n in table.children if not isinstance(n, str))
+        assert [[cell.own_text() for cell in row.children] for row in body.children] == [["a", "b"], ["c"]]
+
+
+def test_number_too_large_in_a_url(spark):
+    from touchline.plans.extract import SQUAD_URL, _club_season
+
+    pages = spark.createDataFrame([(f"https://site.example/a/squad/club/{'9' * 30}/saison_id/{'9' * 12}/plus/1",)], "url string")
+    assert [(r.club_id, r.season) for r in _club_season(pages, SQUAD_URL).collect()] == [(None, None)]
+
+
+def test_repeated_player_keeps_last_fields_at_first_position(spark):
+    from touchline.plans.crawl import merge_repeated_players
+
+    rows = spark.createDataFrame([("u", "A", 1, 10), ("u", "B", 2, 20), ("u", "A", 3, 30), ("v", "A", 1, 40)],
+                                 "url string, player_name string, position int, goals int")
+    assert sorted(map(tuple, merge_repeated_players(rows, "url").collect())) == [
+        ("u", "A", 1, 30), ("u", "B", 2, 20), ("v", "A", 1, 40)]

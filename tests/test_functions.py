@@ -39,6 +39,11 @@ def test_plain_number(spark):
     assert got == [25.9, 1.234, None, None, None, None, None, None, 12.0, 3.0, None]
 
 
+def test_truncate_int_out_of_range(spark):
+    rows = spark.createDataFrame([(99999999999.0,), (-3.9,)], "x double")
+    assert [r[0] for r in rows.select(truncate_int(F.col("x"))).collect()] == [None, -3]
+
+
 def test_truncate_int(spark):
     assert _apply(spark, truncate_int, [25.9, -2.5, None, 30.0], "double") == [25, -2, None, 30]
 

@@ -138,3 +138,11 @@ def test_streaming_stats_over_many_batches(spark, scratch_dir, odd):
         return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in _rows(df, cols))
 
     assert rounded(got) == rounded(want)
+
+
+def test_table_stored_as_one_file_or_as_parts(spark, scratch_dir, odd):
+    parts = os.path.join(scratch_dir, "parts")
+    spark.read.parquet(f"{odd}/team_feed.parquet").repartition(3).write.parquet(f"{parts}/team_feed.parquet")
+    results = [sorted(map(str, incremental.upsert_team_records(spark, root, state_dir=f"{scratch_dir}/{k}").collect()))
+               for k, root in enumerate((odd, parts))]
+    assert results[0] and results[0] == results[1]

@@ -56,8 +56,8 @@ def market_value(col: Column) -> Column:
 
 
 def truncate_int(col: Column) -> Column:
-    """A double truncated toward zero to an int (25.9 -> 25); NULL stays NULL."""
-    return F.when(col.isNotNull(), col.try_cast("bigint")).cast("int")
+    """A double truncated toward zero to an int (25.9 -> 25); NULL and numbers beyond the int range give NULL."""
+    return F.when(col.isNotNull(), col.try_cast("bigint")).try_cast("int")
 
 
 def count_or_zero(col: Column) -> Column:

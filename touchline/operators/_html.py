@@ -96,13 +96,15 @@ class _TreeBuilder(HTMLParser):
         if not rule:
             return
         closes, boundaries = rule
+        outermost = None  # a new row closes the open cell and the row around it
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t in boundaries:
-                return
+                break
             if t in closes:
-                del self.stack[i:]
-                return
+                outermost = i
+        if outermost is not None:
+            del self.stack[outermost:]
 
     def handle_starttag(self, tag, attrs):
         self._close_implied(tag)

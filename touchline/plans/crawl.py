@@ -138,6 +138,14 @@ def _in_seasons(pages: DataFrame, start: int, end: int) -> DataFrame:
     return pages.filter(F.col("season").between(start, end - 1))
 
 
+def merge_repeated_players(rows: DataFrame, page: str) -> DataFrame:
+    """One row per player of a page: the last row's fields at the first row's position."""
+    fields = [c for c in rows.columns if c not in (page, "player_name", "position")]
+    merged = rows.groupBy(page, "player_name").agg(F.max_by(F.struct(*fields), "position").alias("_last"),
+                                                   F.min("position").alias("position"))
+    return merged.select(page, "player_name", "position", "_last.*")
+
+
 def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
     """Keyed detail documents ``<league>_<country>_<season>`` with every team and its players.
 
@@ -167,6 +175,7 @@ def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: i
         {"birth_text": F.col("birth"), "foot_text": F.col("foot"), "joined_text": F.col("joined")}),
         extra=("url", "birth_text", "foot_text", "joined_text"))
     squads = squad_typed.join(latest.select("page_id"), "page_id", "left_semi").withColumnRenamed("url", "squad_url")
+    squads = merge_repeated_players(squads, "squad_url")
 
     stats_pages = _in_seasons(_club_season(ok.filter(F.col("url").rlike(STATS_URL)), STATS_URL), start, end)
     stats = type_stats_rows(extract_records(stats_pages, "stats", carry=("club_id", "season", "url")), extra=("url",))

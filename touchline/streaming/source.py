@@ -11,13 +11,14 @@ def table_stream(spark: SparkSession, folder: str, schema: str, name: str | None
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files arriving in ``folder``.
 
-    ``name`` restricts the stream to files called ``<name>.parquet`` (a folder
-    holding several tables); without it every Parquet file in the folder is
-    a new part of the stream.
+    ``name`` picks the table ``<name>.parquet`` in a folder of several tables,
+    stored as one file or as a folder of part files; without it every Parquet
+    file in the folder is a new part of the stream.
     """
     reader = spark.readStream.schema(schema)
     if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        # As a pattern, the path may be that of a single file.
+        folder = f"{folder.rstrip('/')}/{name}.parque[t]"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
