@@ -44,3 +44,11 @@ def test_windows():
     values, starts, owners = words.windows(hashes, bounds, 3)
     assert owners.tolist() == [0, 2, 2, 3] and starts.tolist() == [0, 4, 5, 8]
     assert values[0] == values[1] and values[2] == values[3] and len(np.unique(values)) == 2
+
+
+def test_slices_join_up(monkeypatch):
+    monkeypatch.setattr(words, "_SLICE", 5)
+    sizes = words.in_slices(lambda texts: pa.array([len(t.as_py() or "") for t in texts], pa.int64()))
+    texts = ["abc", None, "", "d" * 20, "e", "fg", "hijk", ""]
+    assert sizes(pa.array(texts)).to_pylist() == [len(t or "") for t in texts]
+    assert sizes(pa.array([], pa.string())).to_pylist() == []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.words import hashed_words
+from touchline.llm.words import hashed_words, in_slices
 from touchline.session import ensure_checkpoint_dir
 
 CLASSES = 24
@@ -196,6 +196,7 @@ def score_documents(docs: DataFrame, held_out, key: str = "doc_id", text: str =
     model = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<bigint>>")
+    @in_slices
     def score(texts: pa.Array) -> pa.Array:
         vocabulary = model.value
         found, bounds = tokens(texts)

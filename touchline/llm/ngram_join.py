@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from touchline.llm.components import connected_components
-from touchline.llm.words import hashed_words, mix, windows
+from touchline.llm.words import hashed_words, in_slices, mix, windows
 from touchline.session import ensure_checkpoint_dir
 
 COORDINATES = 32
@@ -81,6 +81,7 @@ def _signatures(values: np.ndarray, owners: np.ndarray, bits: int) -> tuple[np.n
 
 def _sketch(length: int, percent: int):
     @F.arrow_udf(_SKETCH)
+    @in_slices
     def sketch(texts: pa.Array) -> pa.Array:
         values, bounds = shingle_sets(texts, length)
         sizes = np.diff(bounds)
@@ -114,6 +115,7 @@ def _sketch(length: int, percent: int):
 
 def _packed_sets(length: int):
     @F.arrow_udf("binary")
+    @in_slices
     def packed_sets(texts: pa.Array) -> pa.Array:
         values, bounds = shingle_sets(texts, length)
         return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], type=pa.binary())

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from touchline.llm.columns import free_name
-from touchline.llm.words import WHITE_SPACE, hashed_words, windows
+from touchline.llm.words import WHITE_SPACE, hashed_words, in_slices, windows
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -61,6 +61,7 @@ def repeated_words(hashes: np.ndarray, bounds: np.ndarray, length: int = REPEAT_
 
 
 @F.arrow_udf(StructType([StructField(c, LongType(), False) for c in COUNTS]))
+@in_slices
 def text_counts(texts: pa.Array) -> pa.Array:
     """The ``COUNTS`` of each whole text, given as bytes; a null text counts as empty."""
     hashes, bounds = hashed_words(texts)

@@ -10,6 +10,7 @@ probability of about (distinct words)^2 / 2^65.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
 # Bytes hashed at a time: the work arrays take eight bytes each and should stay in the cache.
 _BLOCK = 1 << 19
+_SLICE = 4 << 20
 
 
 @functools.lru_cache(maxsize=1)
@@ -71,6 +73,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def in_slices(work: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """Apply ``work`` to some megabytes of texts at a time, so that its arrays stay small for any batch size."""
+
+    @functools.wraps(work)
+    def sliced(texts: pa.Array) -> pa.Array:
+        _, offsets = text_bytes(texts)
+        parts, at = [], 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _SLICE, side="right")) - 1)
+            parts.append(work(texts.slice(at, end - at)))
+            at = end
+        return pa.concat_arrays(parts) if parts else work(texts)
+
+    return sliced
+
+
 def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, bounds)``: the words of text i are ``hashes[bounds[i]:bounds[i + 1]]``.
 
