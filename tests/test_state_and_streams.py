@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.plans import incremental
-from touchline.sources.state import VersionedStore
+from touchline.sources.state import VersionedStore, state_of_table
 from touchline.streaming import league_stats, team_extraction
 
 
@@ -146,3 +146,24 @@ def test_table_stored_as_one_file_or_as_parts(spark, scratch_dir, odd):
     results = [sorted(map(str, incremental.upsert_team_records(spark, root, state_dir=f"{scratch_dir}/{k}").collect()))
                for k, root in enumerate((odd, parts))]
     assert results[0] and results[0] == results[1]
+
+
+def test_replaced_table_is_read_again(spark, scratch_dir, odd):
+    items = spark.read.schema(schemas.TEAM_FEED).parquet(f"{odd}/team_feed.parquet")
+    root, state = f"{scratch_dir}/in", f"{scratch_dir}/state"
+    for part in (items.where("item_seq % 2 = 0"), items.where("item_seq % 3 = 0"), items):
+        part.coalesce(2).write.mode("overwrite").parquet(f"{root}/team_feed.parquet")
+        got = incremental.upsert_team_records(spark, root, state_dir=state)
+        fresh = VersionedStore(spark, os.path.join(scratch_dir, f"fresh{part.count()}"))
+        incremental.merge_team_items(fresh, part)
+        want = fresh.read("records").select("season", "team_url", "v.scraped_at", "v.team_name", "v.total_market", "versions")
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
+
+
+def test_added_files_continue_the_state(spark, scratch_dir, odd):
+    items = spark.read.schema(schemas.TEAM_FEED).parquet(f"{odd}/team_feed.parquet")
+    root, folders = f"{scratch_dir}/in", []
+    for rest in (0, 1):
+        items.where(f"item_seq % 2 = {rest}").coalesce(1).write.mode("append").parquet(f"{root}/team_feed.parquet")
+        folders.append(state_of_table(spark, f"{scratch_dir}/state", f"{root}/team_feed.parquet"))
+    assert folders[0] == folders[1]

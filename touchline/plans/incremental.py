@@ -5,7 +5,8 @@ into a versioned store (``touchline.sources.state``).  Merges are
 idempotent: rows already applied are recognised by their ids, and the kept
 version of a key is a maximum over an ordering, so a replayed batch or a
 rerun over the same input leaves the stored table unchanged.  Stream
-progress lives in a checkpoint, so a stopped job resumes where it ended.
+progress lives in a checkpoint, so a stopped job resumes where it ended.  When files
+of the source table were replaced, the stored table is built anew.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from touchline.operators.nested import flatten
 from touchline.plans import _sql
 from touchline.plans.feeds import PLAYER_FIELDS, PLAYER_RENAMES, clean_team_entries
 from touchline.session import state_path
-from touchline.sources.state import VersionedStore
-from touchline.sources.tables import limit_batches_for_wide_rows
+from touchline.sources.state import VersionedStore, state_of_table
+from touchline.sources.tables import table_path
 from touchline.streaming.source import run_available, table_stream
 
 # ---------------------------------------------------------------- current pages
@@ -55,8 +56,7 @@ def current_pages_table(store: VersionedStore) -> DataFrame:
 
 def current_pages(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """One current successful fetch per URL, with fetch and failure counts, kept in a stored table."""
-    base = state_dir or state_path(spark, "current_pages", root)
-    limit_batches_for_wide_rows(spark)
+    base = state_of_table(spark, state_dir or state_path(spark, "current_pages", root), table_path(root, "crawl_pages"))
     store = VersionedStore(spark, base + "/store")
     stream = table_stream(spark, root, schemas.CRAWL_PAGES, "crawl_pages")
     run_available(stream, lambda df, _: merge_pages(store, df), base + "/stream")
@@ -90,7 +90,7 @@ def merge_team_items(store: VersionedStore, items: DataFrame) -> None:
 
 def upsert_team_records(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The stored teams table after applying every team feed item as an upsert on (season, team_url)."""
-    base = state_dir or state_path(spark, "upsert_team_records", root)
+    base = state_of_table(spark, state_dir or state_path(spark, "upsert_team_records", root), table_path(root, "team_feed"))
     store = VersionedStore(spark, base + "/store")
     stream = table_stream(spark, root, schemas.TEAM_FEED, "team_feed")
     run_available(stream, lambda df, _: merge_team_items(store, df),
@@ -139,7 +139,7 @@ def merge_detail_entries(store: VersionedStore, batch: DataFrame) -> None:
 
 def incremental_player_load(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Per entry key, the kept version with its team and player counts, after merging all detail entries."""
-    base = state_dir or state_path(spark, "incremental_player_load", root)
+    base = state_of_table(spark, state_dir or state_path(spark, "incremental_player_load", root), table_path(root, "detail_feed"))
     store = VersionedStore(spark, base + "/store")
     stream = table_stream(spark, root, schemas.DETAIL_FEED, "detail_feed")
     run_available(stream, lambda df, _: merge_detail_entries(store, df),

@@ -12,7 +12,9 @@ def build_session(master: str | None = None, app_name: str = "touchline",
     """Create or reuse a session with the settings the jobs are written for.
 
     AQE stays on so joins whose sides turn out small at run time become
-    broadcast joins and skewed shuffle partitions are split.
+    broadcast joins and skewed shuffle partitions are split.  Page rows carry
+    tens of kilobytes of HTML, so column and Arrow batches hold some hundred
+    rows.  Checkpoints go when nothing refers to them any more.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,6 +23,9 @@ def build_session(master: str | None = None, app_name: str = "touchline",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.parquet.columnarReaderBatchSize", "256")
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -50,3 +50,25 @@ class VersionedStore:
         entry = self.spark.createDataFrame([(v,)], "version int").withColumn("committed_at", F.current_timestamp())
         entry.coalesce(1).write.mode("append").parquet(self._log)
         return v
+
+
+def state_of_table(spark: SparkSession, base: str, table: str) -> str:
+    """The folder below ``base`` for what a job gathered from the files of ``table``.
+
+    A stream reads every file once, by its name, so it misses a file that was
+    replaced, and state keeps rows of files that are gone.  The files seen are
+    therefore listed with their sizes and times; once one of them has changed
+    or vanished, the job gets a new folder and reads the whole table again.
+    New files alone leave the folder as it is.
+    """
+    files = spark.read.format("binaryFile").load(table).select("path", "modificationTime", "length")
+    log = VersionedStore(spark, f"{base}/files")
+    known, number = log.read("files"), 0
+    if known is not None:
+        number = log.read("generation").first()["number"]
+        if not known.join(files, files.columns, "left_anti").isEmpty():
+            number += 1
+        elif files.join(known, files.columns, "left_anti").isEmpty():
+            return f"{base}/{number}"
+    log.commit({"files": files, "generation": spark.createDataFrame([(number,)], "number int")})
+    return f"{base}/{number}"

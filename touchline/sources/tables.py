@@ -18,24 +18,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
-# Page rows carry tens of kilobytes of HTML each, so column batches and Arrow
-# batches are kept to a few hundred rows (the defaults, 4096 and 10000 rows,
-# would hold hundreds of megabytes per task).
-WIDE_ROW_LIMITS = {"spark.sql.parquet.columnarReaderBatchSize": 256,
-                   "spark.sql.execution.arrow.maxRecordsPerBatch": 256}
-
-
-def limit_batches_for_wide_rows(spark: SparkSession) -> None:
-    """Lower the session's scan and Arrow batch sizes to the wide-row limits (never raise them)."""
-    for key, limit in WIDE_ROW_LIMITS.items():
-        current = spark.conf.get(key, None)
-        if current is None or int(current) > limit:
-            spark.conf.set(key, str(limit))
-
-
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
     """The page store: one row per fetch (page_id, url, status, fetched_at, html)."""
-    limit_batches_for_wide_rows(spark)
     return read_table(spark, root, "crawl_pages")
 
 

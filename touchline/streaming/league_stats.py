@@ -19,7 +19,8 @@ from touchline.operators.profile import grouped_stats
 from touchline.plans.feeds import clean_team_entries, type_team_measures
 from touchline.plans.team_profile import LEAGUE_KEYS, LEAGUE_TEAM_STATS_SQL, STATS_MEASURES
 from touchline.session import state_path
-from touchline.sources.state import VersionedStore
+from touchline.sources.state import VersionedStore, state_of_table
+from touchline.sources.tables import table_path
 from touchline.streaming.source import run_available, table_stream
 
 SNAPSHOT_FIELDS = ["country_name", "league_name", "team_name", "squad_size", "avg_age", "foreigners_num",
@@ -60,6 +61,8 @@ def streaming_league_team_stats(spark: SparkSession, root: str, state_dir: str |
                                 arrivals: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """League team statistics after every team feed item has streamed in."""
     base = state_dir or state_path(spark, "streaming_league_team_stats", root)
+    if not arrivals:
+        base = state_of_table(spark, base, table_path(root, "team_feed"))
     store = VersionedStore(spark, base + "/store")
     # ``arrivals``: a folder whose Parquet files arrive over time; by default the stored table.
     if arrivals:

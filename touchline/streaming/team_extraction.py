@@ -17,8 +17,8 @@ from touchline.functions.numbers import money, plain_number
 from touchline.functions.text import blank_to_null, strip_ws
 from touchline.operators.extract import extract_records
 from touchline.session import state_path
-from touchline.sources.state import VersionedStore
-from touchline.sources.tables import limit_batches_for_wide_rows
+from touchline.sources.state import VersionedStore, state_of_table
+from touchline.sources.tables import table_path
 from touchline.streaming.source import run_available, table_stream
 
 FIELDS = ["team_name", "squad_size", "avg_age", "foreigners_num", "avg_market", "total_market"]
@@ -46,7 +46,8 @@ def streaming_team_extraction(spark: SparkSession, root: str, state_dir: str | N
                               arrivals: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per (team_url, season), typed figures from its most recently fetched league season page."""
     base = state_dir or state_path(spark, "streaming_team_extraction", root)
-    limit_batches_for_wide_rows(spark)
+    if not arrivals:
+        base = state_of_table(spark, base, table_path(root, "crawl_pages"))
     store = VersionedStore(spark, base + "/store")
     # ``arrivals``: a folder whose Parquet files arrive over time; by default the stored table.
     if arrivals:
