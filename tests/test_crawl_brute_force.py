@@ -126,6 +126,9 @@ def test_crawled_feeds_write_and_read_back(spark, sf01, scratch_dir):
     teams = read_feed(spark, os.path.join(scratch_dir, "teams"),
                       schemas.TEAM_FEED.replace("item_seq bigint, scraped_at timestamp, ", ""))
     assert teams.filter("size(teams) = 0").count() == 0
+    listed = teams.selectExpr("country_name", "league_name", "season", "inline(teams)")
+    kept = crawl.crawl_teams(spark, sf01)
+    assert sorted(map(str, listed.select(kept.columns).collect())) == sorted(map(str, kept.collect()))
     details = read_keyed_feed(spark, os.path.join(scratch_dir, "details"), schemas.DETAIL_VALUE)
     keys = details.select("entry_key", "league_name", "country_name", "season").collect()
     assert keys and all(r["entry_key"] == f"{r['league_name']}_{r['country_name']}_{r['season']}" for r in keys)

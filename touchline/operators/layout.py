@@ -7,19 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, key_cols: Sequence[str], parallelism: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``key_cols`` when it has fewer partitions than the cluster has cores.
-
-    Per-row heavy work (page parsing, bootstrap replicates, kernel grids)
-    would otherwise run in as many tasks as the input happens to have, which
-    for a small or unsplittable input is one.  Large inputs already have
-    more splits than cores and are left where they are, so their rows (page
-    HTML included) are not shuffled.
+#: Session setting: the number of tasks that parse pages.
+PARSE_TASKS = "spark.touchline.parseTasks"
+
+
+def spread(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """Hash-partition ``df`` into as many tasks as the session setting ``PARSE_TASKS`` names.
+
+    Without it, rows are parsed where they are read.  The setting helps with
+    page files that cannot be split, at the price of shuffling their HTML.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *key_cols)
+    tasks = df.sparkSession.conf.get(PARSE_TASKS, None)
+    return df.repartition(int(tasks), *key_cols) if tasks else df
 
 
 def fan_out_layout(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:

@@ -45,23 +45,6 @@ def _vectors(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(df)
 
 
-ROWS_PER_FIT_PARTITION = 200_000
-
-
-def fit_layout(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Cache iterative-fit input in about one partition per ``rows_per_partition`` rows.
-
-    Each k-means iteration is one job with a task per partition, so a small
-    input spread thin pays scheduling costs on every iteration; a large one
-    keeps its partitions (it is only ever coalesced, never shuffled).
-    """
-    n = df.count()
-    target = max(1, math.ceil(n / rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    laid = df.coalesce(target) if target < current else df
-    return laid.persist()
-
-
 def _fit_kmeans(points: DataFrame, k: int, seed: int, max_iter: int):
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                   predictionCol="cluster").fit(points)
@@ -84,8 +67,9 @@ def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1
     number of distinct points are left out.
     """
     spark = df.sparkSession
-    base = fit_layout(df.select(*cols))
-    points = _vectors(base, cols).select("features")
+    # Fits reuse these rows as they are; without it, each would cache a copy of its own.
+    base = df.select(*cols).persist()
+    points = _vectors(base, cols).select("features").persist()
     try:
         limit = distinct_points_at_least(base, cols, max(ks))
         wanted = [k for k in ks if k <= limit]
@@ -107,6 +91,7 @@ def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1
             prev = costs[k]
         return spark.createDataFrame([(k, costs[k]) for k in wanted], "k int, wcss double")
     finally:
+        points.unpersist()
         base.unpersist()
 
 
@@ -116,7 +101,7 @@ def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42
 
     Returns the labelled rows and the centroids in the new numbering.
     """
-    vec = fit_layout(_vectors(df, cols).select("features"))
+    vec = _vectors(df, cols).select("features").persist()
     try:
         model = _fit_kmeans(vec, k, seed, max_iter)
     finally:

@@ -2,12 +2,10 @@
 
 Spark's ``percentile`` and ``mode`` aggregates keep every distinct value of a
 group in one buffer, and a profile keyed only by measure name sends all rows
-of a measure to one final task.  Here the values are instead sorted once by
-(group, value) with range partitioning, numbered inside each range, and
-given their rank within the group from the sizes of the group's earlier
-blocks (one small row per range and group).  Only the rows at the wanted
-ranks are then kept, so the work spreads over all tasks however large a
-group is.  A random tie-breaker lets ranges split even a single repeated value.
+of a measure to one final task.  Here equal values are counted first, with
+map-side combining, so a value that fills a third of the rows becomes one row.
+The counts are sorted by (group, value) into ranges.  The sizes of a group's
+ranges tell which of them holds a wanted rank, and only there values are looked up.
 """
 
 from __future__ import annotations
@@ -21,27 +19,26 @@ from touchline.operators.layout import join_null_safe
 from touchline.session import ensure_checkpoint_dir
 
 
-def ranked_values(long: DataFrame, keys: Sequence[str], value: str = "value",
-                  partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Rows ``(*keys, value, _rank)`` with the 0-based rank of the value inside its group,
-    and per group ``(*keys, _n)``.  NULL values are left out."""
+def value_ranges(long: DataFrame, keys: Sequence[str], value: str = "value",
+                 partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Counted values in sorted ranges, and where each range lies within its group.
+
+    Returns ``(*keys, value, _range, _upto, _count)``, with the rows of the
+    range up to and including the value, and ``(*keys, _range, _before,
+    _size)``, with the group's rows in earlier ranges.  NULL values are left out.
+    """
     spark = long.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [*keys, value, "_tie"]
-    ordered = (long.select(*keys, value).filter(F.col(value).isNotNull()).withColumn("_tie", F.rand(17))
-               .repartitionByRange(n, *order).sortWithinPartitions(*order)
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True)
-               .withColumn("_part", F.shiftright("_mid", 33)))
-    blocks = ordered.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first"))
-    # One row per (range, group): each group's running sum covers only the ranges it spans.
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    sizes = blocks.groupBy(*keys).agg(F.sum("_size").alias("_n"))
-    ranked = join_null_safe(ordered, blocks.select("_part", *keys, "_before", "_first"), ["_part", *keys])
-    ranked = ranked.select(*keys, value, (F.col("_before") + F.col("_mid") - F.col("_first")).alias("_rank"))
-    return ranked, sizes
+    counts = long.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_count"))
+    # Range bounds come from a sample, so they are fixed before two queries use them.
+    counts = (counts.repartitionByRange(n, *keys, value).withColumn("_range", F.spark_partition_id())
+              .checkpoint(eager=True))
+    inside = Window.partitionBy("_range", *keys).orderBy(value)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("_range", *keys).agg(F.sum("_count").alias("_size"))
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    return counts.withColumn("_upto", F.sum("_count").over(inside)), ranges
 
 
 def exact_quantiles(long: DataFrame, keys: Sequence[str], probabilities: Sequence[float],
@@ -53,13 +50,17 @@ def exact_quantiles(long: DataFrame, keys: Sequence[str], probabilities: Sequenc
     ``quantile_cont``).
     """
     spark = long.sparkSession
-    ranked, sizes = ranked_values(long, keys, value)
+    counts, ranges = value_ranges(long, keys, value)
+    sizes = ranges.groupBy(*keys).agg(F.sum("_size").alias("_n"))
     probs = spark.createDataFrame([(float(p),) for p in probabilities], "p double")
     pos = (F.col("_n") - 1) * F.col("p")
     targets = sizes.crossJoin(F.broadcast(probs)).select(
         *keys, "p", pos.alias("_pos"), F.floor(pos).cast("bigint").alias("_lo"), F.ceil(pos).cast("bigint").alias("_hi"))
     wanted = targets.select(*keys, "p", "_pos", "_lo", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-    hits = join_null_safe(wanted, ranked, [*keys, "_rank"])
+    place = F.col("_rank") - F.col("_before")
+    placed = join_null_safe(wanted, ranges, keys).filter((place >= 0) & (place < F.col("_size")))
+    hits = join_null_safe(placed, counts, [*keys, "_range"]).filter(
+        (place < F.col("_upto")) & (place >= F.col("_upto") - F.col("_count")))
     picked = hits.groupBy(*keys, "p").agg(
         F.first("_pos").alias("_pos"), F.first("_lo").alias("_lo"),
         F.max(F.when(F.col("_rank") == F.col("_lo"), F.col(value))).alias("_vlo"),

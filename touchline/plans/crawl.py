@@ -32,13 +32,18 @@ TEAM_TEXT = ["team_name", "team_url", "squad_size", "avg_age", "foreigners_num",
 
 # ---------------------------------------------------------------- leagues
 
-def _league_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """League rows of the latest fetch of each listed country's page, stripped, with their first failed rule."""
+def _country_pages(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Successful fetches of the listed countries' pages, and the country list."""
     pages = read_pages(spark, root).filter((F.col("status") == 200) & F.col("url").rlike(COUNTRY_PAGE_URL))
     pages = pages.withColumn("country_id", F.regexp_extract("url", COUNTRY_PAGE_URL, 1).try_cast("int"))
     # The country list is a fixed-size hand-kept dimension, so broadcasting it is safe.
     countries = F.broadcast(read_countries(spark, table_path(root, "country_list")))
-    listed = pages.join(countries.select("country_id"), "country_id", "left_semi")
+    return pages.join(countries.select("country_id"), "country_id", "left_semi"), countries
+
+
+def _league_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """League rows of the latest fetch of each listed country's page, stripped, with their first failed rule."""
+    listed, countries = _country_pages(spark, root)
     rows = extract_records(listed, "league", carry=("country_id", "fetched_at"))
     rows = rows.join(latest_fetches(listed), "page_id", "left_semi").join(countries, "country_id")
     rows = rows.withColumns({c: strip_ws(F.col(c)) for c in LEAGUE_TEXT})
@@ -52,22 +57,27 @@ def crawl_league_rejections(spark: SparkSession, root: str) -> DataFrame:
         "page_id", "position", "country_name", *LEAGUE_TEXT, "reject_reason")
 
 
-def crawl_leagues(spark: SparkSession, root: str) -> DataFrame:
-    """The validated league feed: one kept league per league URL, with its country."""
+def _kept_leagues(spark: SparkSession, root: str) -> DataFrame:
     valid = _league_candidates(spark, root).filter(F.col("reject_reason").isNull())
-    kept = dedupe_first(valid.select("league_url", "fetched_at", "page_id", "position", "country_name",
+    return dedupe_first(valid.select("league_url", "fetched_at", "page_id", "position", "country_id", "country_name",
                                      "league_name", "club_num", "player_num", "total_value"),
                         ["league_url"], ["fetched_at", "page_id", "position"])
-    return kept.select("league_url", "country_name", "league_name", "club_num", "player_num", "total_value")
+
+
+def crawl_leagues(spark: SparkSession, root: str) -> DataFrame:
+    """The validated league feed: one kept league per league URL, with its country."""
+    return _kept_leagues(spark, root).select("league_url", "country_name", "league_name", "club_num",
+                                             "player_num", "total_value")
 
 
 def country_documents(spark: SparkSession, root: str) -> DataFrame:
-    """One nested document per country holding its kept leagues in page order."""
-    valid = _league_candidates(spark, root).filter(F.col("reject_reason").isNull())
-    kept = dedupe_first(valid.select("league_url", "fetched_at", "page_id", "position", "country_name",
-                                     "league_name", "club_num", "player_num", "total_value"),
-                        ["league_url"], ["fetched_at", "page_id", "position"])
-    return nest(kept, ["country_name"], "leagues", LEAGUE_TEXT, ["fetched_at", "page_id", "position"])
+    """One nested document per fetched country, holding its kept leagues in page order, or an empty list."""
+    listed, countries = _country_pages(spark, root)
+    documents = nest(_kept_leagues(spark, root), ["country_id"], "leagues", LEAGUE_TEXT,
+                     ["fetched_at", "page_id", "position"])
+    fetched = listed.select("country_id").distinct().join(countries, "country_id")
+    return (fetched.join(documents, "country_id", "left")
+            .select("country_name", F.coalesce("leagues", F.array()).alias("leagues")))
 
 
 def write_league_feed(spark: SparkSession, root: str, path: str) -> None:
@@ -95,25 +105,31 @@ def missing_season_pages(spark: SparkSession, root: str, start: int = 2022, end:
     return missing
 
 
+def _kept_teams(spark: SparkSession, root: str, start: int, end: int) -> DataFrame:
+    rows = _season_team_rows(spark, root, start, end)
+    # Rows without a team link get a key of their own, so they are never merged.
+    unlinked = F.when(F.col("team_url") == "empty string", F.struct("page_id", "position"))
+    keyed = rows.withColumn("_own", unlinked)
+    return dedupe_first(keyed.select("team_url", "season", "_own", "page_id", "position", "country_name",
+                                      "league_name", "league_url", *[c for c in TEAM_TEXT if c != "team_url"]),
+                        ["team_url", "season", "_own"], ["page_id", "position"])
+
+
 def crawl_teams(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
     """The team feed for seasons start <= s < end: one row per (team_url, season), first in row order.
 
     Rows whose team link is missing (team_url 'empty string') are each kept.
     """
-    rows = _season_team_rows(spark, root, start, end)
-    # Rows without a team link get a key of their own, so they are never merged.
-    unlinked = F.when(F.col("team_url") == "empty string", F.struct("page_id", "position"))
-    keyed = rows.withColumn("_own", unlinked)
-    first = dedupe_first(keyed.select("team_url", "season", "_own", "page_id", "position", "country_name",
-                                      "league_name", *[c for c in TEAM_TEXT if c != "team_url"]),
-                         ["team_url", "season", "_own"], ["page_id", "position"])
-    return first.select("country_name", "league_name", "season", *TEAM_TEXT)
+    return _kept_teams(spark, root, start, end).select("country_name", "league_name", "season", *TEAM_TEXT)
 
 
 def league_season_documents(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
-    """One document per league season with its teams in page order; seasons without teams dropped."""
-    rows = _season_team_rows(spark, root, start, end)
-    return nest(rows, ["country_name", "league_name", "season"], "teams", TEAM_TEXT, ["page_id", "position"])
+    """One document per league season with the teams of ``crawl_teams`` in page order; seasons without teams dropped.
+
+    Leagues of one country that share a name keep documents of their own.
+    """
+    return nest(_kept_teams(spark, root, start, end), ["league_url", "country_name", "league_name", "season"], "teams",
+                TEAM_TEXT, ["page_id", "position"]).drop("league_url")
 
 
 def write_team_feed(spark: SparkSession, root: str, path: str, start: int = 2022, end: int = 2023) -> None:
