@@ -13,12 +13,13 @@ many machines, so only a sparse set of suffixes is sorted, chosen by content:
    deep-shallow sorting: multikey quicksort to a shallow depth, then blind
    tries.  Common prefixes of neighbours tell how far each match reaches.
 4. An anchor with very many different contexts (the edge of a passage that
-   thousands of texts quote) would be too much for one task.  There the
-   windows themselves are counted, by hash, in a distributed aggregate.
+   thousands of texts quote) would be too much for one task.  There contexts
+   are cut into pieces, and pieces that may still hold a repeat are cut again.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ GRAM = 48
 SHALLOW = 64
 MANY_CONTEXTS = 256
 CONTEXTS_PER_TASK = 20_000
+# Windows in a piece of a context, from the first cut to the last.
+PIECES = (49, 7, 1)
 _SEGMENT = 1 << 18
 
 
@@ -172,17 +175,54 @@ def _match_edges(length: int):
     return match
 
 
-def _window_hashes(length: int):
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(length: int, reach: int):
+    """Cut contexts into pieces of windows that start ``reach`` neighbouring distances before the anchor.
+
+    ``core`` is a hash of the bytes that all windows of a piece share, so only
+    pieces with equal cores can hold equal windows; ``whole`` is a hash of all
+    that the piece covers.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, first, content in zip(*(batch[c].to_pylist() for c in ("row", "first", "content"))):
+            parts = []
+            for row, at, first, last, n, content in zip(*(batch[c].to_pylist() for c in ("row", "at", "first", "last", "n", "content"))):
                 sums, down = prefix_hashes(np.frombuffer(content, dtype=np.uint8))
-                windows = mix((sums[length:] - sums[:-length]) * down[:len(content) - length + 1])
-                starts = np.arange(first, first + len(windows))
-                yield pa.record_batch([pa.array(np.full(len(windows), row)), pa.array(starts),
-                                       pa.array(windows.view(np.int64))], ["row", "begin", "window"])
-
-    return hashes
+                block = np.arange((at - last) // reach, (at - first) // reach + 1)
+                near, far = np.maximum(at - last, block * reach), np.minimum(at - first, block * reach + reach - 1)
+                begin, end, core = at - far - first, at - near - first + length, at - first - block * reach
+                cores = mix((sums[core - reach + 1 + length] - sums[core]) * down[core]) + block.astype(np.uint64)
+                wholes = mix((sums[end] - sums[begin]) * down[begin]) + (near << 20 | far).astype(np.uint64)
+                held = [content[i:j] for i, j in zip(begin, end)] if reach > 1 else [b""] * len(block)
+                same = lambda value: np.full(len(block), value)
+                parts.append(pa.record_batch([pa.array(c) for c in (
+                    same(row), same(at), begin + first, end - length + first, same(n), mix(cores).view(np.int64),
+                    mix(wholes).view(np.int64))] + [pa.array(held, pa.binary())],
+                    ["row", "at", "first", "last", "n", "core", "whole", "content"]))
+            if parts:
+                yield from pa.Table.from_batches(parts).combine_chunks().to_batches()
+
+    return cut
+
+
+def _narrow_down(edges: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of contexts at anchors that have too many of them to be compared in one task.
+
+    Contexts are cut into ever smaller pieces.  A piece that occurs twice is
+    repeated as a whole, one whose core occurs once is done with, and the rest
+    is cut again, down to single windows.
+    """
+    spans = []
+    for reach in PIECES:
+        pieces = edges.mapInArrow(_pieces(length, reach), "row long, at long, first long, last long, n long, core long, "
+                                                          "whole long, content binary")
+        found = (pieces.groupBy("core", "whole").agg(
+            F.sum("n").alias("n"), F.min(F.struct("row", "at", "first", "last", "content")).alias("one")).checkpoint())
+        again = pieces.where("n = 1").join(found.where("n > 1").select("core", "whole"), ["core", "whole"])
+        spans.append(again.select("row", F.col("first").alias("begin"), (F.col("last") + length).alias("end")))
+        open_cores = (found.groupBy("core").agg(F.count(F.lit(1)).alias("pieces"), F.min("n").alias("least"))
+                      .where("pieces > 1 AND least = 1").select("core"))
+        edges = found.join(open_cores, "core").select("one.*", "n")
+    return functools.reduce(DataFrame.union, spans)
 
 
 def _remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -239,12 +279,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     tasks = edges.count() // CONTEXTS_PER_TASK + 1
     matched = (edges.where(F.col("contexts") <= MANY_CONTEXTS).groupBy(F.pmod("key", F.lit(tasks)).alias("task"))
                .applyInArrow(_match_edges(length), _SPAN))
-    windows = (edges.where(F.col("contexts") > MANY_CONTEXTS).select("row", "first", "content")
-               .mapInArrow(_window_hashes(length), "row long, begin long, window long"))
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    counted = windows.join(again, "window").select("row", "begin", (F.col("begin") + length).alias("end"))
+    narrowed = _narrow_down(edges.where(F.col("contexts") > MANY_CONTEXTS), length)
 
-    spans = spans.union(matched).union(counted).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = spans.union(matched).union(narrowed).groupBy("row").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     remove = F.arrow_udf(_remove, "struct<kept: binary, n_removed: bigint, n_spans: bigint>").asNondeterministic()
     joined = docs.join(spans.hint("shuffle_hash"), "row", "left").withColumn("found", remove("text", "spans"))
     return joined.select(key, F.coalesce("text", F.lit(b"")).alias("text"), "found.*")
