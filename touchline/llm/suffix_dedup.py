@@ -150,6 +150,9 @@ def shared_lengths(strings: list[bytes]) -> np.ndarray:
 
 _EDGE = "key long, row long, at long, first long, last long, n long, contexts long, content binary"
 _SPAN = "row long, begin long, end long"
+# An anchor's first window start, own place and last window start, packed in one number as lengths are up to 1000.
+_PLACE = ("shiftright(place, 20)", "shiftright(place, 20) + (shiftright(place, 10) & 1023)",
+          "shiftright(place, 20) + (place & 1023)")
 
 
 def _match_edges(length: int):
@@ -256,20 +259,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = find_anchors(batch.column("text"), length)
-            rows = batch.column("row").to_numpy()[found.pop("owner")]
-            yield pa.record_batch([pa.array(rows), *map(pa.array, found.values())], ["row", *found])
-
-    every = docs.select("row", "text").mapInArrow(
-        anchors, "row long, key long, context long, at long, first long, last long")
-    shared = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    linked = every.join(shared, "key").checkpoint()
+            rows = batch.column("row").to_numpy()[found["owner"]]
+            place = found["first"] << 20 | (found["at"] - found["first"]) << 10 | (found["last"] - found["first"])
+            columns = [rows, found["key"], found["context"], place]
+            yield pa.record_batch([pa.array(c) for c in columns], ["row", "key", "context", "place"])
+
+    every = docs.select("row", "text").mapInArrow(anchors, "row long, key long, context long, place long")
+    # The inverted key makes Spark deal out both sides of the join, so that it can split a key with very many anchors.
+    shared = every.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.bitwise_not("key").alias("inverted"))
+    linked = every.join(shared, F.bitwise_not("key") == F.col("inverted")).drop("inverted").checkpoint()
     contexts = linked.groupBy("key", "context").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "at", "first", "last")).alias("one")).checkpoint()
-    whole = linked.join(contexts.where("n > 1").select("key", "context"), ["key", "context"])
-    spans = whole.select("row", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
+        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place")).alias("one")).checkpoint()
+    repeated = contexts.where("n > 1").select(F.bitwise_not("context").alias("inverted"), F.col("key").alias("_key"))
+    whole = linked.join(repeated, (F.bitwise_not("context") == F.col("inverted")) & (F.col("key") == F.col("_key")))
+    first, at, last = (F.expr(e) for e in _PLACE)
+    spans = whole.select("row", first.alias("begin"), (last + length).alias("end"))
 
     groups = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"), F.min("n").alias("least"))
     edges = contexts.join(groups.where("contexts > 1 AND least = 1"), "key").select("key", "one.*", "n", "contexts")
+    edges = edges.select("key", "row", at.alias("at"), first.alias("first"), last.alias("last"), "n", "contexts")
     places = edges.groupBy("row").agg(F.collect_list(F.struct("key", "at", "first", "last", "n", "contexts")).alias("edges"))
     cut = F.expr(f"substring(text, cast(edge.first + 1 as int), cast(edge.last - edge.first + {length} as int))")
     edges = (docs.select("row", "text").join(places.hint("shuffle_hash"), "row")
