@@ -52,6 +52,25 @@ def test_payloads_and_lookups(spark, scratch_dir, monkeypatch):
             assert bytes(got[page].payload).decode() == (html or "")
 
 
+def test_keys_after_a_hot_key(spark, scratch_dir):
+    """URLs made up for the test: two with captures in many index files, each followed by one with a single capture."""
+    data = [(i, f"http://a.example.com/{'hot' if i % 2 else 'warm'}", "") for i in range(600)]
+    data += [(-1, "http://a.example.com/hot2", ""), (None, "http://a.example.com/warm2", "")]
+    pages = spark.createDataFrame(data, "page_id long, url string, html string")
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        warc.write_archive(pages, f"{scratch_dir}/hot")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert spark.read.parquet(f"{scratch_dir}/hot/directory").select("file").distinct().count() > 10
+    found = warc.find_captures(pages.select(warc.url_key(F.col("url")).alias("url_key")), f"{scratch_dir}/hot")
+    assert sorted(str(r.page_id) for r in found.collect()) == sorted(str(d[0]) for d in data)
+
+
 def test_record_is_plain_warc():
     data = gzip.decompress(warc.record_bytes(5, "http://a/ b", b"hi", hashlib.sha1(b"hi").hexdigest(), None, "D"))
     head, body = data.split(b"\r\n\r\n", 1)

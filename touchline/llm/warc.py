@@ -6,7 +6,7 @@ several times is stored once; the other captures are revisit records.
 
 The index sorts captures by URL key (host parts reversed, so that a site's
 pages lie together) into compressed blocks.  A sparse directory holds the
-first key of each block: about 100 bytes for every 3000 captures.  A lookup
+first capture of each block: about 150 bytes for every 3000 captures.  A lookup
 searches the directory, reads one block, and then only the bytes of the
 records it needs.
 
@@ -37,7 +37,9 @@ FILE_BYTES = 1 << 30
 _LEVEL = 3
 
 _PLACE = "url_key string, page_id long, file string, offset long, length long"
-_BLOCK = "first_key string, file string, offset long, length long"
+# The first four place the block among all captures; a key may fill several blocks in several files.
+_BLOCK = ("first_key string, first_page long, first_file string, first_offset long, "
+          "file string, offset long, length long")
 _RECORD = ("page_id long, record_type string, target_uri string, refers_to long, payload_digest string, "
            "payload_bytes long, payload binary")
 
@@ -65,6 +67,12 @@ def _rows(rows: list[tuple], ddl: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
+def _block_order(entry: tuple) -> tuple:
+    """Sorts directory entries as Spark sorts the captures: by key, page (null first), file and offset."""
+    key, page, file, offset = entry[:4]
+    return key, page is not None, page or 0, file, offset
+
+
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
                  date: str) -> bytes:
     """One compressed record: a response, or a revisit of another page's equal payload."""
@@ -141,20 +149,22 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
 
     def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = _store(folder)
-        file, at, out, lines = f"index-{uuid.uuid4()}.gz", 0, None, []
+        file, at, out, first, lines = f"index-{uuid.uuid4()}.gz", 0, None, None, []
 
         def close_block():
             nonlocal at, out
             out = out or store.open_output_stream(f"{top}/{file}", compression=None)
             data = gzip.compress("".join(lines).encode(), _LEVEL, mtime=0)
             out.write(data)
-            entry = (lines[0].split(" ", 1)[0], file, at, len(data))
+            entry = (*first, file, at, len(data))
             at += len(data)
             lines.clear()
             return _rows([entry], _BLOCK)
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if not lines:
+                    first = row[:4]
                 lines.append(" ".join(map(str, row)) + "\n")
                 if len(lines) == BLOCK_CAPTURES:
                     yield close_block()
@@ -175,14 +185,14 @@ def find_captures(keys: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             if directory is None:
                 table = pq.read_table(f"{top}/directory", filesystem=store, schema=_schema(_BLOCK))
-                directory = sorted(zip(*(c.to_pylist() for c in table.columns)))
+                directory = sorted(zip(*(c.to_pylist() for c in table.columns)), key=_block_order)
                 firsts = [d[0] for d in directory]
             for key in batch["url_key"].to_pylist():
                 # The key's captures may begin in the block before the first one that starts with it.
                 block = max(0, bisect.bisect_left(firsts, key) - 1)
                 while block < len(directory) and firsts[block] <= key:
                     if held != block:
-                        _, file, offset, length = directory[block]
+                        file, offset, length = directory[block][4:]
                         with store.open_input_file(f"{top}/{file}") as source:
                             lines = gzip.decompress(source.read_at(length, offset)).decode().split("\n")[:-1]
                         held = block
