@@ -8,9 +8,11 @@ from touchline.llm import line_dedup as d
 def test_documents_equal_recount(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     rows = docs.collect()
-    pages, counts = Counter(r.source for r in rows), Counter()
-    for r in rows:
-        counts.update({(r.source, x.strip(" \t\v\f\r")) for x in (r.text or "").split("\n")})
+    lines = lambda r: None if r.text is None else tuple(dict.fromkeys(x.strip(" \t\v\f\r") for x in r.text.split("\n")))
+    distinct = {(r.source, lines(r)) for r in rows}
+    pages, counts = Counter(source for source, _ in distinct), Counter()
+    for source, found in distinct:
+        counts.update((source, x) for x in found or ())
     got = {r.doc_id: r for r in d.clean_documents(docs, share=0.05, min_pages=3).collect()}
     changed = 0
     for r in rows:
@@ -22,6 +24,15 @@ def test_documents_equal_recount(spark, odd):
     assert changed > 20
 
 
+def test_copies_keep_their_text(spark):
+    """Pages made up for the test: 25 copies of one text among others that share only a footer."""
+    copied = "first line\nsecond line"
+    rows = [(i, f"{copied}\nfooter", "s", 0) for i in range(25)] + [(i, f"own {i}\nfooter", "s", 0) for i in range(25, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in d.clean_documents(docs).collect()}
+    assert got == {i: copied if i < 25 else f"own {i}" for i in range(60)}
+
+
 def test_odd_rows(spark):
     rows = [(i, "menu\nown %d\n\n" % i, None, 0, "x") for i in range(6)] + [(9, None, None, 0, "y"), (10, "menu", "s", 4, "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long, lines string")

@@ -2,8 +2,10 @@
 
 For each site, the number of pages that hold a line is divided by the number
 of pages of the site.  Lines above the allowed share are dropped from all
-pages of that site.  A site of p pages with l lines each can have at most
-l / share such lines, so a site's list stays short however large it is.
+pages of that site.  Copies of a page count once, as a text stored many times
+is content that repeats, not boilerplate.  A site of p pages with l lines each
+can have at most l / share such lines, so a site's list stays short however
+large it is.
 """
 
 from __future__ import annotations
@@ -29,22 +31,28 @@ def _keys(lines: Column) -> Column:
 
 
 def boilerplate_lines(pages: DataFrame, site: str, lines: str, share: float, min_pages: int) -> DataFrame:
-    """Hashes of the lines that at least ``min_pages`` pages and more than ``share`` of a site's pages hold."""
-    own = pages.select(F.col(site).alias("site"), F.array_distinct(_keys(F.col(lines))).alias("keys"))
+    """Hashes of the lines that at least ``min_pages`` pages and more than ``share`` of a site's pages hold.
+
+    Pages of a site with the same lines are one page here.  The result is persisted.
+    """
+    own = pages.select(F.col(site).alias("site"), F.array_distinct(_keys(F.col(lines))).alias("keys")).distinct().persist()
     totals = own.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     counts = own.select("site", F.explode("keys").alias("line")).where("line != 0").groupBy("site", "line").count()
     counts = counts.where(F.col("count") >= min_pages).withColumnRenamed("site", "_site")
     joined = counts.join(totals, F.col("_site").eqNullSafe(F.col("site")))
-    return joined.where(F.col("count") > share * F.col("pages")).select("site", "line")
+    common = joined.where(F.col("count") > share * F.col("pages")).select("site", "line").persist()
+    common.count()
+    own.unpersist()
+    return common
 
 
 def drop_boilerplate(pages: DataFrame, site: str, lines: str, share: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``pages`` with the boilerplate taken out of ``lines``, an array of strings.
 
     Null sites form a site of their own, null lines stay null, blank lines
-    stay.  Repeated rows count as pages of their own.
+    stay.  All copies of a page are cleaned alike, but count as one page.
     """
-    common = boilerplate_lines(pages, site, lines, share, min_pages).persist()
+    common = boilerplate_lines(pages, site, lines, share, min_pages)
     found = common.count()
     lists = common.groupBy(F.col("site").alias("_site")).agg(F.collect_list("line").alias("_common"))
     if found <= BROADCAST_LINES:
