@@ -73,8 +73,9 @@ def test_cutting_texts_keeps_pieces(texts, monkeypatch):
         monkeypatch.setattr(collocations, "_SLICE", size)
         batch = pa.record_batch({"lang": pa.array([(lang or "und").encode() for lang, _ in texts], pa.binary()),
                                  "text": pa.array([(text or "").encode() for _, text in texts], pa.binary())})
-        return [(lang, data[a:b].tobytes(), int(word), bool(more)) for lang, data, starts, ends, found, joined
-                in collocations._parts(batch) for a, b, word, more in zip(starts, ends, found, joined)]
+        return [(langs[int(owner)].as_py(), data[a:b].tobytes(), int(word), bool(more))
+                for langs, data, starts, ends, owners, found, joined in collocations._parts(batch)
+                for a, b, owner, word, more in zip(starts, ends, owners, found, joined)]
 
     assert words(50) == words(1 << 20)
 

@@ -31,7 +31,7 @@ WORDS = [f"w{k + 1}" for k in range(LENGTH)]
 # Bits of the broadcast table of frequent words (16 MB, whatever the size of the corpus).
 TABLE_BITS = 27
 # Bytes handled at a time; a piece is never cut.
-_SLICE = 4 << 20
+_SLICE = 2 << 20
 
 _APART = np.zeros(256, dtype=bool)
 _APART[list(b".,;:!?\n\v\f\r")] = True
@@ -53,61 +53,61 @@ def _cut(data: np.ndarray, begin: int, last: int) -> int:
             return begin + int(ends[-1]) + 1
 
 
-def _lang_hash(lang: bytes) -> np.ndarray:
-    return mix(span_hashes(np.frombuffer(lang, dtype=np.uint8), np.array([0]), np.array([len(lang)])))
+def _lang_hashes(langs: pa.Array) -> np.ndarray:
+    data, offsets = text_bytes(langs)
+    return mix(span_hashes(data, offsets[:-1], offsets[1:]))
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``(lang, data, starts, ends, words, joined)`` for some megabytes of one language at a time.
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """``(langs, data, starts, ends, owners, words, joined)`` for some megabytes of texts at a time.
 
-    ``words`` are hashes of language and word; ``joined[i]`` says whether word i + 1 goes on with the piece of word i.
+    Word i is ``data[starts[i]:ends[i]]`` in the language ``langs[owners[i]]``, ``words[i]`` the hash of both, and
+    ``joined[i]`` says whether word i + 1 goes on with its piece.
     """
-    table = pa.table(batch.columns, ["lang", "text"]).sort_by("lang")
-    langs = table["lang"].combine_chunks()
-    data, offsets = text_bytes(table["text"])
+    data, offsets = text_bytes(batch.column("text"))
     at = 0
-    while at < len(langs):
-        lang = langs[at].as_py()
-        end = at + 1
-        while end < len(langs) and langs[end].as_py() == lang and offsets[end + 1] - offsets[at] <= _SLICE:
-            end += 1
-        salt = _lang_hash(lang)
-        begin, last = int(offsets[at]), int(offsets[end])
-        opens = offsets[at:end]
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _SLICE, side="right")) - 1)
+        langs, begin, last = batch.column("lang").slice(at, end - at), int(offsets[at]), int(offsets[end])
+        salts = _lang_hashes(langs)
         while begin < last:
             stop = _cut(data, begin, last)
-            part = _LOWER[data[begin:stop]]
+            part, opens = _LOWER[data[begin:stop]], np.maximum(offsets[at:end] - begin, 0)
             breaks = np.zeros(len(part) + 1, dtype=bool)
-            breaks[opens[(opens >= begin) & (opens < stop)] - begin] = True
+            breaks[opens] = True
             solid = ~_BLANK[part]
-            first, final = solid.copy(), solid.copy()
+            first, final = solid.copy(), solid
             first[1:] &= ~solid[:-1] | breaks[1:-1]
             final[:-1] &= ~solid[1:] | breaks[1:-1]
             starts, ends = np.flatnonzero(first), np.flatnonzero(final) + 1
             if len(starts):
-                pieces = np.cumsum(_APART[part] | breaks[:-1])[starts]
-                words = mix(span_hashes(part, starts, ends) ^ salt)
+                pieces = np.cumsum(_APART[part] | breaks[:-1], dtype=np.int32)[starts]
+                owners = np.searchsorted(opens, starts, side="right") - 1
+                words = mix(span_hashes(part, starts, ends) ^ salts[owners])
                 words[words == 0] = 1
-                yield lang, part, starts, ends, words, np.append(pieces[1:] == pieces[:-1], False)
+                yield langs, part, starts, ends, owners, words, np.append(pieces[1:] == pieces[:-1], False)
             begin = stop
         at = end
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, word, w1, n): the words of some megabytes at a time; all words together count as the empty word."""
+    """(lang, word, w1, n): the words of some megabytes at a time; all words of a text together count as the empty word."""
     for batch in batches:
-        for lang, data, starts, ends, words, _ in _parts(batch):
+        for langs, data, starts, ends, owners, words, _ in _parts(batch):
             values, first, counts = np.unique(words, return_index=True, return_counts=True)
-            found = [data[a:b].tobytes() for a, b in zip(starts[first], ends[first])]
-            yield pa.record_batch({
-                "lang": pa.array([lang] * (len(found) + 1), pa.binary()), "word": pa.array([*found, b""], pa.binary()),
-                "w1": pa.array(np.append(values, _lang_hash(lang)).view(np.int64)), "n": pa.array(np.append(counts, len(words)))})
+            found = pa.array([data[a:b].tobytes() for a, b in zip(starts[first], ends[first])], pa.binary())
+            yield pa.record_batch({"lang": langs.take(pa.array(owners[first])), "word": found,
+                                   "w1": pa.array(values.view(np.int64)), "n": pa.array(counts)})
+            yield pa.record_batch({"lang": langs, "word": pa.array([b""] * len(langs), pa.binary()),
+                                   "w1": pa.array(_lang_hashes(langs).view(np.int64)),
+                                   "n": pa.array(np.bincount(owners, minlength=len(langs)))})
 
 
 def frequent_words(texts: DataFrame, least: int) -> DataFrame:
     """(lang, word, w1, n) of the words of ``texts`` (lang, text) that occur ``least`` times, and of the empty word."""
-    counted = texts.mapInArrow(_count_words, "lang binary, word binary, w1 long, n long").groupBy("w1").agg(
-        F.first("lang").cast("string").alias("lang"), F.first("word").cast("string").alias("word"), F.sum("n").alias("n"))
+    counted = texts.mapInArrow(_count_words, "lang binary, word binary, w1 long, n long")
+    counted = counted.groupBy("w1", F.col("lang").cast("string").alias("lang"), F.col("word").cast("string").alias("word")).agg(
+        F.sum("n").alias("n"))
     return counted.where((F.col("n") >= least) | (F.col("word") == "")).checkpoint()
 
 
