@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -106,7 +107,7 @@ def align_texts(texts: list[str], vocabularies: tuple[Vocabulary, Vocabulary]) -
     encoded, bounds, good = [], [], np.array([len(text) > 0 for text in texts], dtype=bool)
     for vocabulary in vocabularies:
         lists = [vocabulary.encode(text) for text in texts]
-        encoded.append(np.fromiter((i for ids in lists for i in ids), dtype=np.int64, count=sum(map(len, lists))))
+        encoded.append(np.fromiter(chain.from_iterable(lists), dtype=np.int64, count=sum(map(len, lists))))
         bounds.append(np.concatenate([[0], np.cumsum([len(ids) for ids in lists], dtype=np.int64)]))
         data, offsets = text_bytes(vocabulary.tokens.take(pa.array(encoded[-1])))
         places = offsets[bounds[-1]]
