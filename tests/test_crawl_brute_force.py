@@ -114,26 +114,6 @@ def test_league_rejections_partition_the_entries(spark, sf01):
     assert rejected.reject_reason.str.match(r"^(missing|blank):").all()
 
 
-def test_crawled_feeds_write_and_read_back(spark, sf01, scratch_dir):
-    from touchline import schemas
-    from touchline.sources.feeds import read_feed, read_keyed_feed
-    crawl.write_league_feed(spark, sf01, os.path.join(scratch_dir, "leagues"))
-    crawl.write_team_feed(spark, sf01, os.path.join(scratch_dir, "teams"))
-    crawl.write_detail_feed(spark, sf01, os.path.join(scratch_dir, "details"))
-    leagues = read_feed(spark, os.path.join(scratch_dir, "leagues"),
-                        schemas.LEAGUE_FEED.replace("item_seq bigint, scraped_at timestamp, ", ""))
-    assert leagues.selectExpr("size(leagues) AS n").groupBy().sum("n").first()[0] == crawl.crawl_leagues(spark, sf01).count()
-    teams = read_feed(spark, os.path.join(scratch_dir, "teams"),
-                      schemas.TEAM_FEED.replace("item_seq bigint, scraped_at timestamp, ", ""))
-    assert teams.filter("size(teams) = 0").count() == 0
-    listed = teams.selectExpr("country_name", "league_name", "season", "inline(teams)")
-    kept = crawl.crawl_teams(spark, sf01)
-    assert sorted(map(str, listed.select(kept.columns).collect())) == sorted(map(str, kept.collect()))
-    details = read_keyed_feed(spark, os.path.join(scratch_dir, "details"), schemas.DETAIL_VALUE)
-    keys = details.select("entry_key", "league_name", "country_name", "season").collect()
-    assert keys and all(r["entry_key"] == f"{r['league_name']}_{r['country_name']}_{r['season']}" for r in keys)
-
-
 def test_league_report_gathers_every_section(spark, sf01):
     from touchline.plans import league_profile
     report = league_profile.league_report(spark, sf01)

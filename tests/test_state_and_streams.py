@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -103,6 +104,15 @@ def test_publish_tables_replaces_the_set(spark, scratch_dir):
     assert spark.table("touchline_test.countries").count() == 2
     assert spark.table("touchline_test.leagues").count() == 1
 
+    # A run that stops while it writes the second table leaves both tables as they were.
+    broken = children.withColumn("league_name", F.raise_error(F.lit("stopped for the test")).cast("string"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        publish_tables(spark, {"countries": parents, "leagues": broken}, "touchline_test", wh)
+    assert spark.table("touchline_test.countries").count() == 2
+    assert read_published(spark, "touchline_test", "leagues", wh).count() == 1
+    assert publish_tables(spark, {"countries": parents, "leagues": children}, "touchline_test", wh) == 3
+    assert spark.table("touchline_test.countries").count() == 1
+
 
 def test_publish_warehouse_holds_back_on_violations(spark, scratch_dir, sf001):
     from touchline.plans import load

@@ -17,12 +17,11 @@ from touchline.functions.text import fill_missing, strip_ws
 from touchline.operators.extract import extract_records
 from touchline.operators.nested import nest
 from touchline.operators.order import dedupe_first
-from touchline.operators.validate import first_failed_rule
+from touchline.operators.validate import drop_empty_groups, first_failed_rule
 from touchline.plans.extract import (
     SQUAD_URL, STATS_URL, TEAM_URL, _club_season, latest_fetches, type_squad_rows, type_stats_rows,
 )
 from touchline.plans.requests import attach_pages, latest_page_ids, season_requests, stats_url
-from touchline.sources.feeds import write_feed, write_keyed_feed
 from touchline.sources.tables import read_countries, read_pages, table_path
 
 COUNTRY_PAGE_URL = r"^https?://[^/?#]+/competitions/national/([0-9]+)$"
@@ -80,18 +79,14 @@ def country_documents(spark: SparkSession, root: str) -> DataFrame:
             .select("country_name", F.coalesce("leagues", F.array()).alias("leagues")))
 
 
-def write_league_feed(spark: SparkSession, root: str, path: str) -> None:
-    """Write the crawled league feed as JSON documents, replacing earlier output."""
-    write_feed(country_documents(spark, root), path)
-
-
 # ---------------------------------------------------------------- teams
 
-def _season_team_rows(spark: SparkSession, root: str, start: int, end: int) -> DataFrame:
-    requests = season_requests(crawl_leagues(spark, root), start, end)
+def season_team_rows(pages: DataFrame, leagues: DataFrame, start: int, end: int) -> DataFrame:
+    """Team rows on the latest fetch of each requested season page of ``leagues``; missing fields are 'empty string'."""
+    requests = season_requests(leagues, start, end)
     season = F.regexp_extract("url", r"/plus/\?saison_id=([0-9]+)$", 1).try_cast("int")
     # The requested seasons are in the URL, so unrequested seasons are skipped before parsing.
-    pages = read_pages(spark, root).filter((F.col("status") == 200) & season.between(start, end - 1))
+    pages = pages.filter((F.col("status") == 200) & season.between(start, end - 1))
     requested, _ = attach_pages(requests, pages)
     rows = extract_records(pages, "team")
     rows = rows.join(requested.select("page_id", "country_name", "league_name", "season", "league_url"), "page_id")
@@ -105,9 +100,8 @@ def missing_season_pages(spark: SparkSession, root: str, start: int = 2022, end:
     return missing
 
 
-def _kept_teams(spark: SparkSession, root: str, start: int, end: int) -> DataFrame:
-    rows = _season_team_rows(spark, root, start, end)
-    # Rows without a team link get a key of their own, so they are never merged.
+def keep_teams(rows: DataFrame) -> DataFrame:
+    """One row per (team_url, season), the first in row order; rows without a team link are never merged."""
     unlinked = F.when(F.col("team_url") == "empty string", F.struct("page_id", "position"))
     keyed = rows.withColumn("_own", unlinked)
     return dedupe_first(keyed.select("team_url", "season", "_own", "page_id", "position", "country_name",
@@ -120,20 +114,18 @@ def crawl_teams(spark: SparkSession, root: str, start: int = 2022, end: int = 20
 
     Rows whose team link is missing (team_url 'empty string') are each kept.
     """
-    return _kept_teams(spark, root, start, end).select("country_name", "league_name", "season", *TEAM_TEXT)
+    kept = keep_teams(season_team_rows(read_pages(spark, root), crawl_leagues(spark, root), start, end))
+    return kept.select("country_name", "league_name", "season", *TEAM_TEXT)
 
 
-def league_season_documents(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
-    """One document per league season with the teams of ``crawl_teams`` in page order; seasons without teams dropped.
+def league_season_documents(teams: DataFrame) -> DataFrame:
+    """One document per league season with its kept teams in page order.
 
     Leagues of one country that share a name keep documents of their own.
     """
-    return nest(_kept_teams(spark, root, start, end), ["league_url", "country_name", "league_name", "season"], "teams",
-                TEAM_TEXT, ["page_id", "position"]).drop("league_url")
-
-
-def write_team_feed(spark: SparkSession, root: str, path: str, start: int = 2022, end: int = 2023) -> None:
-    write_feed(league_season_documents(spark, root, start, end), path)
+    documents = nest(teams, ["league_url", "country_name", "league_name", "season"], "teams", TEAM_TEXT,
+                     ["page_id", "position"])
+    return drop_empty_groups(documents, "teams").drop("league_url")
 
 
 # ---------------------------------------------------------------- team details
@@ -162,16 +154,15 @@ def merge_repeated_players(rows: DataFrame, page: str) -> DataFrame:
     return merged.select(page, "player_name", "position", "_last.*")
 
 
-def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
-    """Keyed detail documents ``<league>_<country>_<season>`` with every team and its players.
+def team_players(pages: DataFrame, teams: DataFrame, start: int, end: int) -> DataFrame:
+    """One row per player of each crawled team, with the team page's fields and the season's statistics.
 
-    Team pages come from the crawled team feed; the squad page is the team
-    page's second tab; the statistics page is derived from the team URL.
-    Squad players get their statistics by name (last duplicate wins); a
-    team without a squad page keeps an empty player list.
+    The squad page is the team page's second tab; the statistics page is
+    derived from the team URL.  Squad players get their statistics by name
+    (last duplicate wins); a team without a squad page has one row without a
+    player.
     """
-    teams = crawl_teams(spark, root, start, end).filter(F.col("team_url") != "empty string")
-    pages = read_pages(spark, root)
+    teams = teams.filter(F.col("team_url") != "empty string")
     ok = pages.filter(F.col("status") == 200)
     latest = latest_page_ids(ok)
 
@@ -206,11 +197,15 @@ def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: i
     # One left join chain from the teams keeps teams without a squad page (their list stays empty).
     players = (with_urls.join(squads.drop("club_id", "season"), "squad_url", "left")
                .join(stats_last, ["stats_url", "player_name"], "left"))
-    players = players.withColumns({
+    return players.withColumns({
         "birth_text": strip_ws(F.substring_index("birth_text", "(", 1)),
         "foot_text": F.coalesce(strip_ws(F.col("foot_text")), F.lit("empty string")),
         "joined_text": F.when(strip_ws(F.col("joined_text")) == "", F.lit("00-00-0000"))
         .otherwise(strip_ws(F.col("joined_text")))})
+
+
+def detail_documents(players: DataFrame) -> DataFrame:
+    """Keyed documents ``<league>_<country>_<season>`` with every team and its players, from ``team_players``."""
     player_struct = F.struct(*[F.col(src).alias(dst) for dst, src in PLAYER_OUT])
     entry = F.struct(F.col("position").alias("_o"), player_struct.alias("_p"))
     team_cols = ["team_url", "league_name", "country_name", "season", "table_position", "current_transfer_record",
@@ -229,6 +224,6 @@ def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: i
                        F.transform("_teams", lambda e: e["_t"]).alias("teams"))
 
 
-def write_detail_feed(spark: SparkSession, root: str, path: str, start: int = 2022, end: int = 2023) -> None:
-    """Write the detail documents as one ``{"<league>_<country>_<season>": {...}}`` object per line."""
-    write_keyed_feed(crawl_team_details(spark, root, start, end), "entry_key", path)
+def crawl_team_details(spark: SparkSession, root: str, start: int = 2022, end: int = 2023) -> DataFrame:
+    """Keyed detail documents of the crawled team feed; a team without a squad page keeps an empty player list."""
+    return detail_documents(team_players(read_pages(spark, root), crawl_teams(spark, root, start, end), start, end))

@@ -22,54 +22,71 @@ TEAM_FIELDS = ["team_name", "team_url", "squad_size", "avg_age", "foreigners_num
 
 # ---------------------------------------------------------------- leagues
 
-def flatten_leagues(spark: SparkSession, root: str) -> DataFrame:
-    """One row per league entry of every league feed item, fields unchanged."""
-    feed = read_table(spark, root, "league_feed")
+def league_entries(feed: DataFrame) -> DataFrame:
+    """One row per league entry of every item of a league feed, fields unchanged."""
     flat = flatten(feed, "leagues", ["item_seq", "scraped_at", "country_name"])
     return flat.select("item_seq", "position", "scraped_at", "country_name", *LEAGUE_FIELDS)
 
 
-def _league_rows(spark: SparkSession, root: str) -> DataFrame:
+def flatten_leagues(spark: SparkSession, root: str) -> DataFrame:
+    """One row per league entry of every league feed item, fields unchanged."""
+    return league_entries(read_table(spark, root, "league_feed"))
+
+
+def _league_rows(feed: DataFrame) -> DataFrame:
     """League entries of documents that name a country, tagged with their first failed rule."""
-    rows = flatten_leagues(spark, root).filter(F.col("country_name").isNotNull())
+    rows = league_entries(feed).filter(F.col("country_name").isNotNull())
     rule, _ = first_failed_rule(LEAGUE_FIELDS, ["league_name"])
     return rows.withColumn("reject_reason", rule)
 
 
 def league_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Rejected league entries with the first rule each one breaks."""
-    return (_league_rows(spark, root).filter(F.col("reject_reason").isNotNull())
+    return (_league_rows(read_table(spark, root, "league_feed")).filter(F.col("reject_reason").isNotNull())
             .select("item_seq", "position", "country_name", "league_name", "league_url", "reject_reason"))
 
 
-def validate_leagues(spark: SparkSession, root: str) -> DataFrame:
-    """Kept leagues: valid entries, the first by (item_seq, position) per league URL."""
-    valid = _league_rows(spark, root).filter(F.col("reject_reason").isNull()).drop("reject_reason")
+def valid_leagues(feed: DataFrame) -> DataFrame:
+    """Kept leagues of a league feed: valid entries, the first by (item_seq, position) per league URL."""
+    valid = _league_rows(feed).filter(F.col("reject_reason").isNull()).drop("reject_reason")
     kept = dedupe_first(valid, ["league_url"], ["item_seq", "position"])
     return kept.select("league_url", strip_ws(F.col("country_name")).alias("country_name"),
                        strip_ws(F.col("league_name")).alias("league_name"),
                        "club_num", "player_num", "total_value")
 
 
-def league_measures(spark: SparkSession, root: str) -> DataFrame:
-    """Kept leagues with typed club count, player count and total value."""
-    kept = validate_leagues(spark, root)
+def validate_leagues(spark: SparkSession, root: str) -> DataFrame:
+    """Kept leagues: valid entries, the first by (item_seq, position) per league URL."""
+    return valid_leagues(read_table(spark, root, "league_feed"))
+
+
+def type_league_measures(kept: DataFrame) -> DataFrame:
+    """Typed measures of league rows."""
     return kept.select("league_url", "country_name", "league_name",
                        plain_number(F.col("club_num")).alias("club_num"),
                        plain_number(F.col("player_num")).alias("player_num"),
                        money(F.col("total_value")).alias("total_value"))
 
 
+def league_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Kept leagues with typed club count, player count and total value."""
+    return type_league_measures(validate_leagues(spark, root))
+
+
 # ---------------------------------------------------------------- teams
 
-def flatten_teams(spark: SparkSession, root: str) -> DataFrame:
-    """One row per team entry of every team feed item, fields unchanged."""
-    feed = read_table(spark, root, "team_feed")
+def team_entries(feed: DataFrame) -> DataFrame:
+    """One row per team entry of every item of a team feed, fields unchanged."""
     flat = flatten(feed, "teams", ["item_seq", "scraped_at", "country_name", "league_name", "season"])
     return flat.select("item_seq", "position", "scraped_at", "country_name", "league_name", "season",
                        *TEAM_FIELDS)
 
 
+def flatten_teams(spark: SparkSession, root: str) -> DataFrame:
+    """One row per team entry of every team feed item, fields unchanged."""
+    return team_entries(read_table(spark, root, "team_feed"))
+
+
 def clean_team_entries(entries: DataFrame) -> DataFrame:
     """Team entries with names and URL stripped, keyed rows only (season and URL present)."""
     cleaned = entries.withColumns({c: strip_ws(F.col(c))
@@ -78,14 +95,19 @@ def clean_team_entries(entries: DataFrame) -> DataFrame:
                           & (F.col("team_url") != ""))
 
 
-def latest_team_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every team season: last by (scraped_at, item_seq, position)."""
-    entries = clean_team_entries(flatten_teams(spark, root))
+def latest_teams(feed: DataFrame) -> DataFrame:
+    """The current version of every team season of a team feed: last by (scraped_at, item_seq, position)."""
+    entries = clean_team_entries(team_entries(feed))
     latest = dedupe_last(entries, ["season", "team_url"], ["scraped_at", "item_seq", "position"])
     return latest.select("season", "team_url", "scraped_at", "country_name", "league_name", "team_name",
                          "squad_size", "avg_age", "foreigners_num", "avg_market", "total_market")
 
 
+def latest_team_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every team season: last by (scraped_at, item_seq, position)."""
+    return latest_teams(read_table(spark, root, "team_feed"))
+
+
 def type_team_measures(snapshots: DataFrame) -> DataFrame:
     """Typed measures of team snapshot rows."""
     return snapshots.select(
@@ -134,14 +156,18 @@ def flatten_players(spark: SparkSession, root: str) -> DataFrame:
     return explode_players(distinct_entries)
 
 
-def latest_detail_entries(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of every detail entry (greatest scraped_at)."""
-    feed = read_table(spark, root, "detail_feed")
+def latest_details(feed: DataFrame) -> DataFrame:
+    """The newest version of every entry of a detail feed (greatest scraped_at)."""
     newest = F.max_by(F.struct("league_name", "country_name", "season", "teams"), "scraped_at")
     latest = feed.groupBy("entry_key").agg(F.max("scraped_at").alias("scraped_at"), newest.alias("_v"))
     return latest.select("entry_key", "scraped_at", "_v.*")
 
 
+def latest_detail_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every detail entry (greatest scraped_at)."""
+    return latest_details(read_table(spark, root, "detail_feed"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 FLATTEN_LEAGUES_SQL = _sql.FLAT_LEAGUES

@@ -16,9 +16,13 @@ from touchline.functions.text import strip_ws
 from touchline.operators.order import assign_ids
 from touchline.operators.validate import check_constraints
 from touchline.plans import _sql
-from touchline.plans.feeds import explode_players, latest_detail_entries, league_measures, team_measures
-from touchline.sources.tables import read_countries, table_path
-from touchline.sources.warehouse import publish_tables, write_jdbc
+from touchline.plans.feeds import (
+    explode_players, latest_details, latest_teams, league_measures, team_measures, type_league_measures,
+    type_team_measures, valid_leagues,
+)
+from touchline.session import ensure_checkpoint_dir
+from touchline.sources.tables import read_countries, read_table, table_path
+from touchline.sources.warehouse import create_namespace, publish_tables, write_jdbc
 
 STAT_COLUMNS = ["age", "in_squad", "appearance", "goals", "assists", "yellow_cards", "second_yellow_cards",
                 "red_cards", "substitutions_on", "substitutions_off", "ppg", "minutes_played"]
@@ -37,9 +41,9 @@ def load_countries(spark: SparkSession, root: str) -> DataFrame:
     return read_countries(spark, table_path(root, "country_list"))
 
 
-def build_leagues(spark: SparkSession, root: str, countries: DataFrame) -> DataFrame:
-    """Leagues from the finished countries table (matched on the stripped name)."""
-    leagues = league_measures(spark, root).join(
+def build_leagues(measures: DataFrame, countries: DataFrame) -> DataFrame:
+    """Leagues from their measures and the finished countries table (matched on the stripped name)."""
+    leagues = measures.join(
         F.broadcast(countries.filter(F.col("country_name").isNotNull())), "country_name")
     typed = leagues.select("league_url", "country_id", "league_name",
                            truncate_int(F.col("club_num")).alias("club_num"),
@@ -47,10 +51,10 @@ def build_leagues(spark: SparkSession, root: str, countries: DataFrame) -> DataF
     return assign_ids(typed, "league_id", ["league_url", "country_id"]).select(*LEAGUE_COLUMNS)
 
 
-def build_teams(spark: SparkSession, root: str, countries: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Teams from the finished leagues table, matched on (country name, league name)."""
+def build_teams(measures: DataFrame, countries: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Teams from their measures and the finished leagues table, matched on (country name, league name)."""
     named = leagues.join(F.broadcast(countries), "country_id").select("league_id", "country_name", "league_name")
-    teams = team_measures(spark, root).join(named, ["country_name", "league_name"])
+    teams = measures.join(named, ["country_name", "league_name"])
     typed = teams.select("season", "team_url", "league_id", "team_name",
                          truncate_int(F.col("squad_size")).alias("squad_size"),
                          truncate_int(F.col("avg_age")).alias("avg_age"),
@@ -59,9 +63,8 @@ def build_teams(spark: SparkSession, root: str, countries: DataFrame, leagues: D
     return assign_ids(typed, "team_id", ["season", "team_url", "league_id"]).select(*TEAM_COLUMNS)
 
 
-def build_players(spark: SparkSession, root: str, countries: DataFrame, leagues: DataFrame,
-                  teams: DataFrame) -> DataFrame:
-    """Players of the newest version of each detail entry, from the finished teams table.
+def build_players(entries: DataFrame, countries: DataFrame, leagues: DataFrame, teams: DataFrame) -> DataFrame:
+    """Players of detail entries (the newest version of each), from the finished teams table.
 
     Matched on (season, league name, country name, team name), names
     stripped of Unicode whitespace; unmatched players are dropped.
@@ -71,7 +74,7 @@ def build_players(spark: SparkSession, root: str, countries: DataFrame, leagues:
              .join(F.broadcast(countries), "country_id")
              .select("team_id", "season", F.col("_league").alias("league_name"), "country_name", "team_name"))
     named = named.withColumns({k: strip_ws(F.col(k)) for k in keys[1:]})
-    players = explode_players(latest_detail_entries(spark, root))
+    players = explode_players(entries)
     players = players.withColumns({k: strip_ws(F.col(k)) for k in keys[1:]})
     joined = players.join(named, keys)
     typed = joined.select(
@@ -84,18 +87,18 @@ def build_players(spark: SparkSession, root: str, countries: DataFrame, leagues:
 
 def load_leagues(spark: SparkSession, root: str) -> DataFrame:
     """The leagues table: kept leagues with their country id, typed counts and value, and an id."""
-    return build_leagues(spark, root, load_countries(spark, root))
+    return build_leagues(league_measures(spark, root), load_countries(spark, root))
 
 
 def load_teams(spark: SparkSession, root: str) -> DataFrame:
     """The teams table: current team seasons with their league id, integer counts and an id."""
     countries = load_countries(spark, root)
-    return build_teams(spark, root, countries, build_leagues(spark, root, countries))
+    return build_teams(team_measures(spark, root), countries, build_leagues(league_measures(spark, root), countries))
 
 
 def load_players(spark: SparkSession, root: str) -> DataFrame:
     """The players table, linked to the finished teams table."""
-    return build_tables(spark, root)["players"]
+    return stored_tables(spark, root)["players"]
 
 
 # ---------------------------------------------------------------- rules
@@ -112,15 +115,21 @@ PARENTS = {"leagues": ("country_id", "countries"), "teams": ("league_id", "leagu
 NULLABLE = {"players": {"joined_date", *STAT_COLUMNS}}
 
 
-def build_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four tables, parents first, each child keyed from its finished parent."""
-    countries = load_countries(spark, root)
-    leagues = build_leagues(spark, root, countries)
-    teams = build_teams(spark, root, countries, leagues)
-    players = build_players(spark, root, countries, leagues, teams)
+def build_tables(countries: DataFrame, league_feed: DataFrame, team_feed: DataFrame,
+                 detail_feed: DataFrame) -> dict[str, DataFrame]:
+    """The four tables from the three feeds, parents first, each child keyed from its finished parent."""
+    leagues = build_leagues(type_league_measures(valid_leagues(league_feed)), countries)
+    teams = build_teams(type_team_measures(latest_teams(team_feed)), countries, leagues)
+    players = build_players(latest_details(detail_feed), countries, leagues, teams)
     return {"countries": countries, "leagues": leagues, "teams": teams, "players": players}
 
 
+def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The four tables from the stored feeds."""
+    return build_tables(load_countries(spark, root),
+                        *[read_table(spark, root, feed) for feed in ("league_feed", "team_feed", "detail_feed")])
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every broken rule of the four tables: ``(table_name, row_id, rule, column_name)``."""
     out = None
@@ -137,18 +146,26 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def warehouse_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the built tables that break a warehouse rule, with the rule and column."""
-    return constraint_violations(build_tables(spark, root))
+    return constraint_violations(stored_tables(spark, root))
 
 
 def publish_warehouse(spark: SparkSession, root: str, namespace: str = "touchline",
                       warehouse_dir: str | None = None) -> DataFrame:
-    """Build and check the four tables; publish them together only when no rule is broken.
+    """Build the four tables from the stored feeds and publish them together only when no rule is broken.
 
     Returns one row per table with its row count, its violations and whether
     the set was published.  With violations nothing is written and the
     previously published tables stay as they were.
     """
-    tables = {name: df.checkpoint(eager=True) for name, df in build_tables(spark, root).items()}
+    return check_and_publish(stored_tables(spark, root), namespace, warehouse_dir)
+
+
+def check_and_publish(tables: dict[str, DataFrame], namespace: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish built tables if they break no rule; one row per table, as ``publish_warehouse`` returns."""
+    spark = tables["countries"].sparkSession
+    ensure_checkpoint_dir(spark)
+    create_namespace(spark, namespace)
+    tables = {name: df.checkpoint(eager=True) for name, df in tables.items()}
     violations = constraint_violations(tables).groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
     counts = {r["table_name"]: r["violations"] for r in violations.collect()}
     rows = {name: df.count() for name, df in tables.items()}

@@ -27,15 +27,15 @@ def read_feed(spark: SparkSession, path: str, schema: str, multiline: bool = Fal
 
 
 def write_feed(docs: DataFrame, path: str) -> None:
-    """Documents as UTF-8 JSON Lines, NULL fields kept, replacing earlier output."""
-    docs.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Documents as UTF-8 JSON Lines in a new folder, NULL fields kept."""
+    docs.write.option("ignoreNullFields", False).json(path)
 
 
 def write_keyed_feed(docs: DataFrame, key: str, path: str) -> None:
-    """One ``{"<key>": {...document...}}`` object per line, replacing earlier output."""
+    """One ``{"<key>": {...document...}}`` object per line, in a new folder."""
     value = F.struct(*[c for c in docs.columns if c != key])
     line = F.to_json(F.create_map(F.col(key), value), {"ignoreNullFields": "false"})
-    docs.select(line.alias("value")).write.mode("overwrite").text(path)
+    docs.select(line.alias("value")).write.text(path)
 
 
 def read_keyed_feed(spark: SparkSession, path: str, value_type: str, key: str = "entry_key",
