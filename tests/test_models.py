@@ -50,6 +50,14 @@ def test_elbow_k1_and_monotone(planted):
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
 
 
+def test_elbow_falls_with_every_k_on_team_measures(spark, sf01):
+    z = team_models.standardized_team_measures(spark, sf01)
+    points = z.select(team_models.Z_COLS).toPandas().to_numpy()
+    costs = [r["wcss"] for r in team_models.kmeans_elbow(spark, sf01).orderBy("k").collect()]
+    assert len(costs) == 10 and costs[0] == pytest.approx((points ** 2).sum())
+    assert all(b < a for a, b in zip(costs, costs[1:]))
+
+
 def test_elbow_stops_at_distinct_points(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (3.0, 4.0)], "a double, b double")
     assert ml.kmeans_elbow(df, ["a", "b"], range(1, 5)).count() == 2

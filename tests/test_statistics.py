@@ -136,6 +136,15 @@ def test_spearman_ties_and_monotone_transform(spark):
     assert rho == pytest.approx(np.corrcoef(ranks(xs), ranks(ys))[0, 1])
 
 
+def test_ranks_of_a_value_that_half_of_the_rows_share(spark):
+    rng = np.random.default_rng(3)
+    x = np.where(rng.random(400) < 0.5, 7, rng.integers(0, 15, 400)).astype(float)
+    rows = spark.createDataFrame([(int(i), float(v)) for i, v in enumerate(x)], "k int, x double")
+    ranked = inference.average_ranks(rows, "x", ["k"], "rank")
+    got = ranked.orderBy("k").toPandas()["rank"].to_numpy()
+    assert np.array_equal(got, [(x < v).sum() + ((x == v).sum() + 1) / 2 for v in x])
+
+
 def test_trend_lines(sample):
     r = charts.trend_lines(sample, [("x", "y"), ("c", "y")]).collect()
     by = {(t["x_measure"], t["y_measure"]): t for t in r}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.special import f_upper_tail, t_two_sided_from_r
-from touchline.operators.order import assign_ids
+from touchline.operators.quantiles import value_ranges
 
 
 def anova(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
@@ -62,13 +62,17 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
 def average_ranks(df: DataFrame, col: str, key_cols: Sequence[str], out: str) -> DataFrame:
     """Rank ``col`` 1..n, ties sharing the mean of their ranks.
 
-    Rows get their global position in value order (range-partitioned, no
-    single-task window); the mean rank of a value is the midpoint of the
-    positions it covers, aggregated per value and joined back.
+    The ranks of a value follow from the counts of smaller ones.  Rows are
+    dealt into ranges of value and key, so that a very common value fills
+    several, and meet the rank of their value once in each range.
     """
-    positioned = assign_ids(df, "_pos", [col, *key_cols])
-    ties = positioned.groupBy(col).agg(((F.min("_pos") + F.max("_pos")) / 2.0 + 1.0).alias(out))
-    return positioned.drop("_pos").join(ties, col)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values, ranges = value_ranges(df, [], col)
+    last = F.col("_before") + F.col("_upto")
+    ranks = values.join(ranges, "_range").select(col, (last - (F.col("_count") - 1) / 2.0).alias(out))
+    # Range bounds come from a sample, so they are fixed before two queries use them.
+    dealt = df.repartitionByRange(n, col, *key_cols).withColumn("_part", F.spark_partition_id()).checkpoint()
+    return dealt.join(dealt.select("_part", col).distinct().join(ranks, col), ["_part", col]).drop("_part")
 
 
 def spearman_test(df: DataFrame, x: str, y: str, key_cols: Sequence[str]) -> DataFrame:

@@ -7,13 +7,16 @@ Fits run in MLlib or as distributed aggregates; only fixed-size results
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.mllib.clustering import KMeans as VectorKMeans, KMeansModel
+from pyspark.mllib.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,44 +58,48 @@ def distinct_points_at_least(df: DataFrame, cols: Sequence[str], k: int) -> int:
     return df.select(*cols).distinct().limit(k).count()
 
 
-def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1, 11), seed: int = 42,
-                 max_iter: int = 300, retries: int = 4, concurrent_fits: int = 8) -> DataFrame:
+def _cost_and_furthest(points: DataFrame, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed squared distance of points from their nearest centre, and the point furthest from its own."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.stack([column.to_numpy() for column in batch.columns], axis=1)
+            apart = ((x[:, None, :] - centres) ** 2).sum(axis=2).min(axis=1)
+            if len(x):
+                yield pa.RecordBatch.from_pydict({"cost": [apart.sum()], "apart": [apart.max()], "far": [x[apart.argmax()].tolist()]})
+
+    measured = points.mapInArrow(measure, "cost double, apart double, far array<double>")
+    cost, far = measured.agg(F.sum("cost"), F.max_by("far", "apart")).first()
+    return float(cost), np.array(far)
+
+
+def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1, 11), max_iter: int = 300,
+                 tolerance: float = 1e-9) -> DataFrame:
     """Within-cluster sum of squares for each k.
 
-    k = 1 is the total sum of squares about the mean (MLlib needs k >= 2).
-    Larger k are MLlib k-means fits run to a fixed point (tol 0), submitted
-    ``concurrent_fits`` at a time since they are independent jobs over the
-    same cached points.  A fit whose cost exceeds the previous k's is then
-    refitted with further seeds and the lowest cost kept.  Ks above the
-    number of distinct points are left out.
+    The clusters of k start from those of k - 1 and the point that is
+    furthest from its centre there, and are then improved until no centre
+    moves.  Neither step can raise the cost, so it never rises with k.  Ks
+    above the number of distinct points are left out.
     """
     spark = df.sparkSession
-    # Fits reuse these rows as they are; without it, each would cache a copy of its own.
-    base = df.select(*cols).persist()
-    points = _vectors(base, cols).select("features").persist()
+    points = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist()
+    # Only the RDD version of k-means takes centres to start from.
+    vectors = points.rdd.map(lambda row: Vectors.dense(list(row))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        limit = distinct_points_at_least(base, cols, max(ks))
-        wanted = [k for k in ks if k <= limit]
+        limit = distinct_points_at_least(points, cols, max(ks))
         costs: dict[int, float] = {}
-        if 1 in wanted:
-            tss = base.agg(*[(F.var_pop(c) * F.count(c)).alias(c) for c in cols]).first()
-            costs[1] = float(sum(v or 0.0 for v in tss))
-        fitted = [k for k in wanted if k > 1]
-        with ThreadPoolExecutor(max_workers=max(1, concurrent_fits)) as pool:
-            for k, cost in zip(fitted, pool.map(lambda k: _fit_kmeans(points, k, seed, max_iter).summary.trainingCost,
-                                                fitted)):
-                costs[k] = float(cost)
-        prev = None
-        for k in wanted:
-            attempt = 1
-            while prev is not None and costs[k] > prev and attempt <= retries and k > 1:
-                costs[k] = min(costs[k], float(_fit_kmeans(points, k, seed + attempt, max_iter).summary.trainingCost))
-                attempt += 1
-            prev = costs[k]
-        return spark.createDataFrame([(k, costs[k]) for k in wanted], "k int, wcss double")
+        for k in range(1, limit + 1):
+            if k == 1:
+                centres = np.array([points.agg(*[F.avg(c) for c in cols]).first()])
+            else:
+                start = KMeansModel([*centres, far])
+                centres = np.array(VectorKMeans.train(vectors, k, max_iter, epsilon=tolerance, initialModel=start).clusterCenters)
+            costs[k], far = _cost_and_furthest(points, centres)
+        return spark.createDataFrame([(k, costs[k]) for k in ks if k in costs], "k int, wcss double")
     finally:
+        vectors.unpersist()
         points.unpersist()
-        base.unpersist()
 
 
 def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42, max_iter: int = 300,

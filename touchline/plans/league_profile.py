@@ -106,8 +106,10 @@ def league_report(spark: SparkSession, root: str, path: str | None = None) -> Da
         "value_ranges": (league_value_ranges(spark, root), ["measure"]),
         "central_summary": (league_central_summary(spark, root), ["measure"]),
         "histograms": (league_histograms(spark, root), ["measure", "bin"]),
+        "density_curves": (league_density_curves(spark, root), ["measure", "point"]),
         "box_stats": (league_box_stats(spark, root), ["measure"]),
         "shares": (league_shares(spark, root), ["league_url"]),
+        "pair_points": (league_pair_points(spark, root), ["x_measure", "y_measure", "league_url"]),
         "mean_bars": (league_mean_bars(spark, root), ["country_name", "league_name", "measure"]),
     }
     report = build_report(sections)

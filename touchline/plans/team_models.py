@@ -37,7 +37,7 @@ def standardized_team_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, root: str) -> DataFrame:
     """Within-cluster sum of squares for k = 1..10 on the standardised measures."""
-    return ml.kmeans_elbow(standardized_team_measures(spark, root), Z_COLS, range(1, 11), seed=SEED)
+    return ml.kmeans_elbow(standardized_team_measures(spark, root), Z_COLS, range(1, 11))
 
 
 def _clustered(spark: SparkSession, root: str) -> DataFrame:
@@ -127,14 +127,22 @@ def team_report(spark: SparkSession, root: str, path: str | None = None) -> Data
         "correlations": (tp.team_measure_correlations(spark, root), ["measure_x", "measure_y"]),
         "iqr_outliers": (tp.team_iqr_outliers(spark, root), ["measure", "season", "team_url"]),
         "histograms": (tp.team_histograms(spark, root), ["measure", "bin"]),
+        "density_curves": (tp.team_density_curves(spark, root), ["measure", "point"]),
         "box_stats": (tp.team_box_stats_by_league(spark, root), ["country_name", "league_name", "measure"]),
         "trend_lines": (tp.team_trend_lines(spark, root), ["x_measure", "y_measure"]),
+        "trend_bands": (tp.team_trend_bands(spark, root), ["x_measure", "y_measure", "point"]),
+        "pair_points": (tp.team_pair_points(spark, root), ["x_measure", "y_measure", *KEYS]),
+        "league_season_stats": (tp.league_season_team_stats(spark, root), ["country_name", "league_name", "season", "measure"]),
         "league_stats": (tp.league_team_stats(spark, root), ["country_name", "league_name", "measure"]),
         "anova": (tp.market_value_anova(spark, root), []),
         "pearson": (tp.value_pearson_test(spark, root), []),
         "spearman": (tp.value_spearman_test(spark, root), []),
         "elbow": (kmeans_elbow(spark, root), ["k"]),
         "cluster_profiles": (cluster_profiles(spark, root), ["cluster"]),
+        "cluster_sizes": (cluster_sizes(spark, root), ["cluster"]),
+        "cluster_members": (cluster_members(spark, root), ["cluster", *KEYS]),
+        "pca_scores": (team_pca_scores(spark, root), KEYS),
+        "predictions": (team_value_predictions(spark, root), KEYS),
         "model": (team_value_model(spark, root), ["term"]),
         "model_metrics": (team_value_model_metrics(spark, root), []),
     }

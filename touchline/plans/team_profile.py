@@ -69,17 +69,11 @@ def team_density_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_box_stats_by_league(spark: SparkSession, root: str) -> DataFrame:
-    """Box plot figures of each team measure over all teams and per league.
-
-    The overall group has NULL country and league; each row is melted once
-    into both of its groups before one grouped pass.
-    """
+    """Box plot figures of each team measure over all teams (NULL country and league) and per league."""
     m = team_measures(spark, root)
+    overall = charts.box_stats(m, TEAM_MEASURES).withColumns({c: F.lit(None).cast("string") for c in LEAGUE_KEYS})
     keyed = m.filter(F.col("country_name").isNotNull() & F.col("league_name").isNotNull())
-    overall = m.withColumn("country_name", F.lit(None).cast("string")).withColumn(
-        "league_name", F.lit(None).cast("string"))
-    both = overall.unionByName(keyed)
-    out = charts.box_stats(both, TEAM_MEASURES, by=LEAGUE_KEYS)
+    out = overall.unionByName(charts.box_stats(keyed, TEAM_MEASURES, by=LEAGUE_KEYS))
     return out.select("country_name", "league_name", "measure", F.col("n").cast("bigint"), "q1", "median", "q3",
                       "whisker_low", "whisker_high", "fliers", "mean")
 
