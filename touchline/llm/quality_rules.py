@@ -25,16 +25,16 @@ REPEAT_WINDOW = 8
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_digits", "n_lines"]
 
-#: What rules may test, as expressions over the counts.
+#: What rules may test, as expressions over the counts; a text without words meets no rule on a ratio.
 MEASURES = {
     "words": "n_words",
-    "mean_word_length": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "repeated_words": "n_repeat_words / n_words",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "capitals": "n_upper / word_chars",
-    "digits": "n_digits / word_chars",
-    "words_per_line": "n_words / n_lines",
+    "mean_word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "capitals": "try_divide(n_upper, word_chars)",
+    "digits": "try_divide(n_digits, word_chars)",
+    "words_per_line": "try_divide(n_words, n_lines)",
 }
 
 _CONTINUATION = bytes(range(0x80, 0xC0))
