@@ -1,5 +1,6 @@
 """Merges into stored state are idempotent and independent of arrival order."""
 
+import glob
 import os
 
 import pytest
@@ -24,42 +25,31 @@ def test_store_commits_versions(spark, scratch_dir):
     assert store.read("t", version=1).count() == 3
 
 
-def test_page_merge_idempotent_and_order_free(spark, scratch_dir, sf01):
-    pages = spark.read.schema(schemas.CRAWL_PAGES).parquet(os.path.join(sf01, "crawl_pages.parquet"))
-    late, early = pages.filter(F.col("page_id") % 2 == 0), pages.filter(F.col("page_id") % 2 == 1)
-    a = VersionedStore(spark, os.path.join(scratch_dir, "a"))
-    incremental.merge_pages(a, late)
-    incremental.merge_pages(a, early)
-    incremental.merge_pages(a, early)
-    b = VersionedStore(spark, os.path.join(scratch_dir, "b"))
-    incremental.merge_pages(b, pages)
-    cols = ["url", "page_id", "fetched_at", "fetches", "failures", "html_chars"]
-    assert _rows(incremental.current_pages_table(a), cols) == _rows(incremental.current_pages_table(b), cols)
+JOBS = {incremental.current_pages: ("crawl_pages", "page_id"), incremental.upsert_team_records: ("team_feed", "item_seq"),
+        incremental.incremental_player_load: ("detail_feed", "season")}
 
 
-def test_team_upserts_idempotent_and_order_free(spark, scratch_dir, odd):
-    items = spark.read.schema(schemas.TEAM_FEED).parquet(os.path.join(odd, "team_feed.parquet"))
-    first, second = items.filter(F.col("item_seq") % 2 == 0), items.filter(F.col("item_seq") % 2 == 1)
-    a = VersionedStore(spark, os.path.join(scratch_dir, "a"))
-    for batch in (second, first, second):
-        incremental.merge_team_items(a, batch)
-    b = VersionedStore(spark, os.path.join(scratch_dir, "b"))
-    incremental.merge_team_items(b, items)
-    assert _rows(a.read("records"), ["season", "team_url", "v", "versions"]) == _rows(
-        b.read("records"), ["season", "team_url", "v", "versions"])
-
-
-def test_detail_merge_keeps_newest_version(spark, scratch_dir, odd):
-    feed = spark.read.schema(schemas.DETAIL_FEED).parquet(os.path.join(odd, "detail_feed.parquet"))
-    newest = feed.groupBy("entry_key").agg(F.max("scraped_at").alias("scraped_at"))
-    older = feed.join(newest, ["entry_key", "scraped_at"], "left_anti")
-    store = VersionedStore(spark, os.path.join(scratch_dir, "d"))
-    incremental.merge_detail_entries(store, feed)
-    incremental.merge_detail_entries(store, older)
-    kept = {r["entry_key"]: r["scraped_at"] for r in store.read("entries").collect()}
-    assert kept == {r["entry_key"]: r["scraped_at"] for r in newest.collect()}
-    players = store.read("players")
-    assert players.join(newest, ["entry_key", "scraped_at"], "left_anti").count() == 0
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_stored_tables_do_not_depend_on_the_order_of_arrival(spark, scratch_dir, odd, job):
+    """Files arrive late half first, then the early half, then some rows once more."""
+    table, number = JOBS[job]
+    rows, root, state = spark.read.parquet(f"{odd}/{table}.parquet"), f"{scratch_dir}/in", f"{scratch_dir}/state"
+    for part in (f"{number} % 2 = 0", f"coalesce({number} % 2, 1) = 1", f"{number} % 10 = 4"):
+        rows.where(part).coalesce(1).write.mode("append").parquet(f"{root}/{table}.parquet")
+        got = sorted(map(str, job(spark, root, state_dir=state).collect()))
+    whole = sorted(map(str, job(spark, odd, state_dir=f"{scratch_dir}/whole").collect()))
+    assert got == whole != []
+
+
+def test_a_small_batch_saves_little(spark, scratch_dir, sf01):
+    """What a batch adds to the stored state depends on its own rows, not on those stored before."""
+    pages, root, sizes = spark.read.parquet(f"{sf01}/crawl_pages.parquet").drop("html").withColumn("html", F.lit("x")), f"{scratch_dir}/in", []
+    for part in (pages, pages.limit(1).withColumn("page_id", F.lit(-1).cast("bigint"))):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/crawl_pages.parquet")
+        incremental.current_pages(spark, root, state_dir=f"{scratch_dir}/state")
+        files = glob.glob(f"{scratch_dir}/state/*/stream/state/**/*.*", recursive=True)
+        sizes.append(sum(os.path.getsize(f) for f in files) - sum(sizes))
+    assert 0 < sizes[1] < sizes[0] / 3
 
 
 def test_streaming_jobs_resume_without_repeating(spark, scratch_dir, sf01):
@@ -78,19 +68,6 @@ def test_streaming_jobs_resume_without_repeating(spark, scratch_dir, sf01):
     assert s1 == s2
 
 
-def test_league_stats_batches_in_any_order(spark, scratch_dir, odd):
-    items = spark.read.schema(schemas.TEAM_FEED).parquet(os.path.join(odd, "team_feed.parquet"))
-    store = VersionedStore(spark, os.path.join(scratch_dir, "l"))
-    for part in (2, 0, 1, 0):
-        league_stats.merge_feed_items(store, items.filter(F.col("item_seq") % 3 == part))
-    whole = VersionedStore(spark, os.path.join(scratch_dir, "w"))
-    league_stats.merge_feed_items(whole, items)
-    cols = ["country_name", "league_name", "measure", "n", "mean", "median"]
-    got = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in _rows(store.read("stats"), cols)]
-    want = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in _rows(whole.read("stats"), cols)]
-    assert got == want
-
-
 def test_publish_tables_replaces_the_set(spark, scratch_dir):
     from touchline.sources.warehouse import publish_tables, read_published
     wh = os.path.join(scratch_dir, "wh")
@@ -164,9 +141,8 @@ def test_replaced_table_is_read_again(spark, scratch_dir, odd):
     for part in (items.where("item_seq % 2 = 0"), items.where("item_seq % 3 = 0"), items):
         part.coalesce(2).write.mode("overwrite").parquet(f"{root}/team_feed.parquet")
         got = incremental.upsert_team_records(spark, root, state_dir=state)
-        fresh = VersionedStore(spark, os.path.join(scratch_dir, f"fresh{part.count()}"))
-        incremental.merge_team_items(fresh, part)
-        want = fresh.read("records").select("season", "team_url", "v.scraped_at", "v.team_name", "v.total_market", "versions")
+        part.coalesce(1).write.parquet(f"{scratch_dir}/fresh{part.count()}/team_feed.parquet")
+        want = incremental.upsert_team_records(spark, f"{scratch_dir}/fresh{part.count()}", f"{scratch_dir}/state{part.count()}")
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
 
 

@@ -1,12 +1,11 @@
-"""Incremental jobs: merging arriving rows into stored tables.
-
-Each job reads its source table as a stream and merges every micro-batch
-into a versioned store (``touchline.sources.state``).  Merges are
-idempotent: rows already applied are recognised by their ids, and the kept
-version of a key is a maximum over an ordering, so a replayed batch or a
-rerun over the same input leaves the stored table unchanged.  Stream
-progress lives in a checkpoint, so a stopped job resumes where it ended.  When files
-of the source table were replaced, the stored table is built anew.
+"""Incremental jobs: tables kept current as rows arrive.
+
+Each job reads its source table as a stream and groups it by the key of the
+kept table.  The groups are the stream's own state: a micro-batch updates the
+keys it holds and leaves all others alone.  The kept version of a key is a
+maximum over an ordering, and repeated items are recognised by their ids, so
+the order of arrival does not matter.  When files of the source table were
+replaced, the stored table is built anew.
 """
 
 from __future__ import annotations
@@ -15,139 +14,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.nested import flatten
 from touchline.plans import _sql
-from touchline.plans.feeds import PLAYER_FIELDS, PLAYER_RENAMES, clean_team_entries
+from touchline.plans.feeds import clean_team_entries, team_entries
 from touchline.session import state_path
-from touchline.sources.state import VersionedStore, state_of_table
+from touchline.sources.state import state_of_table
 from touchline.sources.tables import table_path
-from touchline.streaming.source import run_available, table_stream
-
-# ---------------------------------------------------------------- current pages
-
-def merge_pages(store: VersionedStore, batch: DataFrame) -> None:
-    """Fold a batch of fetches into the per-URL page table (fetch counts and the current success)."""
-    seen = store.read("seen")
-    new = batch.select("page_id", "url", "status", "fetched_at", F.length("html").alias("html_chars"))
-    if seen is not None:
-        new = new.join(seen, "page_id", "left_anti")
-    new = new.persist()
-    ok = F.col("status") == 200
-    best = F.when(ok, F.struct("fetched_at", "page_id", F.coalesce(F.col("html_chars").cast("bigint"), F.lit(0))
-                               .alias("html_chars")))
-    delta = new.groupBy("url").agg(F.count(F.lit(1)).alias("fetches"), F.count_if(~ok | F.col("status").isNull())
-                                   .alias("failures"), F.max(best).alias("best"))
-    old = store.read("pages")
-    merged = delta if old is None else old.unionByName(delta)
-    pages = merged.groupBy("url").agg(F.sum("fetches").alias("fetches"), F.sum("failures").alias("failures"),
-                                      F.max("best").alias("best"))
-    ids = new.select("page_id") if seen is None else seen.unionByName(new.select("page_id"))
-    store.commit({"pages": pages, "seen": ids})
-    new.unpersist()
-
-
-def current_pages_table(store: VersionedStore) -> DataFrame:
-    pages = store.read("pages")
-    return pages.filter(F.col("best").isNotNull()).select(
-        "url", F.col("best.page_id").alias("page_id"), F.col("best.fetched_at").alias("fetched_at"),
-        F.col("fetches").cast("bigint"), F.col("failures").cast("bigint"),
-        F.col("best.html_chars").cast("bigint").alias("html_chars"))
+from touchline.streaming.source import stored_groups, table_stream
+
+
+def _state(spark: SparkSession, root: str, job: str, table: str, state_dir: str | None) -> str:
+    return state_of_table(spark, state_dir or state_path(spark, job, root), table_path(root, table)) + "/stream"
 
 
 def current_pages(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """One current successful fetch per URL, with fetch and failure counts, kept in a stored table."""
-    base = state_of_table(spark, state_dir or state_path(spark, "current_pages", root), table_path(root, "crawl_pages"))
-    store = VersionedStore(spark, base + "/store")
-    stream = table_stream(spark, root, schemas.CRAWL_PAGES, "crawl_pages")
-    run_available(stream, lambda df, _: merge_pages(store, df), base + "/stream")
-    if store.current_version() is None:
-        merge_pages(store, spark.createDataFrame([], schemas.CRAWL_PAGES))
-    return current_pages_table(store)
-
-
-# ---------------------------------------------------------------- team records
-
-RECORD_ORDER = ["scraped_at", "item_seq", "position"]
-
-
-def merge_team_items(store: VersionedStore, items: DataFrame) -> None:
-    """Upsert team entries of feed items on (season, team_url); items already applied are skipped."""
-    applied = store.read("applied")
-    if applied is not None:
-        items = items.join(applied, "item_seq", "left_anti")
-    items = items.persist()
-    entries = clean_team_entries(flatten(items, "teams", ["item_seq", "scraped_at", "country_name", "league_name",
-                                                          "season"]))
-    version = F.struct(*RECORD_ORDER, "team_name", "total_market").alias("v")
-    delta = entries.select("season", "team_url", version, F.lit(1).cast("bigint").alias("versions"))
-    old = store.read("records")
-    merged = delta if old is None else old.unionByName(delta)
-    records = merged.groupBy("season", "team_url").agg(F.max("v").alias("v"), F.sum("versions").alias("versions"))
-    ids = items.select("item_seq") if applied is None else applied.unionByName(items.select("item_seq"))
-    store.commit({"records": records, "applied": ids})
-    items.unpersist()
+    pages = table_stream(spark, root, schemas.CRAWL_PAGES, "crawl_pages")
+    # The HTML is measured where it is read and goes no further.
+    pages = pages.select("page_id", "url", "status", "fetched_at", F.coalesce(F.length("html"), F.lit(0)).cast("bigint")
+                         .alias("html_chars")).dropDuplicates(["page_id"])
+    ok = F.coalesce(F.col("status") == 200, F.lit(False))
+    grouped = pages.groupBy("url").agg(
+        F.count(F.lit(1)).alias("fetches"), F.sum(F.when(ok, 0).otherwise(1)).alias("failures"),
+        F.max(F.when(ok, F.struct("fetched_at", "page_id", "html_chars"))).alias("best"))
+    stored = stored_groups(grouped, _state(spark, root, "current_pages", "crawl_pages", state_dir))
+    return stored.where("best IS NOT NULL").select("url", "best.page_id", "best.fetched_at", "fetches", "failures", "best.html_chars")
 
 
 def upsert_team_records(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """The stored teams table after applying every team feed item as an upsert on (season, team_url)."""
-    base = state_of_table(spark, state_dir or state_path(spark, "upsert_team_records", root), table_path(root, "team_feed"))
-    store = VersionedStore(spark, base + "/store")
-    stream = table_stream(spark, root, schemas.TEAM_FEED, "team_feed")
-    run_available(stream, lambda df, _: merge_team_items(store, df),
-                  base + "/stream")
-    if store.current_version() is None:
-        merge_team_items(store, spark.createDataFrame([], schemas.TEAM_FEED))
-    records = store.read("records")
-    return records.select("season", "team_url", F.col("v.scraped_at").alias("scraped_at"),
-                          F.col("v.team_name").alias("team_name"), F.col("v.total_market").alias("total_market"),
-                          F.col("versions").cast("bigint"))
-
-
-# ---------------------------------------------------------------- players
-
-def _entry_players(entries: DataFrame) -> DataFrame:
-    teams = entries.select("entry_key", "scraped_at", F.posexplode("teams").alias("team_pos", "t"))
-    players = teams.select("entry_key", "scraped_at", "team_pos", F.col("t.team_name").alias("team_name"),
-                           F.posexplode("t.players").alias("player_pos", "p"))
-    return players.select("entry_key", "scraped_at", "team_pos", "team_name", "player_pos",
-                          *[F.col("p")[f].alias(PLAYER_RENAMES.get(f, f)) for f in PLAYER_FIELDS])
-
-
-def merge_detail_entries(store: VersionedStore, batch: DataFrame) -> None:
-    """Keep, per entry key, only the players of its newest version; older versions never overwrite."""
-    newest = F.max_by(F.struct("teams"), "scraped_at")
-    heads = batch.groupBy("entry_key").agg(F.max("scraped_at").alias("scraped_at"), newest["teams"].alias("teams"))
-    heads = heads.withColumns({
-        "n_teams": F.coalesce(F.size("teams"), F.lit(0)).cast("bigint"),
-        "n_players": F.aggregate("teams", F.lit(0).cast("bigint"),
-                                 lambda acc, t: acc + F.coalesce(F.size(t["players"]), F.lit(0)).cast("bigint"))}).persist()
-    old_entries = store.read("entries")
-    candidates = heads.select("entry_key", "scraped_at", "n_teams", "n_players")
-    if old_entries is not None:
-        candidates = old_entries.unionByName(candidates)
-    entries = candidates.groupBy("entry_key").agg(F.max(F.struct("scraped_at", "n_teams", "n_players")).alias("e"))
-    entries = entries.select("entry_key", "e.*")
-    keep = entries.select("entry_key", "scraped_at")
-    fresh = _entry_players(heads.join(keep, ["entry_key", "scraped_at"], "left_semi"))
-    old_players = store.read("players")
-    if old_players is not None:
-        fresh = old_players.join(keep, ["entry_key", "scraped_at"], "left_semi").unionByName(fresh)
-    players = fresh.dropDuplicates(["entry_key", "team_pos", "player_pos"])
-    store.commit({"entries": entries, "players": players})
-    heads.unpersist()
+    items = table_stream(spark, root, schemas.TEAM_FEED, "team_feed").dropDuplicates(["item_seq"])
+    version = F.struct("scraped_at", "item_seq", "position", "team_name", "total_market")
+    grouped = clean_team_entries(team_entries(items)).groupBy("season", "team_url").agg(
+        F.max(version).alias("v"), F.count(F.lit(1)).alias("versions"))
+    stored = stored_groups(grouped, _state(spark, root, "upsert_team_records", "team_feed", state_dir))
+    return stored.select("season", "team_url", "v.scraped_at", "v.team_name", "v.total_market", "versions")
+
+
+def stored_players(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """The newest version of every detail entry with all its players: (entry_key, scraped_at, teams)."""
+    entries = table_stream(spark, root, schemas.DETAIL_FEED, "detail_feed")
+    grouped = entries.groupBy("entry_key").agg(F.max(F.struct("scraped_at", "teams")).alias("v"))
+    stored = stored_groups(grouped, _state(spark, root, "incremental_player_load", "detail_feed", state_dir))
+    return stored.select("entry_key", "v.*")
 
 
 def incremental_player_load(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     """Per entry key, the kept version with its team and player counts, after merging all detail entries."""
-    base = state_of_table(spark, state_dir or state_path(spark, "incremental_player_load", root), table_path(root, "detail_feed"))
-    store = VersionedStore(spark, base + "/store")
-    stream = table_stream(spark, root, schemas.DETAIL_FEED, "detail_feed")
-    run_available(stream, lambda df, _: merge_detail_entries(store, df),
-                  base + "/stream")
-    if store.current_version() is None:
-        merge_detail_entries(store, spark.createDataFrame([], schemas.DETAIL_FEED))
-    return store.read("entries").select("entry_key", "scraped_at", F.col("n_teams").alias("teams"),
-                                        F.col("n_players").alias("players"))
+    size = lambda items: F.coalesce(F.size(items), F.lit(0)).cast("bigint")
+    return stored_players(spark, root, state_dir).select(
+        "entry_key", "scraped_at", size("teams").alias("teams"),
+        F.aggregate("teams", F.lit(0).cast("bigint"), lambda total, team: total + size(team["players"])).alias("players"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -56,7 +56,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 # Bumped whenever the layout of stored state changes, so old state is never resumed.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def state_path(spark: SparkSession, job: str, source: str) -> str:

@@ -1,11 +1,9 @@
 """Streaming league statistics: per-league team measures kept current as feed items arrive.
 
-Team feed items are read as a stream.  Each micro-batch merges its team
-entries into the stored current snapshot of every team season (latest by
-scraped_at, item_seq, position, whatever order items arrive in), then
-recomputes the statistics of only the leagues the batch touched and
-replaces their earlier figures.  A re-exported team is therefore counted
-once, with its current figures.
+Team feed items are read as a stream, whose state holds the current entry of
+every team season (latest by scraped_at, item_seq, position, whatever order
+items arrive in).  A re-exported team is therefore counted once, with its
+current figures, and a team that moved counts in its new league only.
 """
 
 from __future__ import annotations
@@ -14,47 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.operators.nested import flatten
 from touchline.operators.profile import grouped_stats
-from touchline.plans.feeds import clean_team_entries, type_team_measures
+from touchline.plans.feeds import clean_team_entries, team_entries, type_team_measures
 from touchline.plans.team_profile import LEAGUE_KEYS, LEAGUE_TEAM_STATS_SQL, STATS_MEASURES
 from touchline.session import state_path
-from touchline.sources.state import VersionedStore, state_of_table
+from touchline.sources.state import state_of_table
 from touchline.sources.tables import table_path
-from touchline.streaming.source import run_available, table_stream
+from touchline.streaming.source import stored_groups, table_stream
 
 SNAPSHOT_FIELDS = ["country_name", "league_name", "team_name", "squad_size", "avg_age", "foreigners_num",
                    "avg_market", "total_market"]
-STATS_SCHEMA = ("country_name string, league_name string, measure string, n bigint, mean double, "
-                "median double, stddev double")
-
-
-def merge_feed_items(store: VersionedStore, items: DataFrame) -> None:
-    """Merge a batch of team feed items into the snapshots and refresh the touched leagues' statistics."""
-    spark = items.sparkSession
-    entries = clean_team_entries(flatten(items, "teams", ["item_seq", "scraped_at", "country_name", "league_name",
-                                                          "season"]))
-    version = F.struct("scraped_at", "item_seq", "position", *SNAPSHOT_FIELDS).alias("v")
-    delta = entries.select("season", "team_url", version).persist()
-    old = store.read("snapshots")
-    merged = delta if old is None else old.unionByName(delta)
-    snapshots = merged.groupBy("season", "team_url").agg(F.max("v").alias("v"))
-    # A batch can move a team between leagues, so its old league is touched too.
-    touched = delta.select(F.col("v.country_name").alias("country_name"), F.col("v.league_name").alias("league_name"))
-    if old is not None:
-        moved = old.join(delta.select("season", "team_url"), ["season", "team_url"], "left_semi")
-        touched = touched.unionByName(moved.select(F.col("v.country_name").alias("country_name"),
-                                                   F.col("v.league_name").alias("league_name")))
-    touched = touched.filter(F.col("country_name").isNotNull() & F.col("league_name").isNotNull()).distinct()
-    current = type_team_measures(snapshots.select("season", "team_url", "v.*"))
-    fresh = grouped_stats(current.join(touched, LEAGUE_KEYS, "left_semi"), LEAGUE_KEYS, STATS_MEASURES)
-    fresh = fresh.select(*LEAGUE_KEYS, "measure", F.col("n").cast("bigint"), "mean", "median", "stddev")
-    old_stats = store.read("stats")
-    if old_stats is None:
-        old_stats = spark.createDataFrame([], STATS_SCHEMA)
-    stats = old_stats.join(touched, LEAGUE_KEYS, "left_anti").unionByName(fresh)
-    store.commit({"snapshots": snapshots, "stats": stats})
-    delta.unpersist()
 
 
 def streaming_league_team_stats(spark: SparkSession, root: str, state_dir: str | None = None,
@@ -63,16 +30,16 @@ def streaming_league_team_stats(spark: SparkSession, root: str, state_dir: str |
     base = state_dir or state_path(spark, "streaming_league_team_stats", root)
     if not arrivals:
         base = state_of_table(spark, base, table_path(root, "team_feed"))
-    store = VersionedStore(spark, base + "/store")
     # ``arrivals``: a folder whose Parquet files arrive over time; by default the stored table.
     if arrivals:
         stream = table_stream(spark, arrivals, schemas.TEAM_FEED, max_files_per_trigger=files_per_batch)
     else:
         stream = table_stream(spark, root, schemas.TEAM_FEED, "team_feed", files_per_batch)
-    run_available(stream, lambda df, _: merge_feed_items(store, df), base + "/stream")
-    if store.current_version() is None:
-        merge_feed_items(store, spark.createDataFrame([], schemas.TEAM_FEED))
-    return store.read("stats")
+    version = F.struct("scraped_at", "item_seq", "position", *SNAPSHOT_FIELDS)
+    grouped = clean_team_entries(team_entries(stream)).groupBy("season", "team_url").agg(F.max(version).alias("v"))
+    current = stored_groups(grouped, base + "/stream").select("season", "team_url", "v.*")
+    stats = grouped_stats(type_team_measures(current), LEAGUE_KEYS, STATS_MEASURES)
+    return stats.select(*LEAGUE_KEYS, "measure", F.col("n").cast("bigint"), "mean", "median", "stddev")
 
 
 # The stream's final figures equal the batch league comparison over all items.

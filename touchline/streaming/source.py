@@ -1,10 +1,9 @@
-"""Reading stored tables as streams and driving micro-batch merges."""
+"""Reading stored tables as streams, and keeping grouped results current."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def table_stream(spark: SparkSession, folder: str, schema: str, name: str | None = None,
@@ -24,18 +23,36 @@ def table_stream(spark: SparkSession, folder: str, schema: str, name: str | None
     return reader.parquet(folder)
 
 
-def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
-                  query_name: str | None = None) -> None:
-    """Process everything available now in micro-batches, then stop.
+#: Settings of stored groups: state on disk, of which each micro-batch saves only what it changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stored_groups(grouped: DataFrame, checkpoint: str) -> DataFrame:
+    """Fold everything available now into the stored groups of a streaming aggregate, and return all groups.
 
-    Progress is kept in ``checkpoint``: a rerun resumes after the last
-    committed batch, and a batch replayed after a failure is merged again
-    by ``process``, which must therefore be idempotent.
+    ``grouped`` may use ``count``, ``sum`` and ``max``, each once: they are
+    stored as they are returned, under the function's name.  The groups live in the stream's state below ``checkpoint``
+    together with its progress, so a stopped run resumes with both as they
+    were after its last batch, and a batch changes only the groups it touches.
     """
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
+    spark = grouped.sparkSession
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        query = (grouped.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except AnalysisException:
+        # Nothing has arrived yet.
+        return spark.createDataFrame([], grouped.schema)
+    return state.select("key.*", "value.*").toDF(*grouped.columns)

@@ -1,10 +1,9 @@
 """Streaming team extraction: the latest figures of every team season as league pages arrive.
 
 Stored fetches are read as a stream; each micro-batch parses its league
-season pages, keeps per (team_url, season) the row of the latest fetch
-(greatest fetched_at, then page_id, then position) and merges it into a
-stored table keyed by team_url and season.  A late-arriving fetch replaces a
-team only when it is newer, and replaying a batch changes nothing.
+season pages and keeps per (team_url, season) the row of the latest fetch
+(greatest fetched_at, then page_id, then position) in the stream's state.  A
+late-arriving fetch replaces a team only when it is newer.
 """
 
 from __future__ import annotations
@@ -17,9 +16,9 @@ from touchline.functions.numbers import money, plain_number
 from touchline.functions.text import blank_to_null, strip_ws
 from touchline.operators.extract import extract_records
 from touchline.session import state_path
-from touchline.sources.state import VersionedStore, state_of_table
+from touchline.sources.state import state_of_table
 from touchline.sources.tables import table_path
-from touchline.streaming.source import run_available, table_stream
+from touchline.streaming.source import stored_groups, table_stream
 
 FIELDS = ["team_name", "squad_size", "avg_age", "foreigners_num", "avg_market", "total_market"]
 
@@ -33,31 +32,20 @@ def _team_rows(pages: DataFrame) -> DataFrame:
     return rows.withColumns(clean).filter(F.col("team_url").isNotNull())
 
 
-def merge_team_pages(store: VersionedStore, batch: DataFrame) -> None:
-    """Fold the teams of a batch of fetches into the stored latest-per-team table."""
-    version = F.struct("fetched_at", "page_id", "position", *FIELDS).alias("v")
-    delta = _team_rows(batch).select("team_url", "season", version)
-    old = store.read("teams")
-    merged = delta if old is None else old.unionByName(delta)
-    store.commit({"teams": merged.groupBy("team_url", "season").agg(F.max("v").alias("v"))})
-
-
 def streaming_team_extraction(spark: SparkSession, root: str, state_dir: str | None = None,
                               arrivals: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Per (team_url, season), typed figures from its most recently fetched league season page."""
     base = state_dir or state_path(spark, "streaming_team_extraction", root)
     if not arrivals:
         base = state_of_table(spark, base, table_path(root, "crawl_pages"))
-    store = VersionedStore(spark, base + "/store")
     # ``arrivals``: a folder whose Parquet files arrive over time; by default the stored table.
     if arrivals:
         stream = table_stream(spark, arrivals, schemas.CRAWL_PAGES, max_files_per_trigger=files_per_batch)
     else:
         stream = table_stream(spark, root, schemas.CRAWL_PAGES, "crawl_pages", files_per_batch)
-    run_available(stream, lambda df, _: merge_team_pages(store, df), base + "/stream")
-    if store.current_version() is None:
-        merge_team_pages(store, spark.createDataFrame([], schemas.CRAWL_PAGES))
-    teams = store.read("teams")
+    grouped = _team_rows(stream).groupBy("team_url", "season").agg(
+        F.max(F.struct("fetched_at", "page_id", "position", *FIELDS)).alias("v"))
+    teams = stored_groups(grouped, base + "/stream")
 
     def v(c: str) -> F.Column:
         return F.col(f"v.{c}")
