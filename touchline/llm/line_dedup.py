@@ -30,38 +30,60 @@ def _keys(lines: Column) -> Column:
                        .otherwise(F.xxhash64(F.btrim(x, F.lit(_SPACE)))))
 
 
-def boilerplate_lines(pages: DataFrame, site: str, lines: str, share: float, min_pages: int) -> DataFrame:
+def _site_lists(lines: DataFrame) -> DataFrame:
+    """The lines (site, line) of each site as one row (_site, _common), broadcast if they are few."""
+    lists = lines.groupBy(F.col("site").alias("_site")).agg(F.collect_list("line").alias("_common"))
+    return F.broadcast(lists) if lines.count() <= BROADCAST_LINES else lists
+
+
+def boilerplate_lines(pages: DataFrame, site: str, lines: str, share: float, min_pages: int, frame: float) -> DataFrame:
     """Hashes of the lines that at least ``min_pages`` pages and more than ``share`` of a site's pages hold.
 
-    Pages of a site with the same lines are one page here.  The result is persisted.
+    Three pages are enough if they are over half of the site.  Pages of a site with the same lines are one page here.  A page of which
+    more than ``frame`` consists of such lines is a near copy of others and
+    does not count, so its text is not taken for boilerplate.  The result is
+    persisted.
     """
-    own = pages.select(F.col(site).alias("site"), F.array_distinct(_keys(F.col(lines))).alias("keys")).distinct().persist()
-    totals = own.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    counts = own.select("site", F.explode("keys").alias("line")).where("line != 0").groupBy("site", "line").count()
-    counts = counts.where(F.col("count") >= min_pages).withColumnRenamed("site", "_site")
-    joined = counts.join(totals, F.col("_site").eqNullSafe(F.col("site")))
-    common = joined.where(F.col("count") > share * F.col("pages")).select("site", "line").persist()
-    common.count()
+    sizes = F.transform(F.col(lines), lambda x: F.length(x))
+    own = pages.select(F.col(site).alias("site"), F.array_distinct(F.arrays_zip(_keys(F.col(lines)).alias("line"), sizes.alias("size")))
+                       .alias("lines")).distinct().persist()
+    totals = own.groupBy("site").agg(F.count(F.lit(1)).alias("pages")).withColumnRenamed("site", "_site")
+
+    def frequent(found: DataFrame) -> DataFrame:
+        counts = found.where("line != 0").groupBy("site", "line").count().where(F.col("count") >= min(min_pages, 3))
+        joined = counts.join(totals, F.col("_site").eqNullSafe(F.col("site")))
+        # On a small site, most of its pages must agree.
+        often = (F.col("count") >= min_pages) | (2 * F.col("count") > F.col("pages"))
+        return joined.where(often & (F.col("count") > share * F.col("pages"))).select("site", "line").persist()
+
+    shared = frequent(own.select("site", F.explode("lines.line").alias("line")))
+    common = F.filter("lines", lambda x: F.array_contains("_common", x["line"]))
+    length = lambda items: F.aggregate(items, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])
+    framed = (own.join(_site_lists(shared), F.col("site").eqNullSafe(F.col("_site")))
+              .select("site", "lines", common.alias("common")).where(length("common") <= frame * length("lines")))
+    boilerplate = frequent(framed.select("site", F.explode("common.line").alias("line")))
+    boilerplate.count()
+    shared.unpersist()
     own.unpersist()
-    return common
+    return boilerplate
 
 
-def drop_boilerplate(pages: DataFrame, site: str, lines: str, share: float = 0.01, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str, lines: str, share: float = 0.01, min_pages: int = 5,
+                     frame: float = 0.3) -> DataFrame:
     """``pages`` with the boilerplate taken out of ``lines``, an array of strings.
 
     Null sites form a site of their own, null lines stay null, blank lines
-    stay.  All copies of a page are cleaned alike, but count as one page.
+    stay.  All copies of a page are cleaned alike, but count as one page, and
+    near copies do not count (see ``boilerplate_lines``).
     """
-    common = boilerplate_lines(pages, site, lines, share, min_pages)
-    found = common.count()
-    lists = common.groupBy(F.col("site").alias("_site")).agg(F.collect_list("line").alias("_common"))
-    if found <= BROADCAST_LINES:
-        lists = F.broadcast(lists)
-    joined = pages.join(lists, pages[site].eqNullSafe(F.col("_site")), "left")
+    lists = _site_lists(boilerplate_lines(pages, site, lines, share, min_pages, frame))
+    own_site, common = free_name(pages, "site_of_lines"), free_name(pages, "common_lines")
+    lists = lists.toDF(own_site, common)
+    joined = pages.join(lists, pages[site].eqNullSafe(lists[own_site]), "left")
     pairs = F.arrays_zip(F.col(lines).alias("text"), _keys(F.col(lines)).alias("key"))
-    kept = F.filter(pairs, lambda x: ~F.array_contains("_common", x["key"]))
-    cleaned = F.when(F.col("_common").isNull(), F.col(lines)).otherwise(F.transform(kept, lambda x: x["text"]))
-    return joined.withColumn(lines, cleaned).drop("_site", "_common")
+    kept = F.filter(pairs, lambda x: ~F.array_contains(common, x["key"]))
+    cleaned = F.when(F.col(common).isNull(), F.col(lines)).otherwise(F.transform(kept, lambda x: x["text"]))
+    return joined.withColumn(lines, cleaned).drop(own_site, common)
 
 
 def clean_documents(docs: DataFrame, site: str = "source", text: str = "text", length: str = "n_chars",
@@ -88,7 +110,7 @@ def site_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     pages = spark.read.parquet(f"{root}/pages.parquet")
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
     pages = pages.select("page_id", host.alias("host"), visible_lines(F.col("html")).alias("lines"))
-    cleaned = drop_boilerplate(pages.withColumn("n_lines", F.coalesce(F.size("lines"), F.lit(0))), "host", "lines")
+    cleaned = drop_boilerplate(pages.withColumn("n_lines", F.coalesce(F.size("lines"), F.lit(0))), "host", "lines", frame=0.5)
     return cleaned.select("page_id", "host", "n_lines",
                           (F.col("n_lines") - F.coalesce(F.size("lines"), F.lit(0))).alias("n_removed"),
                           F.array_join("lines", "\n").alias("text"))

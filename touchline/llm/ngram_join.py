@@ -235,8 +235,8 @@ def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80, key: s
     without a key stay, as do documents without words.
     """
     groups = group_similar(docs, length, percent, key, text)
-    first = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("_first")).distinct()
-    kept = docs.join(first, F.col(key) == F.col("_first"), "left_semi").dropDuplicates([key])
+    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
     return kept.unionByName(docs.where(F.col(key).isNull()))
 
 
