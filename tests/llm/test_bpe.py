@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
+import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ def test_encoder_equals_library():
     for text in texts:
         ids = encoder.encode(text)
         assert unpacked(ids) == reference.encode_ordinary(text), text[:40]
-        assert encoder.decode(ids) == text.encode()
+        assert encoder.decode_all(pa.array([ids], pa.binary())).to_pylist() == [text.encode()]
+    assert list(map(unpacked, encoder.encode_all([*texts, None]))) == [*map(reference.encode_ordinary, texts), []]
 
 
 def test_lower_rank_first_then_leftmost():
@@ -44,6 +47,9 @@ def test_lower_rank_first_then_leftmost():
     for size in range(1, 60):
         text = "".join(rng.choices("aaabc", k=size))
         assert unpacked(encoder.merge(text.encode())) == reference.encode_ordinary(text), text
+    texts = ["".join(rng.choices("aaabc", k=rng.randint(1, 60))) for _ in range(500)]
+    together = encoder.merge_together([text.encode() for text in texts])
+    assert list(map(unpacked, together)) == list(map(reference.encode_ordinary, texts))
 
 
 def test_cache_generations(monkeypatch):
@@ -51,6 +57,10 @@ def test_cache_generations(monkeypatch):
     encoder, reference = bpe.Encoder(bpe.read_ranks(VOCABULARY)), library()
     text = "qwoe rtyy uiop asdf qwoe zxcv rtyy bnmq " * 4
     assert unpacked(encoder.encode(text)) == reference.encode_ordinary(text)
+    monkeypatch.setattr(bpe, "_TOGETHER", 30)
+    for _ in range(2):
+        assert list(map(unpacked, encoder.encode_all([text, "new words", text]))) == [
+            reference.encode_ordinary(t) for t in (text, "new words", text)]
 
 
 def test_long_text_is_split_lazily(monkeypatch):
@@ -61,6 +71,12 @@ def test_long_text_is_split_lazily(monkeypatch):
     assert encoder.encode(text) == whole
 
 
+def test_unknown_ids_are_an_error():
+    encoder = bpe.Encoder({bytes([c]): 2 * c for c in range(256)})
+    with pytest.raises(ValueError, match="vocabulary"):
+        encoder.decode_all(pa.array([(3).to_bytes(4, "little")], pa.binary()))
+
+
 def test_document_digests(spark, odd):
     got = {r.doc_id: r for r in bpe.document_token_digests(spark, odd, VOCABULARY).collect()}
     docs, reference = spark.read.parquet(f"{odd}/documents.parquet").collect(), library()

@@ -2,7 +2,8 @@
 
 Each match of the split pattern is encoded by itself: the adjacent pair
 whose joined bytes have the lowest rank is merged, leftmost first, until no
-pair is in the vocabulary.  Pending merges wait in a queue with one bucket of
+pair is in the vocabulary.  Matches that a worker has not met before are
+merged together, very long ones by themselves.  Pending merges wait in a queue with one bucket of
 positions per rank and a two-level bitmap over the buckets, so the next rank
 is found with two find-first-set steps and a match of n bytes takes about
 n log n steps, however long it is.
@@ -17,18 +18,23 @@ import base64
 import os
 from heapq import heappop, heappush
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from touchline.llm.words import text_bytes
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded matches kept per worker in each of two generations, and the longest match kept.
 _CACHED, _CACHED_LENGTH = 150_000, 48
 # Texts above this many characters are split lazily instead of into one list.
 _LONG_TEXT = 1_000_000
+# Characters of texts whose new matches are encoded together.
+_TOGETHER = 6_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,8 +51,14 @@ class Encoder(dict):
         self.ranks = ranks
         self.older: dict[str, bytes] = {}
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern)
+        # All pairs of tokens that join to a token, as first * size + second, with its rank.
+        self.size = max(ranks.values()) + 1
+        pairs = sorted((ranks[token[:i]] * self.size + ranks[token[i:]], rank) for token, rank in ranks.items()
+                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self.pairs, self.pair_ranks = np.array([*pairs, (np.iinfo(np.int64).max, -1)], dtype=np.int64).T.copy()
+        self.vocabulary = pa.array(map({rank: token for token, rank in ranks.items()}.get, range(self.size)), pa.binary())
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
 
     def __missing__(self, match: str) -> bytes:
         ids = self.older.get(match)
@@ -113,6 +125,94 @@ class Encoder(dict):
             i = after[i]
         return b"".join(parts)
 
+    def _pair_ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of tokens, -1 where they do not join or one is missing."""
+        pairs = first * self.size + second
+        places = np.searchsorted(self.pairs, pairs)
+        return np.where((self.pairs[places] == pairs) & (second >= 0), self.pair_ranks[places], -1)
+
+    def merge_together(self, matches: list[bytes]) -> list[bytes]:
+        """Packed ids of many short matches, merged through one queue.
+
+        As in ``merge``, the lowest rank in use comes next, but its bucket
+        holds positions in all matches.  Each match gives its leftmost one and
+        leaves the others for the next turn, so its own order is kept.
+        """
+        if not matches:
+            return []
+        owner = np.repeat(np.arange(len(matches)), [len(m) for m in matches])
+        none = len(owner)  # stands for the part before the first and after the last of a match
+        token = np.append(self.bytes[np.frombuffer(b"".join(matches), dtype=np.uint8)], -1)
+        same = owner[1:] == owner[:-1]
+        after, before = np.full(none + 1, none), np.full(none + 1, none)
+        after[:none - 1][same] = np.flatnonzero(same) + 1
+        before[1:none][same] = np.flatnonzero(same)
+        waiting = self._pair_ranks(token, token[after])
+        waiting[none] = -1
+        alive = np.ones(none, dtype=bool)
+        buckets, bits, summary = {}, {}, 0
+        changed = np.flatnonzero(waiting >= 0)
+        while True:
+            if len(changed):
+                ranks = waiting[changed]
+                order = np.argsort(ranks, kind="stable")
+                ranks, changed = ranks[order], changed[order]
+                edges = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist(), len(ranks)]
+                for rank, start, stop in zip(ranks[edges[:-1]].tolist(), edges[:-1], edges[1:]):
+                    if rank in buckets:
+                        buckets[rank].append(changed[start:stop])
+                    else:
+                        buckets[rank] = [changed[start:stop]]
+                        bits[rank >> 8] = bits.get(rank >> 8, 0) | 1 << (rank & 255)
+                        summary |= 1 << (rank >> 8)
+            if not summary:
+                break
+            word = (summary & -summary).bit_length() - 1
+            rank = (word << 8) + (bits[word] & -bits[word]).bit_length() - 1
+            bits[word] &= bits[word] - 1
+            if not bits[word]:
+                summary &= summary - 1
+            bucket = buckets.pop(rank)
+            at = bucket[0] if len(bucket) == 1 else np.unique(np.concatenate(bucket))
+            at = at[waiting[at] == rank]
+            first = np.ones(len(at), dtype=bool)
+            first[1:] = owner[at[1:]] != owner[at[:-1]]
+            later, at = at[~first], at[first]
+            middle = after[at]
+            end = after[middle]
+            after[at], before[end], token[at] = end, at, rank
+            alive[middle], waiting[middle] = False, -1
+            left = before[at]
+            left = left[left != none]
+            waiting[at] = self._pair_ranks(token[at], token[end])
+            waiting[left] = self._pair_ranks(token[left], token[after[left]])
+            changed = np.concatenate([at, left, later])
+            changed = changed[waiting[changed] >= 0]
+        packed = token[:none][alive].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(owner[alive], minlength=len(matches)))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of each text; matches that are new to the cache are encoded together."""
+        out, at = [], 0
+        while at < len(texts):
+            lists, size = [], 0
+            while at + len(lists) < len(texts) and size < _TOGETHER:
+                text = texts[at + len(lists)] or ""
+                size += len(text)
+                lists.append(self.split.findall(text) if len(text) <= _LONG_TEXT else None)
+            new = set().union(*filter(None, lists)).difference(self, self.older)
+            short = [(match, data) for match in new if len(data := match.encode("utf-8")) <= _CACHED_LENGTH]
+            found = dict(zip([match for match, _ in short], self.merge_together([data for _, data in short])))
+            if len(self) + len(found) > _CACHED:
+                self.older = dict(self)
+                self.clear()
+            self.update(found)
+            out += [self.encode(texts[at + i]) if matches is None else b"".join(map(self.__getitem__, matches))
+                    for i, matches in enumerate(lists)]
+            at += len(lists)
+        return out
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -122,8 +222,20 @@ class Encoder(dict):
             matches = (m.group() for m in self.split.finditer(text))
         return b"".join(map(self.__getitem__, matches))
 
-    def decode(self, ids: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I"))) if ids else b""
+    def decode_all(self, packed: pa.Array) -> pa.Array:
+        """The bytes of each text from its packed ids, taken from the vocabulary some megabytes at a time."""
+        parts, (data, offsets), at = [], text_bytes(packed), 0
+        while at < len(packed):
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + _TOGETHER, side="right")) - 1)
+            ids = np.frombuffer(data[offsets[at]:offsets[end]].tobytes(), dtype="<u4")
+            tokens = self.vocabulary.take(pa.array(ids))
+            if tokens.null_count:
+                raise ValueError("an id is not in the vocabulary")
+            joined, places = text_bytes(tokens)
+            edges = places[(offsets[at:end + 1] - offsets[at]) // 4]
+            parts.append(pa.array([joined[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()))
+            at = end
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
 
 class Tokenizer:
@@ -157,8 +269,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            encode = encoder().encode
-            return pa.array([encode(t.as_py()) for t in texts], type=pa.binary())
+            return pa.array(encoder().encode_all(texts.to_pylist()), type=pa.binary())
 
         return encode_texts.asNondeterministic()(text)
 
@@ -168,8 +279,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(packed: pa.Array) -> pa.Array:
-            decode = encoder().decode
-            return pa.array([decode(ids.as_py()) for ids in packed], type=pa.binary())
+            return encoder().decode_all(packed)
 
         return decode_ids.asNondeterministic()(ids)
 
