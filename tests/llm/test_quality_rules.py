@@ -62,3 +62,18 @@ def test_learning_finds_planted_rules():
     found = np.any([q._covered(rule, rows) for rule in rules], axis=0)
     assert (found == bad).mean() > 0.98
     assert q.learn_rules(rows, np.zeros(4000, dtype=bool)) == []
+
+
+def test_documents_without_words_are_judged(spark, odd):
+    """Every row gets its counts and a verdict that the reported rule explains."""
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").collect()}
+    rows = q.document_quality(spark, odd).collect()
+    assert {r.doc_id for r in rows} == set(docs) and any(r.n_words == 0 for r in rows)
+    rules = q.fit_quality_rules(spark.read.parquet(f"{odd}/documents.parquet"), spark.read.parquet(f"{odd}/labels.parquet"))
+    for r in rows:
+        if len(docs[r.doc_id] or "") < 2500:
+            assert r[1:6] == recount(docs[r.doc_id])
+        failed = r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words
+        assert r.base_failed == failed and r.kept == (not failed and r.quality_rule is None)
+        assert r.quality_rule is None or r.quality_rule <= len(rules)
+    assert any(r.kept for r in rows)
