@@ -9,17 +9,16 @@ from touchline.llm import line_dedup as d
 def test_documents_equal_recount(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     rows = docs.collect()
-    # The lines of each text, with the lengths that they have in it.
-    lines = lambda r: None if r.text is None else tuple(dict.fromkeys((x.strip(" \t\v\f\r"), len(x)) for x in r.text.split("\n")))
+    lines = lambda r: None if r.text is None else tuple(dict.fromkeys(x.strip(" \t\v\f\r") for x in r.text.split("\n")))
     distinct = {(r.source, lines(r)) for r in rows}
     pages, shared, counts = Counter(source for source, _ in distinct), Counter(), Counter()
     often = lambda counts, source, x: x and counts[source, x] >= 3 and counts[source, x] > 0.05 * pages[source]
     for source, found in distinct:
-        shared.update((source, x) for x, _ in found or ())
+        shared.update((source, x) for x in found or ())
     for source, found in distinct:
-        inside = [(x, size) for x, size in found or () if often(shared, source, x)]
-        if sum(size for _, size in inside) <= 0.5 * sum(size for _, size in found or ()):
-            counts.update((source, x) for x, _ in inside)
+        inside = [x for x in found or () if often(shared, source, x)]
+        if sum(map(len, inside)) <= 0.5 * sum(map(len, found or ())):
+            counts.update((source, x) for x in inside)
     got = {r.doc_id: r for r in d.clean_documents(docs, share=0.05, min_pages=3, frame=0.5).collect()}
     changed = 0
     for r in rows:

@@ -25,9 +25,17 @@ _BREAK = (r"(?is)</?(?:p|div|br|li|ul|ol|nav|tr|td|th|table|h[1-6]|article|secti
 
 
 def _keys(lines: Column) -> Column:
-    """Hashes of lines without outer white space; 0 for blank lines, which are never boilerplate."""
-    return F.transform(lines, lambda x: F.when(F.btrim(x, F.lit(_SPACE)) == "", F.lit(0).cast("bigint"))
-                       .otherwise(F.xxhash64(F.btrim(x, F.lit(_SPACE)))))
+    """Keys of lines without outer white space: 48 bits of hash, 16 of length; 0 for blank lines, never boilerplate."""
+
+    def key(line: Column) -> Column:
+        size = F.least(F.length(line), F.lit(65_535)).cast("bigint")
+        return F.when(line == "", F.lit(0).cast("bigint")).otherwise(F.xxhash64(line).bitwiseAND(F.lit(-65_536)).bitwiseOR(size))
+
+    return F.transform(F.transform(lines, lambda x: F.btrim(x, F.lit(_SPACE))), key)
+
+
+def _length(keys: Column) -> Column:
+    return F.aggregate(keys, F.lit(0).cast("bigint"), lambda total, key: total + key.bitwiseAND(F.lit(65_535)))
 
 
 def _site_lists(lines: DataFrame) -> DataFrame:
@@ -37,16 +45,14 @@ def _site_lists(lines: DataFrame) -> DataFrame:
 
 
 def boilerplate_lines(pages: DataFrame, site: str, lines: str, share: float, min_pages: int, frame: float) -> DataFrame:
-    """Hashes of the lines that at least ``min_pages`` pages and more than ``share`` of a site's pages hold.
+    """Keys of the lines that at least ``min_pages`` pages and more than ``share`` of a site's pages hold.
 
     Three pages are enough if they are over half of the site.  Pages of a site with the same lines are one page here.  A page of which
     more than ``frame`` consists of such lines is a near copy of others and
     does not count, so its text is not taken for boilerplate.  The result is
     persisted.
     """
-    sizes = F.transform(F.col(lines), lambda x: F.length(x))
-    own = pages.select(F.col(site).alias("site"), F.array_distinct(F.arrays_zip(_keys(F.col(lines)).alias("line"), sizes.alias("size")))
-                       .alias("lines")).distinct().persist()
+    own = pages.select(F.col(site).alias("site"), F.array_distinct(_keys(F.col(lines))).alias("keys")).distinct().persist()
     totals = own.groupBy("site").agg(F.count(F.lit(1)).alias("pages")).withColumnRenamed("site", "_site")
 
     def frequent(found: DataFrame) -> DataFrame:
@@ -56,12 +62,11 @@ def boilerplate_lines(pages: DataFrame, site: str, lines: str, share: float, min
         often = (F.col("count") >= min_pages) | (2 * F.col("count") > F.col("pages"))
         return joined.where(often & (F.col("count") > share * F.col("pages"))).select("site", "line").persist()
 
-    shared = frequent(own.select("site", F.explode("lines.line").alias("line")))
-    common = F.filter("lines", lambda x: F.array_contains("_common", x["line"]))
-    length = lambda items: F.aggregate(items, F.lit(0).cast("bigint"), lambda total, x: total + x["size"])
+    shared = frequent(own.select("site", F.explode("keys").alias("line")))
     framed = (own.join(_site_lists(shared), F.col("site").eqNullSafe(F.col("_site")))
-              .select("site", "lines", common.alias("common")).where(length("common") <= frame * length("lines")))
-    boilerplate = frequent(framed.select("site", F.explode("common.line").alias("line")))
+              .select("site", _length(F.col("keys")).alias("length"), F.array_intersect("keys", "_common").alias("common"))
+              .where(_length(F.col("common")) <= frame * F.col("length")))
+    boilerplate = frequent(framed.select("site", F.explode("common").alias("line")))
     boilerplate.count()
     shared.unpersist()
     own.unpersist()
