@@ -35,7 +35,7 @@ def test_encoder_equals_library():
         ids = encoder.encode(text)
         assert unpacked(ids) == reference.encode_ordinary(text), text[:40]
         assert encoder.decode_all(pa.array([ids], pa.binary())).to_pylist() == [text.encode()]
-    assert list(map(unpacked, encoder.encode_all([*texts, None]))) == [*map(reference.encode_ordinary, texts), []]
+    assert list(map(unpacked, encoder.encode_all(pa.array([*texts, None])))) == [*map(reference.encode_ordinary, texts), []]
 
 
 def test_lower_rank_first_then_leftmost():
@@ -59,7 +59,7 @@ def test_cache_generations(monkeypatch):
     assert unpacked(encoder.encode(text)) == reference.encode_ordinary(text)
     monkeypatch.setattr(bpe, "_TOGETHER", 30)
     for _ in range(2):
-        assert list(map(unpacked, encoder.encode_all([text, "new words", text]))) == [
+        assert list(map(unpacked, encoder.encode_all(pa.array([text, "new words", text])))) == [
             reference.encode_ordinary(t) for t in (text, "new words", text)]
 
 

@@ -34,7 +34,7 @@ _CACHED, _CACHED_LENGTH = 150_000, 48
 # Texts above this many characters are split lazily instead of into one list.
 _LONG_TEXT = 1_000_000
 # Characters of texts whose new matches are encoded together.
-_TOGETHER = 6_000_000
+_TOGETHER = 2_500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -140,11 +140,11 @@ class Encoder(dict):
         """
         if not matches:
             return []
-        owner = np.repeat(np.arange(len(matches)), [len(m) for m in matches])
+        owner = np.repeat(np.arange(len(matches), dtype=np.int32), [len(m) for m in matches])
         none = len(owner)  # stands for the part before the first and after the last of a match
         token = np.append(self.bytes[np.frombuffer(b"".join(matches), dtype=np.uint8)], -1)
         same = owner[1:] == owner[:-1]
-        after, before = np.full(none + 1, none), np.full(none + 1, none)
+        after, before = np.full(none + 1, none, dtype=np.int32), np.full(none + 1, none, dtype=np.int32)
         after[:none - 1][same] = np.flatnonzero(same) + 1
         before[1:none][same] = np.flatnonzero(same)
         waiting = self._pair_ranks(token, token[after])
@@ -192,13 +192,13 @@ class Encoder(dict):
         ends = (4 * np.cumsum(np.bincount(owner[alive], minlength=len(matches)))).tolist()
         return [packed[a:b] for a, b in zip([0, *ends[:-1]], ends)]
 
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
         """Packed ids of each text; matches that are new to the cache are encoded together."""
         out, at = [], 0
         while at < len(texts):
             lists, size = [], 0
             while at + len(lists) < len(texts) and size < _TOGETHER:
-                text = texts[at + len(lists)] or ""
+                text = texts[at + len(lists)].as_py() or ""
                 size += len(text)
                 lists.append(self.split.findall(text) if len(text) <= _LONG_TEXT else None)
             new = set().union(*filter(None, lists)).difference(self, self.older)
@@ -208,7 +208,7 @@ class Encoder(dict):
                 self.older = dict(self)
                 self.clear()
             self.update(found)
-            out += [self.encode(texts[at + i]) if matches is None else b"".join(map(self.__getitem__, matches))
+            out += [self.encode(texts[at + i].as_py()) if matches is None else b"".join(map(self.__getitem__, matches))
                     for i, matches in enumerate(lists)]
             at += len(lists)
         return out
@@ -269,7 +269,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            return pa.array(encoder().encode_all(texts.to_pylist()), type=pa.binary())
+            return pa.array(encoder().encode_all(texts), type=pa.binary())
 
         return encode_texts.asNondeterministic()(text)
 
