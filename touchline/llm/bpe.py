@@ -15,6 +15,7 @@ shards keep them; :func:`unpack_ids` turns them into an array column.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from heapq import heappop, heappush
 
@@ -52,13 +53,27 @@ class Encoder(dict):
         self.older: dict[str, bytes] = {}
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.split = regex.compile(pattern)
-        # All pairs of tokens that join to a token, as first * size + second, with its rank.
         self.size = max(ranks.values()) + 1
-        pairs = sorted((ranks[token[:i]] * self.size + ranks[token[i:]], rank) for token, rank in ranks.items()
-                       for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
-        self.pairs, self.pair_ranks = np.array([*pairs, (np.iinfo(np.int64).max, -1)], dtype=np.int64).T.copy()
-        self.vocabulary = pa.array(map({rank: token for token, rank in ranks.items()}.get, range(self.size)), pa.binary())
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+
+    # Workers that only decode never build the first two, others never the last.
+    @functools.cached_property
+    def byte_ids(self) -> np.ndarray:
+        return np.array([self.ranks[bytes([b])] for b in range(256)])
+
+    @functools.cached_property
+    def joins(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of tokens that join to a token, as first * size + second, in order, and their ranks."""
+        ranks = self.ranks
+        found = ((ranks[token[:i]] * self.size + ranks[token[i:]], rank) for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        pairs = np.fromiter(found, dtype=[("pair", np.int64), ("rank", np.int64)])
+        pairs = pairs[np.argsort(pairs["pair"])]
+        return np.append(pairs["pair"], np.iinfo(np.int64).max), np.append(pairs["rank"], -1)
+
+    @functools.cached_property
+    def vocabulary(self) -> pa.Array:
+        """The bytes of each id."""
+        return pa.array(map({rank: token for token, rank in self.ranks.items()}.get, range(self.size)), pa.binary())
 
     def __missing__(self, match: str) -> bytes:
         ids = self.older.get(match)
@@ -128,8 +143,9 @@ class Encoder(dict):
     def _pair_ranks(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Ranks of pairs of tokens, -1 where they do not join or one is missing."""
         pairs = first * self.size + second
-        places = np.searchsorted(self.pairs, pairs)
-        return np.where((self.pairs[places] == pairs) & (second >= 0), self.pair_ranks[places], -1)
+        known, ranks = self.joins
+        places = np.searchsorted(known, pairs)
+        return np.where((known[places] == pairs) & (second >= 0), ranks[places], -1)
 
     def merge_together(self, matches: list[bytes]) -> list[bytes]:
         """Packed ids of many short matches, merged through one queue.
@@ -142,7 +158,7 @@ class Encoder(dict):
             return []
         owner = np.repeat(np.arange(len(matches), dtype=np.int32), [len(m) for m in matches])
         none = len(owner)  # stands for the part before the first and after the last of a match
-        token = np.append(self.bytes[np.frombuffer(b"".join(matches), dtype=np.uint8)], -1)
+        token = np.append(self.byte_ids[np.frombuffer(b"".join(matches), dtype=np.uint8)], -1)
         same = owner[1:] == owner[:-1]
         after, before = np.full(none + 1, none, dtype=np.int32), np.full(none + 1, none, dtype=np.int32)
         after[:none - 1][same] = np.flatnonzero(same) + 1
