@@ -31,7 +31,7 @@ from touchline.llm.words import text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded matches kept per worker in each of two generations, and the longest match kept.
-_CACHED, _CACHED_LENGTH = 150_000, 48
+_CACHED, _CACHED_LENGTH = 50_000, 48
 # Texts above this many characters are split lazily instead of into one list.
 _LONG_TEXT = 1_000_000
 # Characters of texts whose new matches are encoded together.
