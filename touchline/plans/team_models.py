@@ -51,22 +51,22 @@ def team_clusters(spark: SparkSession, root: str) -> DataFrame:
     return _clustered(spark, root).select(*KEYS, "cluster")
 
 
-def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+def cluster_profiles(spark: SparkSession, root: str, clustered: DataFrame | None = None) -> DataFrame:
     """Team count and mean original measures of each cluster."""
-    c = _clustered(spark, root)
+    c = clustered or _clustered(spark, root)
     return c.groupBy("cluster").agg(F.count(F.lit(1)).alias("teams"),
                                     *[F.avg(m).alias(m) for m in TEAM_MEASURES])
 
 
-def cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+def cluster_sizes(spark: SparkSession, root: str, clustered: DataFrame | None = None) -> DataFrame:
     """Team seasons per cluster, ranked most frequent first (ties: smaller cluster first)."""
-    return profile.value_counts(_clustered(spark, root), "cluster", "teams").select(
+    return profile.value_counts(clustered or _clustered(spark, root), "cluster", "teams").select(
         "cluster", F.col("teams").cast("bigint"), "rank")
 
 
-def cluster_members(spark: SparkSession, root: str) -> DataFrame:
+def cluster_members(spark: SparkSession, root: str, clustered: DataFrame | None = None) -> DataFrame:
     """Team, league and country of every cluster member, in cluster order."""
-    c = _clustered(spark, root)
+    c = clustered or _clustered(spark, root)
     return c.select("cluster", "season", "team_url", "team_name", "league_name", "country_name").orderBy(
         "cluster", "season", "team_url")
 
@@ -119,7 +119,8 @@ def team_report(spark: SparkSession, root: str, path: str | None = None) -> Data
 
     With ``path`` the report is also written there, replacing the previous run's report.
     """
-    tp = team_profile
+    # One fit serves all sections on clusters.
+    tp, clustered = team_profile, _clustered(spark, root)
     sections = {
         "summary": (tp.team_measure_summary(spark, root), ["measure"]),
         "null_counts": (tp.team_null_counts(spark, root), ["column_name"]),
@@ -138,9 +139,9 @@ def team_report(spark: SparkSession, root: str, path: str | None = None) -> Data
         "pearson": (tp.value_pearson_test(spark, root), []),
         "spearman": (tp.value_spearman_test(spark, root), []),
         "elbow": (kmeans_elbow(spark, root), ["k"]),
-        "cluster_profiles": (cluster_profiles(spark, root), ["cluster"]),
-        "cluster_sizes": (cluster_sizes(spark, root), ["cluster"]),
-        "cluster_members": (cluster_members(spark, root), ["cluster", *KEYS]),
+        "cluster_profiles": (cluster_profiles(spark, root, clustered), ["cluster"]),
+        "cluster_sizes": (cluster_sizes(spark, root, clustered), ["cluster"]),
+        "cluster_members": (cluster_members(spark, root, clustered), ["cluster", *KEYS]),
         "pca_scores": (team_pca_scores(spark, root), KEYS),
         "predictions": (team_value_predictions(spark, root), KEYS),
         "model": (team_value_model(spark, root), ["term"]),
