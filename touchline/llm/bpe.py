@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from touchline.llm.words import text_bytes
+from touchline.llm.words import in_slices, text_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -299,6 +299,18 @@ class Tokenizer:
 
         return decode_ids.asNondeterministic()(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Packed ids of each whole text and the bytes they decode to, by one worker instead of one for each way."""
+        encoder = self._encoder()
+
+        @F.arrow_udf("struct<ids: binary, decoded: binary>")
+        @in_slices
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = pa.array(encoder().encode_all(texts), type=pa.binary())
+            return pa.StructArray.from_arrays([ids, encoder().decode_all(ids)], ["ids", "decoded"])
+
+        return encode_and_decode.asNondeterministic()(text)
+
 
 @F.arrow_udf(ArrayType(IntegerType()))
 def unpack_ids(packed: pa.Array) -> pa.Array:
@@ -326,7 +338,6 @@ def document_token_digests(spark: SparkSession, root: str, vocabulary: str | Non
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokenizer = Tokenizer(spark, vocabulary)
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    encoded = docs.select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    both = encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    both = docs.select("doc_id", tokenizer.round_trip(F.col("text")).alias("both")).select("doc_id", "both.*")
     return both.select("doc_id", F.expr("cast(length(ids) / 4 as bigint)").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
