@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from touchline.llm import classlm as c
 
 
-@pytest.mark.parametrize("vocabulary", [100_000, 300])
-def test_scores(spark, odd, monkeypatch, vocabulary):
-    monkeypatch.setattr(c, "VOCABULARY", vocabulary)
+@pytest.mark.parametrize("frequent", [100_000, 300])
+def test_scores(spark, odd, monkeypatch, frequent):
+    monkeypatch.setattr(c, "FREQUENT", frequent)
     texts = {r.doc_id: (r.text or "").encode().lower().split() + [0] for r in
              spark.read.parquet(f"{odd}/documents.parquet").collect()}
     held = {k: zlib.crc32(str(k).encode()) % 5 == 1 for k in texts}
@@ -33,6 +33,42 @@ def test_scores(spark, odd, monkeypatch, vocabulary):
     assert gain > 0.1
 
 
+def test_class_model_against_plain_computation(spark, monkeypatch):
+    monkeypatch.setattr(c, "FREQUENT", 6)
+    monkeypatch.setattr(c, "SEED_WORDS", 4)
+    learned = []
+    learn = c.learn_classes
+    monkeypatch.setattr(c, "learn_classes", lambda *args: learned.append(learn(*args)) or learned[0])
+    rng = np.random.default_rng(5)
+    names = [f"w{i}" for i in range(40)]
+    texts = [" ".join(names[min(39, int(x))] for x in rng.exponential(7, rng.integers(0, 30))) for _ in range(60)]
+    texts += ["never seen w0 before w1", "", "W0 w0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in c.score_documents(docs, F.col("doc_id") >= 50).collect()}
+
+    frequent, words, _ = learned[0]
+    hashes = lambda text: [int(h) for h in c.tokens(c.pa.array([text.encode()]))[0].view(np.int64)]
+    classes = {r.key: r["class"] for r in words.collect()}
+    near = set(frequent.words.view(np.int64).tolist()) - {int(c.END)}
+    assert len(near) == 6 and len(classes) > 30 and {classes[w] for w in classes} == {*range(frequent.size), frequent.size}
+    train = [hashes(t) for t in texts[:50]]
+    count = Counter(w for t in train for w in t)
+    once = [w for w in count if count[w] == 1]
+    contexts = lambda t: ["start"] + [classes[w] if w in near else "other" for w in t[:-1]]
+    steps = Counter((classes[w], b) for t in train for w, b in zip(t, contexts(t)))
+    steps.update(("unseen", b) for t in train for w, b in zip(t, contexts(t)) if w in once)
+    kinds = [*range(frequent.size + 1), "unseen"]
+    for i, text in enumerate(texts):
+        want, t = 0.0, hashes(text)
+        for w, b in zip(t, contexts(t)):
+            kind = classes.get(w, "unseen")
+            share = count[w] / sum(count[v] for v in count if classes[v] == kind) if w in count else 1 / (len(once) + 1)
+            overall = (sum(n for (k, _), n in steps.items() if k == kind) + 0.5) / (steps.total() + 0.5 * len(kinds))
+            seen = sum(steps[k, b] for k in kinds)
+            want += math.log10((steps[kind, b] + c.PRIOR * overall) / (seen + c.PRIOR) * share)
+        assert got[i] == pytest.approx(want)
+
+
 def test_exchange_finds_planted_classes():
     rng = np.random.default_rng(0)
     planted = rng.integers(0, 3, 60)

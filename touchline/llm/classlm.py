@@ -1,33 +1,36 @@
 """Scoring texts with a class-based n-gram model.
 
-The probability of a token is that of its class after the class of the last
-frequent word before it, times that of the token within its class.  Classes
-of the frequent words come from exchange clustering: words move, one at a
-time, to the class that makes the training text most likely.  The other
-vocabulary words then join the class that their contexts make most likely,
-and all remaining words share one class, whose counts stay in a table that is
-joined, not broadcast.
+The probability of a token is that of its class after the class of the word
+before it, times that of the token within its class.  Classes start from an
+exchange clustering of the most frequent words: words move, one at a time, to
+the class that makes the training text most likely.  Then every other word of
+the training text moves to the class that its own contexts make most likely,
+by counts per word and context that Spark groups.  The number of classes is
+the cube root of that of the words, so the model grows with the corpus.
+
+Tasks hold the classes of the most frequent words only; those of all others
+stay in a table that is joined.  As contexts, these others count as one class.
+Words that training lacks share the probability of words seen once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.words import hashed_words, in_slices
+from touchline.llm.words import hashed_words, in_slices, mix
 from touchline.session import ensure_checkpoint_dir
 
-CLASSES = 24
-CORE_WORDS = 1200  # clustered by exchange
-VOCABULARY = 100_000  # words with a class of their own choice; the model that tasks hold is about 3 MB
+SEED_WORDS = 1200  # clustered by exchange, one at a time
+FREQUENT = 1 << 18  # words whose classes tasks hold, about 7 MB; all others are joined
+GROWTH = 1 / 3  # there are as many classes as words to this power
+PRIOR = 100  # how many tokens the overall shares of classes weigh in each context
 END = np.uint64(1)
-END_CLASS, RARE_CLASS = CLASSES, CLASSES + 1
-START = CLASSES  # as a context; the end token is never one
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,50 +43,48 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 @dataclass
-class Vocabulary:
-    """Frequent words by hash, with their counts and, once learned, classes; the core comes first by rank."""
+class Frequent:
+    """Frequent words by hash, the end token among them, with counts and classes (-1: none yet).
+
+    With ``size`` classes, class ``size`` is the end and ``size + 1`` all unseen
+    words; as contexts, these two numbers are the start and all other words.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    rank: np.ndarray
-    classes: np.ndarray | None = None
-    log_share: np.ndarray | None = None  # of the word within its class
-    log_step: np.ndarray | None = field(default=None)  # of a class after a context
+    classes: np.ndarray
+    size: int
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Places in the vocabulary; -1 for other words."""
+        """Places of words; -1 for others."""
         places = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[places] == hashes, places, -1)
 
-    def previous_core(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each token, the place of the last core word before it in its text, or -1."""
-        core = (places >= 0) & (self.rank[places] < CORE_WORDS)
-        last = np.maximum.accumulate(np.where(core, np.arange(len(places)), -1))
-        last = np.concatenate([[-1], last[:-1]])
-        starts = np.repeat(bounds[:-1], np.diff(bounds))
-        return np.where(last >= starts, places[last], -1)
-
     def contexts(self, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        before = self.previous_core(places, bounds)
-        return np.where(before >= 0, self.classes[before], START)
+        """The class of the word before each token."""
+        classes = np.where(places >= 0, self.classes[places], -1)
+        before = np.roll(np.where(classes >= 0, classes, self.size + 1), 1)
+        before[bounds[:-1]] = self.size
+        return before
 
 
-def _count(docs: DataFrame, keys) -> DataFrame:
-    """Sum what ``keys(batch of texts)`` yields, (value, count) arrays, over all of ``docs``."""
+def _count(docs: DataFrame, keys: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """How often each pair (key, context) occurs that ``keys(texts)`` yields, over all of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, counts = keys(batch.column("text"))
-            yield pa.record_batch([pa.array(values.astype(np.int64)), pa.array(counts.astype(np.int64))], ["key", "n"])
-
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-
+            key, context = keys(batch.column("text"))
+            key = key.astype(np.uint64)
+            _, first, n = np.unique(mix(key + mix(context.astype(np.uint64) + np.uint64(1))),
+                                    return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(key[first].view(np.int64)), pa.array(context[first].astype(np.int32)),
+                                   pa.array(n.astype(np.int64))], ["key", "context", "n"])
 
-def _pairs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
+    counted = docs.select("text").mapInArrow(count, "key long, context int, n long")
+    return counted.groupBy("key", "context").agg(F.sum("n").alias("n"))
 
 
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 12) -> np.ndarray:
+def exchange_classes(pairs: np.ndarray, classes: int, passes: int = 12) -> np.ndarray:
     """Cluster words by their bigram counts ``pairs[before, after]``, most frequent word first.
 
     Each word in turn goes to the class with the highest likelihood of the
@@ -125,54 +126,99 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, passes: int = 12
     return assigned
 
 
-def learn_classes(train: DataFrame, counts: DataFrame) -> tuple[Vocabulary, float]:
-    """The vocabulary with classes and probabilities, and the training tokens of the rare class."""
-    top = counts.where(F.col("key") != int(END)).orderBy(F.desc("n"), "key").limit(VOCABULARY).toArrow()
+def count_contexts(train: DataFrame, frequent: Frequent, others: bool) -> DataFrame:
+    """Per word (key) its count n and the list ``seen`` of its contexts; ``others``: also of words not in ``frequent``."""
+
+    def keys(texts: pa.Array):
+        found, bounds = tokens(texts)
+        places = frequent.find(found)
+        context = frequent.contexts(places, bounds)
+        return (found, context) if others else (found[places >= 0], context[places >= 0])
+
+    return (_count(train, keys).groupBy("key")
+            .agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seen")).checkpoint())
+
+
+def class_of(frequent: Frequent, steps: np.ndarray | None = None) -> Column:
+    """The class of a word in ``frequent``; for others the one that best fits their contexts, or -1 without ``steps``."""
+    size = frequent.size
+    if steps is not None:
+        steps = steps[:size]
+        fit = np.log((steps + 0.5) / (steps + 0.5).sum(axis=0)) - np.log((steps.sum(axis=1) + 1) / (steps.sum() + size))[:, None]
+
+    @F.arrow_udf("int")
+    def classes(keys: pa.Array, seen: pa.Array) -> pa.Array:
+        places = frequent.find(keys.to_numpy(zero_copy_only=False).view(np.uint64))
+        found = np.where(places >= 0, frequent.classes[places], -1)
+        if steps is not None and len(keys):
+            pairs = seen.flatten()
+            context, n = (pairs.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            cells = np.repeat(np.arange(len(keys)), seen.value_lengths().to_numpy(zero_copy_only=False)) * (size + 2) + context
+            counts = np.bincount(cells, n, minlength=len(keys) * (size + 2)).reshape(len(keys), -1)
+            found = np.where(found >= 0, found, (counts @ fit.T).argmax(axis=1))
+        return pa.array(found.astype(np.int32))
+
+    return classes("key", "seen")
+
+
+def class_steps(words: DataFrame, size: int) -> np.ndarray:
+    """How often each class follows each context; unseen words count as often as words seen once."""
+    pairs = words.where("class >= 0").select("class", (F.col("n") == 1).cast("long").alias("once"), F.inline("seen"))
+    table = pairs.groupBy("class", "context").agg(F.sum("n").alias("n"), F.sum("once").alias("once")).toArrow()
+    steps = np.zeros((size + 2, size + 2))
+    at = table["class"].to_numpy(), table["context"].to_numpy()
+    steps[at] = table["n"].to_numpy()
+    np.add.at(steps[size + 1], at[1], table["once"].to_numpy())
+    return steps
+
+
+def smoothed(steps: np.ndarray) -> np.ndarray:
+    """Probability of each class after each context; what a context has seen little of comes near the overall shares."""
+    overall = (steps.sum(axis=1, keepdims=True) + 0.5) / (steps.sum() + 0.5 * len(steps))
+    return (steps + PRIOR * overall) / (steps.sum(axis=0) + PRIOR)
+
+
+def seed_classes(train: DataFrame, counts: DataFrame, distinct: int) -> Frequent:
+    """The frequent words, of which the first ones have classes from exchange clustering."""
+    top = counts.where(F.col("key") != int(END)).orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
     words = np.concatenate([top["key"].to_numpy().view(np.uint64), [END]])
     order = np.argsort(words)
     rank = np.concatenate([np.arange(top.num_rows), [1 << 30]])[order]
-    vocabulary = Vocabulary(words[order], np.concatenate([top["n"].to_numpy(), [0]])[order].astype(float), rank)
+    size = max(1, round(distinct ** GROWTH))
+    frequent = Frequent(words[order], np.concatenate([top["n"].to_numpy(), [0]])[order].astype(float),
+                        np.full(len(words), -1), size)
+    seeds = min(SEED_WORDS, top.num_rows)
 
-    def core_pairs(texts: pa.Array):
+    def seed_pairs(texts: pa.Array):
         found, bounds = tokens(texts)
-        places = vocabulary.find(found)
-        before = vocabulary.previous_core(places, bounds)
-        both = (before >= 0) & (places >= 0) & (vocabulary.rank[places] < CORE_WORDS)
-        return _pairs(vocabulary.rank[before[both]] * CORE_WORDS + vocabulary.rank[places[both]])
-
-    table = _count(train, core_pairs).toArrow()
-    size = min(CORE_WORDS, top.num_rows)
-    pairs = np.zeros((CORE_WORDS, CORE_WORDS))
-    pairs.ravel()[table["key"].to_numpy()] = table["n"].to_numpy()
-    core = exchange_classes(pairs[:size, :size])
-    vocabulary.classes = np.full(len(words), RARE_CLASS)
-    inside = rank < CORE_WORDS
-    vocabulary.classes[inside] = core[rank[inside]]
-
-    def context_counts(texts: pa.Array):
-        found, bounds = tokens(texts)
-        places = vocabulary.find(found)
-        return _pairs((places + 1) * (CLASSES + 1) + vocabulary.contexts(places, bounds))
-
-    table = _count(train, context_counts).toArrow()
-    seen = np.zeros((len(words) + 1, CLASSES + 1))
-    seen.ravel()[table["key"].to_numpy()] = table["n"].to_numpy()
-    rare, seen = seen[0], seen[1:]
-    steps = np.stack([seen[vocabulary.classes == c].sum(axis=0) for c in range(CLASSES)])
-    other = ~inside & (vocabulary.words != END)
-    likely = np.log((steps + 0.5) / (steps + 0.5).sum(axis=0)) - np.log((steps.sum(axis=1) + 1) / (steps.sum() + CLASSES))[:, None]
-    vocabulary.classes[other] = (seen[other] @ likely.T).argmax(axis=1)
-    vocabulary.classes[vocabulary.words == END] = END_CLASS
-    steps = np.stack([seen[vocabulary.classes == c].sum(axis=0) for c in range(CLASSES + 1)] + [rare])
-    vocabulary.log_step = np.log10((steps + 0.5) / (steps + 0.5).sum(axis=0))
-    totals = np.bincount(vocabulary.classes, seen.sum(axis=1), minlength=CLASSES + 2)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        vocabulary.log_share = np.where(vocabulary.words == END, 0.0,
-                                        np.log10(vocabulary.counts / totals[vocabulary.classes]))
-    return vocabulary, float(rare.sum())
-
-
-def score_documents(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text") -> DataFrame:
+        places = frequent.find(found)
+        ranks = np.where(places >= 0, rank[places], 1 << 30)
+        both = (ranks[1:] < seeds) & (ranks[:-1] < seeds)  # an end lies between two texts
+        return ranks[1:][both], ranks[:-1][both]
+
+    table = _count(train, seed_pairs).toArrow()
+    pairs = np.zeros((seeds, seeds))
+    pairs[table["context"].to_numpy(), table["key"].to_numpy()] = table["n"].to_numpy()
+    inside = rank < seeds
+    frequent.classes[inside] = exchange_classes(pairs, size)[rank[inside]]
+    frequent.classes[frequent.words == END] = size
+    return frequent
+
+
+def learn_classes(train: DataFrame, counts: DataFrame, distinct: int) -> tuple[Frequent, DataFrame, np.ndarray]:
+    """The frequent words with their classes, all words as (key, n, class), and how often classes follow contexts."""
+    frequent = seed_classes(train, counts, distinct)
+    near = count_contexts(train, frequent, others=False)
+    steps = class_steps(near.withColumn("class", class_of(frequent)), frequent.size)
+    chosen = near.select("key", class_of(frequent, steps).alias("class")).toArrow()
+    frequent.classes[frequent.find(chosen["key"].to_numpy().view(np.uint64))] = chosen["class"].to_numpy()
+    every = count_contexts(train, frequent, others=True)
+    steps = class_steps(every.withColumn("class", class_of(frequent)), frequent.size)
+    words = every.withColumn("class", class_of(frequent, steps))
+    return frequent, words.select("key", "n", "class"), class_steps(words, frequent.size)
+
+
+def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text with a model learned from the rows where ``held_out`` is false.
 
     Returns the key, held_out, n_tokens, n_known (tokens seen in training),
@@ -184,45 +230,56 @@ def score_documents(docs: DataFrame, held_out, key: str = "doc_id", text: str =
     ensure_checkpoint_dir(spark)
     docs = docs.select(F.col(key).alias("id"), held_out.alias("held_out"), F.col(text).cast("binary").alias("text"))
     train = docs.where(~F.col("held_out"))
-    counts = _count(train, lambda texts: _pairs(tokens(texts)[0].view(np.int64))).checkpoint()
-    total, distinct, ends = counts.agg(F.sum("n"), F.count(F.lit(1)),
-                                       F.sum(F.when(F.col("key") == int(END), F.col("n")))).first()
-    total, ends = total or 0, ends or 0
-    vocabulary, rare_tokens = learn_classes(train, counts)
-    vocabulary.counts[vocabulary.words == END] = ends
-    spread = np.log10(total + 0.5 * (distinct + 1))
-    rare_words = max(0, distinct - len(vocabulary.words) + (ends == 0))
-    rare_spread = float(np.log10(rare_tokens + 0.5 * (rare_words + 1)))
-    model = spark.sparkContext.broadcast(vocabulary)
-
-    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<bigint>>")
+
+    def all_tokens(texts: pa.Array):
+        found, _ = tokens(texts)
+        return found, np.zeros(len(found), dtype=np.int32)
+
+    counts = _count(train, all_tokens).select("key", "n").checkpoint()
+    total, distinct, once, ends = counts.agg(
+        F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.sum(F.when(F.col("key") == int(END), F.col("n")))).first()
+    total = total or 0
+    frequent, words, steps = learn_classes(train, counts, distinct)
+    frequent.counts[frequent.words == END] = ends or 0
+    spread = float(np.log10(total + 0.5 * (distinct + 1)))
+    # What a word adds apart from the logarithm of its own count, by class and context.
+    sizes = steps.sum(axis=1)
+    sizes[frequent.size], sizes[frequent.size + 1] = max(1, ends or 0), once + 1
+    value = np.log10(smoothed(steps)) - np.log10(np.maximum(sizes, 1))[:, None]
+    model = spark.sparkContext.broadcast((frequent, value))
+
+    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, score: double,"
+                 " others: array<struct<key: bigint, context: int>>>")
     @in_slices
     def score(texts: pa.Array) -> pa.Array:
-        vocabulary = model.value
+        frequent, value = model.value
         found, bounds = tokens(texts)
-        places = vocabulary.find(found)
-        known = places >= 0
-        classes = np.where(known, vocabulary.classes[places], RARE_CLASS)
-        steps = vocabulary.log_step[classes, vocabulary.contexts(places, bounds)]
-        shares = np.where(known, vocabulary.log_share[places], 0.0)
-        shares[~np.isfinite(shares)] = 0.0
-        base = np.where(known, np.log10(vocabulary.counts + 0.5)[places] - spread, 0.0)
-        sums = lambda x: np.add.reduceat(x, bounds[:-1]) if len(bounds) > 1 else np.empty(0)
-        seen = known & (vocabulary.counts[places] > 0)
+        places = frequent.find(found)
+        known, context = places >= 0, frequent.contexts(places, bounds)
+        count = frequent.counts[places]
+        base = np.where(known, np.log10(count + 0.5) - spread, 0.0)
+        scores = np.where(known, value[frequent.classes[places], context] + np.log10(np.maximum(count, 1)), 0.0)
+        sums = lambda x: np.add.reduceat(x, bounds[:-1]) if len(bounds) > 1 else x[:0]
         offsets = np.concatenate([[0], np.cumsum(sums((~known).astype(np.int64)))]).astype(np.int32)
-        rare = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found[~known].view(np.int64)))
+        others = pa.StructArray.from_arrays([pa.array(found[~known].view(np.int64)), pa.array(context[~known].astype(np.int32))],
+                                            ["key", "context"])
         return pa.StructArray.from_arrays(
-            [pa.array(np.diff(bounds)), pa.array(sums(seen.astype(np.int64)), pa.int64()), pa.array(sums(base), pa.float64()),
-             pa.array(sums(steps + shares), pa.float64()), rare], ["n_tokens", "n_known", "base", "score", "rare"])
+            [pa.array(np.diff(bounds)), pa.array(sums((known & (count > 0)).astype(np.int64))), pa.array(sums(base)),
+             pa.array(sums(scores)), pa.ListArray.from_arrays(pa.array(offsets), others)],
+            ["n_tokens", "n_known", "base", "score", "others"])
 
     scored = (docs.select("id", "held_out", score.asNondeterministic()("text").alias("s")).select("id", "held_out", "s.*")
               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    count = F.coalesce(F.col("n"), F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left").groupBy("row")
-            .agg(F.count("n").alias("more_known"), F.sum(F.log10(count + 0.5) - float(spread)).alias("more_base"),
-                 F.sum(F.log10(count + 0.5) - rare_spread).alias("more_score")))
+    grid = np.indices(value.shape).reshape(2, -1)
+    values = spark.createDataFrame(pa.table({"class": grid[0], "context": grid[1], "value": value.ravel()}))
+    count = F.coalesce("n", F.lit(0))
+    others = (scored.select("row", F.inline("others")).join(words, "key", "left")
+              .withColumn("class", F.coalesce("class", F.lit(frequent.size + 1)))
+              .join(F.broadcast(values), ["class", "context"]).groupBy("row")
+              .agg(F.count("n").alias("more_known"), F.sum(F.log10(count + 0.5) - spread).alias("more_base"),
+                   F.sum(F.col("value") + F.log10(F.greatest(count, F.lit(1)))).alias("more_score")))
     more = lambda name, extra: (F.col(name) + F.coalesce(extra, F.lit(0))).alias(name)
-    return (scored.drop("rare").join(rare, "row", "left")
+    return (scored.drop("others").join(others, "row", "left")
             .select(F.col("id").alias(key), "held_out", "n_tokens", more("n_known", "more_known"),
                     F.lit(total).cast("bigint").alias("train_tokens"), more("base", "more_base").alias("base_score"),
                     more("score", "more_score")))
