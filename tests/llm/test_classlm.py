@@ -49,6 +49,7 @@ def test_class_model_against_plain_computation(spark, monkeypatch):
     frequent, words, _ = learned[0]
     hashes = lambda text: [int(h) for h in c.tokens(c.pa.array([text.encode()]))[0].view(np.int64)]
     classes = {r.key: r["class"] for r in words.collect()}
+    classes.update(zip(frequent.words.view(np.int64).tolist(), frequent.classes.tolist()))
     near = set(frequent.words.view(np.int64).tolist()) - {int(c.END)}
     assert len(near) == 6 and len(classes) > 30 and {classes[w] for w in classes} == {*range(frequent.size), frequent.size}
     train = [hashes(t) for t in texts[:50]]

@@ -69,19 +69,22 @@ class Frequent:
 
 
 def _count(docs: DataFrame, keys: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """How often each pair (key, context) occurs that ``keys(texts)`` yields, over all of ``docs``."""
+    """How often (n) each pair (key, context) occurs that ``keys(texts)`` yields, for some megabytes of texts at a time."""
+
+    @in_slices
+    def count_slice(texts: pa.Array) -> pa.Array:
+        key, context = keys(texts)
+        key = key.astype(np.uint64)
+        _, first, n = np.unique(mix(key + mix(context.astype(np.uint64) + np.uint64(1))),
+                                return_index=True, return_counts=True)
+        return pa.StructArray.from_arrays([pa.array(key[first].view(np.int64)), pa.array(context[first].astype(np.int32)),
+                                           pa.array(n.astype(np.int64))], ["key", "context", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            key, context = keys(batch.column("text"))
-            key = key.astype(np.uint64)
-            _, first, n = np.unique(mix(key + mix(context.astype(np.uint64) + np.uint64(1))),
-                                    return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(key[first].view(np.int64)), pa.array(context[first].astype(np.int32)),
-                                   pa.array(n.astype(np.int64))], ["key", "context", "n"])
+            yield pa.RecordBatch.from_struct_array(count_slice(batch.column("text")))
 
-    counted = docs.select("text").mapInArrow(count, "key long, context int, n long")
-    return counted.groupBy("key", "context").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "key long, context int, n long")
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, passes: int = 12) -> np.ndarray:
@@ -127,16 +130,18 @@ def exchange_classes(pairs: np.ndarray, classes: int, passes: int = 12) -> np.nd
 
 
 def count_contexts(train: DataFrame, frequent: Frequent, others: bool) -> DataFrame:
-    """Per word (key) its count n and the list ``seen`` of its contexts; ``others``: also of words not in ``frequent``."""
+    """Per word (key) its count n and the list ``seen`` of its contexts; with ``others``, for words not in ``frequent``."""
 
     def keys(texts: pa.Array):
         found, bounds = tokens(texts)
         places = frequent.find(found)
-        context = frequent.contexts(places, bounds)
-        return (found, context) if others else (found[places >= 0], context[places >= 0])
+        wanted = (places < 0) == others
+        return found[wanted], frequent.contexts(places, bounds)[wanted]
 
-    return (_count(train, keys).groupBy("key")
-            .agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seen")).checkpoint())
+    counted = _count(train, keys)
+    if not others:  # the others are too rare for their partial counts to matter, so these are listed as they are
+        counted = counted.groupBy("key", "context").agg(F.sum("n").alias("n"))
+    return counted.groupBy("key").agg(F.sum("n").alias("n"), F.collect_list(F.struct("context", "n")).alias("seen")).checkpoint()
 
 
 def class_of(frequent: Frequent, steps: np.ndarray | None = None) -> Column:
@@ -161,6 +166,23 @@ def class_of(frequent: Frequent, steps: np.ndarray | None = None) -> Column:
     return classes("key", "seen")
 
 
+def frequent_steps(train: DataFrame, frequent: Frequent) -> np.ndarray:
+    """How often the classes of ``frequent`` follow each context, as ``class_steps`` does for words in a table."""
+
+    def keys(texts: pa.Array):
+        found, bounds = tokens(texts)
+        places = frequent.find(found)
+        context = frequent.contexts(places, bounds)
+        once = (places >= 0) & (frequent.counts[places] == 1)
+        classes = np.concatenate([frequent.classes[places[places >= 0]], np.full(once.sum(), frequent.size + 1)])
+        return classes, np.concatenate([context[places >= 0], context[once]])
+
+    table = _count(train, keys).groupBy("key", "context").agg(F.sum("n").alias("n")).toArrow()
+    steps = np.zeros((frequent.size + 2, frequent.size + 2))
+    steps[table["key"].to_numpy(), table["context"].to_numpy()] = table["n"].to_numpy()
+    return steps
+
+
 def class_steps(words: DataFrame, size: int) -> np.ndarray:
     """How often each class follows each context; unseen words count as often as words seen once."""
     pairs = words.where("class >= 0").select("class", (F.col("n") == 1).cast("long").alias("once"), F.inline("seen"))
@@ -178,14 +200,14 @@ def smoothed(steps: np.ndarray) -> np.ndarray:
     return (steps + PRIOR * overall) / (steps.sum(axis=0) + PRIOR)
 
 
-def seed_classes(train: DataFrame, counts: DataFrame, distinct: int) -> Frequent:
+def seed_classes(train: DataFrame, counts: DataFrame, distinct: int, ends: int) -> Frequent:
     """The frequent words, of which the first ones have classes from exchange clustering."""
     top = counts.where(F.col("key") != int(END)).orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
     words = np.concatenate([top["key"].to_numpy().view(np.uint64), [END]])
     order = np.argsort(words)
     rank = np.concatenate([np.arange(top.num_rows), [1 << 30]])[order]
     size = max(1, round(distinct ** GROWTH))
-    frequent = Frequent(words[order], np.concatenate([top["n"].to_numpy(), [0]])[order].astype(float),
+    frequent = Frequent(words[order], np.concatenate([top["n"].to_numpy(), [ends]])[order].astype(float),
                         np.full(len(words), -1), size)
     seeds = min(SEED_WORDS, top.num_rows)
 
@@ -196,7 +218,7 @@ def seed_classes(train: DataFrame, counts: DataFrame, distinct: int) -> Frequent
         both = (ranks[1:] < seeds) & (ranks[:-1] < seeds)  # an end lies between two texts
         return ranks[1:][both], ranks[:-1][both]
 
-    table = _count(train, seed_pairs).toArrow()
+    table = _count(train, seed_pairs).groupBy("key", "context").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros((seeds, seeds))
     pairs[table["context"].to_numpy(), table["key"].to_numpy()] = table["n"].to_numpy()
     inside = rank < seeds
@@ -205,17 +227,16 @@ def seed_classes(train: DataFrame, counts: DataFrame, distinct: int) -> Frequent
     return frequent
 
 
-def learn_classes(train: DataFrame, counts: DataFrame, distinct: int) -> tuple[Frequent, DataFrame, np.ndarray]:
-    """The frequent words with their classes, all words as (key, n, class), and how often classes follow contexts."""
-    frequent = seed_classes(train, counts, distinct)
+def learn_classes(train: DataFrame, counts: DataFrame, distinct: int, ends: int) -> tuple[Frequent, DataFrame, np.ndarray]:
+    """The frequent words with their classes, all others as (key, n, class), and how often classes follow contexts."""
+    frequent = seed_classes(train, counts, distinct, ends)
     near = count_contexts(train, frequent, others=False)
     steps = class_steps(near.withColumn("class", class_of(frequent)), frequent.size)
     chosen = near.select("key", class_of(frequent, steps).alias("class")).toArrow()
     frequent.classes[frequent.find(chosen["key"].to_numpy().view(np.uint64))] = chosen["class"].to_numpy()
-    every = count_contexts(train, frequent, others=True)
-    steps = class_steps(every.withColumn("class", class_of(frequent)), frequent.size)
-    words = every.withColumn("class", class_of(frequent, steps))
-    return frequent, words.select("key", "n", "class"), class_steps(words, frequent.size)
+    steps = frequent_steps(train, frequent)
+    others = count_contexts(train, frequent, others=True).withColumn("class", class_of(frequent, steps))
+    return frequent, others.select("key", "n", "class"), steps + class_steps(others, frequent.size)
 
 
 def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -235,16 +256,15 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
         found, _ = tokens(texts)
         return found, np.zeros(len(found), dtype=np.int32)
 
-    counts = _count(train, all_tokens).select("key", "n").checkpoint()
+    counts = _count(train, all_tokens).groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     total, distinct, once, ends = counts.agg(
         F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.sum(F.when(F.col("key") == int(END), F.col("n")))).first()
-    total = total or 0
-    frequent, words, steps = learn_classes(train, counts, distinct)
-    frequent.counts[frequent.words == END] = ends or 0
+    total, ends = total or 0, ends or 0
+    frequent, words, steps = learn_classes(train, counts, distinct, ends)
     spread = float(np.log10(total + 0.5 * (distinct + 1)))
     # What a word adds apart from the logarithm of its own count, by class and context.
     sizes = steps.sum(axis=1)
-    sizes[frequent.size], sizes[frequent.size + 1] = max(1, ends or 0), once + 1
+    sizes[frequent.size], sizes[frequent.size + 1] = ends, once + 1
     value = np.log10(smoothed(steps)) - np.log10(np.maximum(sizes, 1))[:, None]
     model = spark.sparkContext.broadcast((frequent, value))
 
