@@ -1,5 +1,6 @@
 """Archives: exact round trips, revisits, and lookups that cross index blocks."""
 
+import glob
 import gzip
 import hashlib
 
@@ -82,3 +83,14 @@ def test_empty_table(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archive(pages, f"{scratch_dir}/none")
     assert warc.find_captures(pages.select(warc.url_key(F.col("url")).alias("url_key")), f"{scratch_dir}/none").count() == 0
+
+
+def test_one_page_id_with_two_payloads(spark, scratch_dir):
+    """Pages made up for the test: page 1 holds a copy of page 2 and, in another row, a text of its own."""
+    copy, own = "c" * 1500, "o" * 1500
+    pages = spark.createDataFrame([(1, "http://a.example/1", copy), (1, "http://a.example/1", own), (2, "http://a.example/2", copy)],
+                                  "page_id long, url string, html string")
+    folder = f"{scratch_dir}/archive"
+    warc.write_archive(pages, folder)
+    stored = b"".join(gzip.decompress(open(f, "rb").read()) for f in glob.glob(f"{folder}/records-*.warc.gz"))
+    assert stored.count(own.encode()) == 1 and stored.count(copy.encode()) == 1

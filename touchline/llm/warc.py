@@ -108,7 +108,8 @@ def parse_record(data: bytes) -> tuple:
 def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z") -> None:
     """Write ``pages`` (page_id, url, html) as archive files with their index below ``folder``, which must be new.
 
-    Of equal payloads, the one with the largest page_id is kept.  A null
+    Of equal payloads, the one with the largest page_id is kept; pages that
+    share a page_id but not a payload each keep their own.  A null
     payload is empty; a null URL has an empty key.  A task that is run again
     writes a new file; only files named in the index are ever read.
     """
@@ -117,9 +118,9 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:0
     facts = pages.where(F.length("payload") >= LEAST_REVISIT_BYTES).select("page_id", F.sha1("payload").alias("digest"))
     kept = facts.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = (facts.join(kept, "digest").where("page_id != refers_to")
-                .select(F.col("page_id").alias("_page"), "refers_to").distinct())
-    records = (pages.join(revisits, F.col("page_id") == F.col("_page"), "left")
-               .select("page_id", "url", "payload", F.sha1("payload").alias("digest"), "refers_to",
+                .select("page_id", "digest", "refers_to").distinct())
+    records = (pages.withColumn("digest", F.sha1("payload")).join(revisits, ["page_id", "digest"], "left")
+               .select("page_id", "url", "payload", "digest", "refers_to",
                        url_key(F.col("url")).alias("url_key")))
 
     def write_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
