@@ -51,7 +51,8 @@ def test_mix(spark, rows):
 
 
 def test_repeated_rows_and_columns(spark, rows):
-    docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "doc_id long, text string, source string, mix int, copy int")
+    docs = spark.createDataFrame([(*r, 1, 2, 3, 4) for r in rows],
+                                 "doc_id long, text string, source string, mix int, copy int, plan int, _plan int")
     mixed = mixing.mix_sources(docs)
     copies = {r[0]: r[-1].copies for r in mixed.select("doc_id", mixed.columns[-1]).collect()}
     repeated = mixing.repeat_documents(docs)

@@ -120,11 +120,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
     name = free_name(docs, "mix")
     pick = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 1)
     sizes = docs.select(F.col(source).alias("source"), pick.alias("pick"), word_count(F.col(text)).alias("size"))
-    plan = plan_mix(sizes, weights, max_epochs).select(F.struct("*").alias("_plan"))
-    joined = docs.join(_small(plan), docs[source].eqNullSafe(F.col("_plan.source")), "left")
-    copies = F.col("_plan.whole") + (pick <= F.col("_plan.cut")).cast("int")
-    return joined.withColumn(name, F.struct(word_count(F.col(text)).alias("size"), "_plan.source_size", "_plan.target",
-                                            copies.alias("copies"))).drop("_plan")
+    own = free_name(docs, "plan")
+    plan = plan_mix(sizes, weights, max_epochs).select(F.struct("*").alias(own))
+    joined = docs.join(_small(plan), docs[source].eqNullSafe(F.col(own)["source"]), "left")
+    copies = F.col(own)["whole"] + (pick <= F.col(own)["cut"]).cast("int")
+    return joined.withColumn(name, F.struct(word_count(F.col(text)).alias("size"), f"{own}.source_size", f"{own}.target",
+                                            copies.alias("copies"))).drop(own)
 
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
