@@ -54,6 +54,13 @@ def test_lengths_differ_and_vectors_repeat(spark):
         assert near == sorted(near, key=lambda pair: (-pair[1], pair[0]))
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 9)]
+    frame = spark.createDataFrame(rows + rows[2:5] + [(8, [-9.0, 1.0])], "id long, vector array<double>")
+    got = collect(h.nearest_neighbours(frame, frame, 3))
+    assert [v for v, _ in got[1]] == [7, 6, 5] and [v for v, _ in got[8]] == [1, 2, 3] and len(got) == 8
+
+
 def test_few_or_no_vectors(spark):
     frame = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0])], "id long, vector array<float>")
     assert [v for v, _ in collect(h.nearest_neighbours(frame, frame))[2]] == [1, 3]

@@ -54,7 +54,7 @@ def _lift(vectors: np.ndarray, norm: float, queries: bool) -> np.ndarray:
     return np.hstack([scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1, keepdims=True)))])
 
 
-def learn_codes(sample: np.ndarray, norm: float, k: int, share: float = 0.95, seed: int = 3) -> Codes:
+def learn_codes(sample: np.ndarray, norm: float, k: int, share: float = 0.97, seed: int = 3) -> Codes:
     """Fit rotations on a sample; the radius takes in ``share`` of the sample's true neighbours."""
     rng = np.random.default_rng(seed)
     lifted = _lift(sample, norm, False)
@@ -110,12 +110,21 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _rows_by_id(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors, each id once; of several vectors with one id, the first in order."""
+    ids, vectors = table["id"].to_numpy(), _matrix(table["vector"])
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*vectors.T[::-1], ids))
+        order = order[np.unique(ids[order], return_index=True)[1]]
+        ids, vectors = ids[order], vectors[order]
+    return ids, vectors
+
+
 def _search_block(codes: Codes, k: int):
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         rows = []
         if index.num_rows and queries.num_rows:
-            vectors, ids = _matrix(index["vector"]), index["id"].to_numpy()
-            wanted, asked = _matrix(queries["vector"]), queries["id"].to_numpy()
+            (ids, vectors), (asked, wanted) = _rows_by_id(index), _rows_by_id(queries)
             tables = CodeTables(codes.encode(vectors))
             for vector, code, query in zip(wanted, codes.encode(wanted, True), asked):
                 near = tables.within(code, codes.radius)
@@ -143,7 +152,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, samp
     """The ``k`` rows of ``vectors`` (id, vector) with the largest inner product for each of ``queries`` (id, vector).
 
     Returns (query_id, rank, vec_id, score), ranks from 1, ties to the smaller
-    id.  A query's own id is no candidate.  Vectors that are null, zero or not
+    id.  A query's own id is no candidate, and an id that is repeated counts once.  Vectors that are null, zero or not
     finite take no part, nor do those whose length differs from the most
     common one.  Codes are learned from at most ``sample_rows`` vectors (the
     lowest id hashes); all vectors are indexed.  Queries meet the index block
