@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from touchline.llm.columns import free_name
 from touchline.llm.components import connected_components
+from touchline.llm.marks import with_mark
 from touchline.llm.words import hashed_words, in_slices, mix, windows
 from touchline.session import ensure_checkpoint_dir
 
@@ -114,13 +116,12 @@ def _sketch(length: int, percent: int):
 
 
 def _packed_sets(length: int):
-    @F.arrow_udf("binary")
     @in_slices
     def packed_sets(texts: pa.Array) -> pa.Array:
         values, bounds = shingle_sets(texts, length)
         return pa.array([values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], type=pa.binary())
 
-    return packed_sets.asNondeterministic()
+    return packed_sets
 
 
 class CountTree:
@@ -171,10 +172,13 @@ def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
     return links
 
 
-def _link_cluster(percent: int):
+def _link_cluster(length: int, percent: int):
+    pack = _packed_sets(length)
+
     def link(table: pa.Table) -> pa.Table:
         ids = table["id"].to_pylist()
-        links = similar_links([np.frombuffer(s.as_py(), dtype=np.uint64) for s in table["shingles"]], percent)
+        sets = [np.frombuffer(s.as_py(), dtype=np.uint64) for chunk in table["text"].chunks for s in pack(chunk)]
+        links = similar_links(sets, percent)
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()),
                          "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
@@ -210,14 +214,16 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80, key: str
 
     members = clusters.join(classes.select("first_id", "class_hash", "n_shingles"), F.col("node") == F.col("first_id"))
     tiles = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("tiles"))
-    members = members.join(tiles, "component").select("component", "first_id", "tiles")
-    sets = (texts.join(members.hint("shuffle_hash"), F.col("id") == F.col("first_id"))
-            .select("component", "id", "tiles", _packed_sets(length)("text").alias("shingles")))
+    members = members.join(tiles, "component").select("component", "first_id", "tiles").checkpoint()
+    # Most documents resemble no other, so their texts stay where they are.  Texts are smaller than their shingle sets.
+    near = with_mark(texts, "id", members.select(F.col("first_id").alias("id")), "near").where("near").drop("near")
+    sets = (near.join(members.hint("shuffle_hash"), F.col("id") == F.col("first_id"))
+            .select("component", "id", "tiles", "text"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
     meetings = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
                            lambda other: F.struct(F.least(tile, other), F.greatest(tile, other)))
-    links = (sets.select("component", "id", "shingles", F.explode(meetings).alias("meeting"))
-             .groupBy("component", "meeting").applyInArrow(_link_cluster(percent), "a long, b long"))
+    links = (sets.select("component", "id", "text", F.explode(meetings).alias("meeting"))
+             .groupBy("component", "meeting").applyInArrow(_link_cluster(length, percent), "a long, b long"))
     found = connected_components(links)
 
     named = (classes.join(found, F.col("first_id") == F.col("node"), "left")
@@ -234,10 +240,16 @@ def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80, key: s
     Rows that share a key are one document, of which one row stays.  Rows
     without a key stay, as do documents without words.
     """
-    groups = group_similar(docs, length, percent, key, text)
-    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
-    return kept.unionByName(docs.where(F.col(key).isNull()))
+    groups = group_similar(docs, length, percent, key, text).where(F.col(key).isNotNull())
+    first, rows = free_name(docs, "_first"), free_name(docs, "_rows")
+    # Only documents that go, or have several rows, are looked up; all others stay where they are.
+    doubtful = (groups.groupBy(key).agg(F.max(F.col(key) == F.col("component_id")).alias(first), F.count(F.lit(1)).alias(rows))
+                .where(~F.col(first) | (F.col(rows) > 1)).drop(rows).checkpoint())
+    mark = free_name(docs, "_mark")
+    marked = with_mark(docs, key, doubtful.select(key), mark)
+    looked_up = (marked.where(mark).drop(mark).join(doubtful, key, "left").where(F.coalesce(first, F.lit(True)))
+                 .select(*docs.columns).dropDuplicates([key]))
+    return marked.where(~F.col(mark)).drop(mark).unionByName(looked_up)
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
