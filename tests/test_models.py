@@ -120,3 +120,16 @@ def test_value_model_minimises_training_error(spark, sf01):
     got = np.array([coefs["intercept"], *[coefs[f] for f in team_models.FEATURES]])
     pred_got, pred_want = x @ got, x @ want
     assert np.allclose(pred_got, pred_want, rtol=1e-6, atol=1e-3 * np.abs(pred_want).max())
+
+
+def test_k_means_passes_run_in_one_task_per_core(spark):
+    points = spark.range(400).selectExpr("cast(id % 7 as double) x", "cast(id % 11 as double) y").repartition(60)
+    for fit in (lambda: ml.kmeans_elbow(points, ["x", "y"], [1, 2]), lambda: ml.kmeans_assign(points, ["x", "y"])):
+        spark.sparkContext.setJobGroup("k-means passes", "")
+        fit()
+        tracker = spark.sparkContext.statusTracker()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("k-means passes") for s in tracker.getJobInfo(j).stageIds]
+        wide = [s for s in stages if s and s.numTasks > spark.sparkContext.defaultParallelism]
+        # Only the shuffle that dealt the points has more tasks, and none of it repeats.
+        assert len(wide) <= 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

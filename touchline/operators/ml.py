@@ -48,6 +48,15 @@ def _vectors(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol="features").transform(df)
 
 
+def _for_passes(points: DataFrame) -> DataFrame:
+    """``points`` in one partition per core.
+
+    Every pass of an iterative fit sends one result per partition to the driver,
+    so the many small partitions that a shuffle leaves would take most of its time.
+    """
+    return points.coalesce(points.sparkSession.sparkContext.defaultParallelism)
+
+
 def _fit_kmeans(points: DataFrame, k: int, seed: int, max_iter: int):
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
                   predictionCol="cluster").fit(points)
@@ -83,7 +92,7 @@ def kmeans_elbow(df: DataFrame, cols: Sequence[str], ks: Sequence[int] = range(1
     above the number of distinct points are left out.
     """
     spark = df.sparkSession
-    points = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist()
+    points = _for_passes(df.select(*[F.col(c).cast("double").alias(c) for c in cols])).persist()
     # Only the RDD version of k-means takes centres to start from.
     vectors = points.rdd.map(lambda row: Vectors.dense(list(row))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -108,7 +117,7 @@ def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42
 
     Returns the labelled rows and the centroids in the new numbering.
     """
-    vec = _vectors(df, cols).select("features").persist()
+    vec = _for_passes(_vectors(df, cols).select("features")).persist()
     try:
         model = _fit_kmeans(vec, k, seed, max_iter)
     finally:
