@@ -4,6 +4,9 @@ All page content below is made up for the tests.
 """
 
 import datetime as dt
+import random
+
+import pyarrow as pa
 
 from touchline.operators import _html, extract
 from touchline.plans.extract import type_squad_rows, type_stats_rows
@@ -153,3 +156,46 @@ def test_repeated_player_keeps_last_fields_at_first_position(spark):
                                  "url string, player_name string, position int, goals int")
     assert sorted(map(tuple, merge_repeated_players(rows, "url").collect())) == [
         ("u", "A", 1, 30), ("u", "B", 2, 20), ("v", "A", 1, 40)]
+
+
+def test_pages_of_a_large_batch_are_parsed_some_at_a_time():
+    schema = extract._arrow_schema(extract.TEAM_SCHEMA)
+    pages = pa.RecordBatch.from_pylist([{"page_id": i, "url": "https://a.test/l", "html": LEAGUE_PAGE} for i in range(500)])
+    taken = []
+
+    def batches():
+        taken.append("batch")
+        yield pages
+
+    parts = list(extract._rows_job(extract.team_rows, schema, [], True)(batches()))
+    assert taken == ["batch"] and max(p.num_rows for p in parts) <= 2 * extract._PAGES
+    assert [r["page_id"] for p in parts for r in p.to_pylist()] == [i for i in range(500) for _ in range(2)]
+
+
+def _tree(node):
+    """A comparable form of a tree, with adjacent texts joined."""
+    parts = []
+    for child in node.children:
+        if isinstance(child, str) and parts and isinstance(parts[-1], str):
+            parts[-1] += child
+        else:
+            parts.append(child if isinstance(child, str) else _tree(child))
+    return node.tag, node.attrs, parts
+
+
+def test_plain_pages_are_read_without_the_standard_parser_and_alike():
+    rng = random.Random(5)
+    # Deliberately corrupted markup, made up for this test.
+    noise = ["<", ">", "&", '"', "<!--", "-->", "<script>", "</script>", "<title>", "</td>", "&amp;", "<br/>", "<a b=c>", "<TR>", "\n", "</"]
+    pages = [COUNTRY_PAGE, LEAGUE_PAGE]
+    assert all(_html._parse_plain(page) is not None for page in pages)
+    for _ in range(3000):
+        page = rng.choice(pages)
+        start = rng.randrange(len(page))
+        page = page[start:start + rng.randrange(400)]
+        at = rng.randrange(len(page) + 1)
+        page = page[:at] + rng.choice(noise) + page[at:]
+        standard = _html._TreeBuilder()
+        standard.feed(page)
+        standard.close()
+        assert _tree(_html.parse(page)) == _tree(standard.root), page
