@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.operators import ml
-from touchline.plans import team_models
+from touchline.plans import team_models, team_profile
 
 COLS = ["a", "b", "c"]
 
@@ -133,3 +133,12 @@ def test_k_means_passes_run_in_one_task_per_core(spark):
         # Only the shuffle that dealt the points has more tasks, and none of it repeats.
         assert len(wide) <= 1
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_given_measures_are_used_instead_of_the_feed(spark):
+    # Invented team seasons; there is no feed to read.
+    rows = [(2000 + i, f"t{i}", "C", f"L{i % 2}", f"T{i}", 20.0 + i, 25.0, float(i % 5), 1e6 * i, 2e7 * i + i % 3) for i in range(20)]
+    measures = spark.createDataFrame(rows, "season int, team_url string, country_name string, league_name string, team_name string, "
+                                           "squad_size double, avg_age double, foreigners_num double, avg_market double, total_market double")
+    assert team_models.standardized_team_measures(spark, "/no/such/folder", measures).count() == 20
+    assert team_profile.market_value_anova(spark, "/no/such/folder", measures).first().n == 20

@@ -32,45 +32,45 @@ SEASON_STATS_MEASURES = ["avg_market", "total_market", "foreigners_num", "squad_
 QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
-def team_measure_summary(spark: SparkSession, root: str) -> DataFrame:
+def team_measure_summary(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max of every numeric team column."""
-    return profile.describe(team_measures(spark, root), SUMMARY_MEASURES)
+    return profile.describe(measures or team_measures(spark, root), SUMMARY_MEASURES)
 
 
-def team_null_counts(spark: SparkSession, root: str) -> DataFrame:
+def team_null_counts(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Missing values per column of the typed team table."""
-    return profile.null_counts(team_measures(spark, root), TEAM_COLUMNS)
+    return profile.null_counts(measures or team_measures(spark, root), TEAM_COLUMNS)
 
 
-def team_measure_skewness(spark: SparkSession, root: str) -> DataFrame:
+def team_measure_skewness(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Bias-corrected sample skewness of each team measure."""
-    return profile.skewness(team_measures(spark, root), TEAM_MEASURES)
+    return profile.skewness(measures or team_measures(spark, root), TEAM_MEASURES)
 
 
-def team_measure_correlations(spark: SparkSession, root: str) -> DataFrame:
+def team_measure_correlations(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Pearson matrix of the five team measures (the heat map)."""
-    return profile.correlation_matrix(team_measures(spark, root), TEAM_MEASURES)
+    return profile.correlation_matrix(measures or team_measures(spark, root), TEAM_MEASURES)
 
 
-def team_iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+def team_iqr_outliers(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Team seasons outside the 1.5 IQR fences of a measure."""
-    out = profile.iqr_outliers(team_measures(spark, root), TEAM_MEASURES, ["season", "team_url", "team_name"])
+    out = profile.iqr_outliers(measures or team_measures(spark, root), TEAM_MEASURES, ["season", "team_url", "team_name"])
     return out.select("measure", "season", "team_url", "team_name", "value", "lower", "upper")
 
 
-def team_histograms(spark: SparkSession, root: str) -> DataFrame:
+def team_histograms(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Ten equal-width bins per team measure."""
-    return charts.histogram(team_measures(spark, root), TEAM_MEASURES).drop("w")
+    return charts.histogram(measures or team_measures(spark, root), TEAM_MEASURES).drop("w")
 
 
-def team_density_curves(spark: SparkSession, root: str) -> DataFrame:
+def team_density_curves(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Gaussian density curve of each team measure on 200 points, also scaled to counts."""
-    return charts.kde(team_measures(spark, root), TEAM_MEASURES)
+    return charts.kde(measures or team_measures(spark, root), TEAM_MEASURES)
 
 
-def team_box_stats_by_league(spark: SparkSession, root: str) -> DataFrame:
+def team_box_stats_by_league(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Box plot figures of each team measure over all teams (NULL country and league) and per league."""
-    m = team_measures(spark, root)
+    m = measures or team_measures(spark, root)
     overall = charts.box_stats(m, TEAM_MEASURES).withColumns({c: F.lit(None).cast("string") for c in LEAGUE_KEYS})
     keyed = m.filter(F.col("country_name").isNotNull() & F.col("league_name").isNotNull())
     out = overall.unionByName(charts.box_stats(keyed, TEAM_MEASURES, by=LEAGUE_KEYS))
@@ -78,42 +78,42 @@ def team_box_stats_by_league(spark: SparkSession, root: str) -> DataFrame:
                       "whisker_low", "whisker_high", "fliers", "mean")
 
 
-def team_trend_lines(spark: SparkSession, root: str) -> DataFrame:
+def team_trend_lines(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Least-squares lines of the seven value pairs."""
-    return charts.trend_lines(team_measures(spark, root), TREND_PAIRS)
+    return charts.trend_lines(measures or team_measures(spark, root), TREND_PAIRS)
 
 
-def team_trend_bands(spark: SparkSession, root: str) -> DataFrame:
+def team_trend_bands(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Bootstrap 95% bands around six trend lines (1000 resamples, seed 42)."""
-    return charts.trend_band(team_measures(spark, root), BAND_PAIRS, ["season", "team_url"])
+    return charts.trend_band(measures or team_measures(spark, root), BAND_PAIRS, ["season", "team_url"])
 
 
-def team_pair_points(spark: SparkSession, root: str) -> DataFrame:
+def team_pair_points(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Scatter points of each lower-triangle pair of team measures (the pair plot)."""
-    return charts.pair_points(team_measures(spark, root), TEAM_MEASURES, ["season", "team_url"], "team_name")
+    return charts.pair_points(measures or team_measures(spark, root), TEAM_MEASURES, ["season", "team_url"], "team_name")
 
 
-def league_team_stats(spark: SparkSession, root: str) -> DataFrame:
+def league_team_stats(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Mean, median and sample deviation of four team measures per league."""
-    out = profile.grouped_stats(team_measures(spark, root), LEAGUE_KEYS, STATS_MEASURES)
+    out = profile.grouped_stats(measures or team_measures(spark, root), LEAGUE_KEYS, STATS_MEASURES)
     return out.select(*LEAGUE_KEYS, "measure", F.col("n").cast("bigint"), "mean", "median", "stddev")
 
 
-def league_season_team_stats(spark: SparkSession, root: str) -> DataFrame:
+def league_season_team_stats(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """The league comparison per season: n, mean, median and deviation by league and season."""
-    out = profile.grouped_stats(team_measures(spark, root), [*LEAGUE_KEYS, "season"], SEASON_STATS_MEASURES)
+    out = profile.grouped_stats(measures or team_measures(spark, root), [*LEAGUE_KEYS, "season"], SEASON_STATS_MEASURES)
     return out.select(*LEAGUE_KEYS, "season", "measure", F.col("n").cast("bigint"), "mean", "median", "stddev")
 
 
-def approx_team_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def approx_team_quantiles(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Approximate percentiles of each team measure (rank error at most 1/10000 of n)."""
-    out = profile.approx_quantiles(team_measures(spark, root), TEAM_MEASURES, QUANTILE_PROBS)
+    out = profile.approx_quantiles(measures or team_measures(spark, root), TEAM_MEASURES, QUANTILE_PROBS)
     return out.select("measure", F.col("p").cast("double"), F.col("n").cast("bigint"), F.col("value").cast("double"))
 
 
-def approx_league_box_stats(spark: SparkSession, root: str) -> DataFrame:
+def approx_league_box_stats(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Approximate quartiles of mean team value per league, for many leagues at once."""
-    m = team_measures(spark, root).filter(F.col("country_name").isNotNull() & F.col("league_name").isNotNull())
+    m = (measures or team_measures(spark, root)).filter(F.col("country_name").isNotNull() & F.col("league_name").isNotNull())
     q = profile.approx_quantiles(m, ["avg_market"], [0.25, 0.5, 0.75], by=LEAGUE_KEYS)
     wide = q.groupBy(*LEAGUE_KEYS).agg(
         F.first("n").alias("n"),
@@ -123,19 +123,19 @@ def approx_league_box_stats(spark: SparkSession, root: str) -> DataFrame:
     return wide.select(*LEAGUE_KEYS, F.col("n").cast("bigint"), "q1", "median", "q3")
 
 
-def market_value_anova(spark: SparkSession, root: str) -> DataFrame:
+def market_value_anova(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """One-way ANOVA of mean team value across leagues."""
-    return inference.anova(team_measures(spark, root), LEAGUE_KEYS, "avg_market")
+    return inference.anova(measures or team_measures(spark, root), LEAGUE_KEYS, "avg_market")
 
 
-def value_pearson_test(spark: SparkSession, root: str) -> DataFrame:
+def value_pearson_test(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of mean and total team value with its p-value."""
-    return inference.pearson_test(team_measures(spark, root), "avg_market", "total_market")
+    return inference.pearson_test(measures or team_measures(spark, root), "avg_market", "total_market")
 
 
-def value_spearman_test(spark: SparkSession, root: str) -> DataFrame:
+def value_spearman_test(spark: SparkSession, root: str, measures: DataFrame | None = None) -> DataFrame:
     """Spearman rank correlation of mean and total team value with its p-value."""
-    return inference.spearman_test(team_measures(spark, root), "avg_market", "total_market", ["season", "team_url"])
+    return inference.spearman_test(measures or team_measures(spark, root), "avg_market", "total_market", ["season", "team_url"])
 
 
 # ---------------------------------------------------------------- reference SQL
