@@ -115,7 +115,8 @@ def kmeans_assign(df: DataFrame, cols: Sequence[str], k: int = 3, seed: int = 42
                   order_by: str | None = None) -> tuple[DataFrame, list[list[float]]]:
     """Add ``cluster`` from a k-means fit; clusters renumbered by ascending centroid ``order_by``.
 
-    Returns the labelled rows and the centroids in the new numbering.
+    Returns the labelled rows and the centroids in the new numbering.  Where several
+    clusterings are stable, the seed and the partitions of the points decide which is found.
     """
     vec = _for_passes(_vectors(df, cols).select("features")).persist()
     try:
