@@ -95,3 +95,11 @@ def test_columns_and_empty_table(spark):
     assert [(r.doc_id, r.text, list(r.array)) for r in rows] == [(1, "a b", library().encode_ordinary("a b")),
                                                                 (None, None, [])]
     assert bpe.encode_documents(docs.limit(0), VOCABULARY).count() == 0
+
+
+def test_encoded_rows_are_passed_on_in_parts():
+    encoder = bpe.Encoder(bpe.read_ranks(VOCABULARY))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": [" a" * 1_500_000, " b" * 1_500_000, None, " c"]})
+    parts = list(bpe._encode_batches(iter([batch]), encoder, "text", "ids", ["doc_id", "text", "ids"]))
+    assert [part["doc_id"].to_pylist() for part in parts] == [[1], [2], [3, 4]]
+    assert [len(ids) // 4 for part in parts for ids in part["ids"].to_pylist()] == [1_500_000, 1_500_000, 0, 1]

@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from touchline.llm.words import in_slices, text_bytes
+from touchline.llm.words import in_slices, slice_edges, text_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -36,6 +37,8 @@ _CACHED, _CACHED_LENGTH = 150_000, 48
 _LONG_TEXT = 1_000_000
 # Characters of texts whose new matches are encoded together.
 _TOGETHER = 2_500_000
+# The same for jobs that store token ids among other steps: their workers stay small, for slightly more work.
+_FEW_CACHED, _FEW_TOGETHER = 50_000, 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -47,8 +50,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Encoder(dict):
     """Maps a match of the split pattern to its packed ids, encoding it on first use."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cached: int = _CACHED):
         super().__init__()
+        self.cached = cached
         self.ranks = ranks
         self.older: dict[str, bytes] = {}
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
@@ -80,7 +84,7 @@ class Encoder(dict):
         if ids is None:
             ids = self.merge(match.encode("utf-8"))
         if len(match) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED:
+            if len(self) >= self.cached:
                 self.older = dict(self)
                 self.clear()
             self[match] = ids
@@ -220,7 +224,7 @@ class Encoder(dict):
             new = set().union(*filter(None, lists)).difference(self, self.older)
             short = [(match, data) for match in new if len(data := match.encode("utf-8")) <= _CACHED_LENGTH]
             found = dict(zip([match for match, _ in short], self.merge_together([data for _, data in short])))
-            if len(self) + len(found) > _CACHED:
+            if len(self) + len(found) > self.cached:
                 self.older = dict(self)
                 self.clear()
             self.update(found)
@@ -254,6 +258,15 @@ class Encoder(dict):
         return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
 
+def _encode_batches(batches: Iterator[pa.RecordBatch], encoder: Encoder, text: str, ids: str,
+                    names: list[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, end in slice_edges(batch[text], _FEW_TOGETHER):
+            part = batch.slice(at, end - at)
+            encoded = pa.array(encoder.encode_all(part[text]), type=pa.binary())
+            yield pa.RecordBatch.from_arrays([encoded if name == ids else part[name] for name in names], names)
+
+
 class Tokenizer:
     """Column functions that encode and decode with one vocabulary.
 
@@ -263,31 +276,32 @@ class Tokenizer:
 
     _built: dict[tuple, Encoder] = {}
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):
+    def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN, cached: int = _CACHED):
         self.shared = spark.sparkContext.broadcast(read_ranks(path))
-        self.key = (os.path.abspath(path), pattern, self.shared._jbroadcast.id())
-        self.pattern = pattern
+        self.key = (os.path.abspath(path), pattern, cached, self.shared._jbroadcast.id())
+        self.pattern, self.cached = pattern, cached
 
     def _encoder(self):
-        shared, key, pattern = self.shared, self.key, self.pattern
+        shared, key, pattern, cached = self.shared, self.key, self.pattern, self.cached
 
         def encoder() -> Encoder:
             if key not in Tokenizer._built:
                 Tokenizer._built.clear()
-                Tokenizer._built[key] = Encoder(shared.value, pattern)
+                Tokenizer._built[key] = Encoder(shared.value, pattern, cached)
             return Tokenizer._built[key]
 
         return encoder
 
-    def encode(self, text: Column) -> Column:
-        """Packed token ids of each whole text; null and empty texts have none."""
-        encoder = self._encoder()
+    def encode_rows(self, rows: DataFrame, text: str, ids: str) -> DataFrame:
+        """``rows`` with the packed token ids of ``text`` in ``ids``.
 
-        @F.arrow_udf("binary")
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            return pa.array(encoder().encode_all(texts), type=pa.binary())
-
-        return encode_texts.asNondeterministic()(text)
+        Rows are passed on some megabytes of texts at a time, so a task never
+        holds the ids of a whole batch.
+        """
+        encoder = self._encoder()
+        schema = rows.withColumn(ids, F.lit(b"")).schema
+        names = schema.names
+        return rows.mapInArrow(lambda batches: _encode_batches(batches, encoder(), text, ids, names), schema)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that packed token ids stand for; an id outside the vocabulary is an error."""
@@ -325,7 +339,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", ids:
     A null or empty text has empty ids.  A column already called ``ids`` is
     replaced, as ``withColumn`` does.
     """
-    return docs.withColumn(ids, Tokenizer(docs.sparkSession, vocabulary).encode(F.col(text)))
+    return Tokenizer(docs.sparkSession, vocabulary, cached=_FEW_CACHED).encode_rows(docs, text, ids)
 
 
 def document_token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
