@@ -199,3 +199,19 @@ def test_plain_pages_are_read_without_the_standard_parser_and_alike():
         standard.feed(page)
         standard.close()
         assert _tree(_html.parse(page)) == _tree(standard.root), page
+
+
+def test_attributes_are_read_only_where_asked_for(monkeypatch):
+    class Counted:
+        read = 0
+
+        def findall(self, text, pattern=_html._ATTRIBUTE):
+            Counted.read += 1
+            return pattern.findall(text)
+
+    monkeypatch.setattr(_html, "_ATTRIBUTE", Counted())
+    page = _html.parse('<table><tr><td class="x">1<td class="y"><a href="/a">2</a><tr><td class="z">3</table><a id="b">4</a>')
+    assert extract.link_count(page) == 1 and Counted.read == 2
+    first, second = page.find_all("tr")
+    assert [e.attrs for e in first.elements()] == [{"class": "x"}, {"class": "y"}, {"href": "/a"}]
+    assert [e.text() for e in second.elements()] == ["3"]
